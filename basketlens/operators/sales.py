@@ -12,6 +12,9 @@ repeated over k city rows multiplies a total instead of k copies of lines.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,6 +248,12 @@ def sales_by_city_level(sales: DataFrame, city: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf("string")
+def nfkc(text: pd.Series) -> pd.Series:
+    """Unicode NFKC normal form (Spark has no built-in for it)."""
+    return text.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+
 def normalize_brand_names(sales: DataFrame) -> DataFrame:
     """Raw brand spellings, their canonical form and lines per spelling.
 
@@ -258,6 +267,6 @@ def normalize_brand_names(sales: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     canonical = F.regexp_replace(
-        F.regexp_replace(F.normalize(F.col("raw_brand"), "NFKC"), r"^\s+|\s+$", ""), r"\s+", " "
+        F.regexp_replace(nfkc(F.col("raw_brand")), r"^\s+|\s+$", ""), r"\s+", " "
     )
     return per_raw.select("raw_brand", canonical.alias("canonical_brand"), "lines")

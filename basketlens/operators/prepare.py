@@ -100,7 +100,7 @@ def type_order_lines(raw: DataFrame) -> DataFrame:
     """
     return raw.select(
         _id("sale_ord_id"),
-        strict_timestamp("sale_ord_tm").alias("sale_ord_tm"),
+        strict_timestamp(strip_blanks("sale_ord_tm")).alias("sale_ord_tm"),
         _id("item_sku_id"),
         F.col("item_name"),
         F.col("brandname"),

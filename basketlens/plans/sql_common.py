@@ -22,8 +22,8 @@ SELECT t.*, CAST(event_time AS DATE) AS event_date FROM (
 ORDER_LINES_TYPED_SQL = r"""
 SELECT
   sale_ord_id,
-  CASE WHEN regexp_full_match(sale_ord_tm, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-       THEN try_strptime(sale_ord_tm, '%Y-%m-%d %H:%M:%S') END AS sale_ord_tm,
+  CASE WHEN regexp_full_match(regexp_replace(sale_ord_tm, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(regexp_replace(sale_ord_tm, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') END AS sale_ord_tm,
   item_sku_id, item_name, brandname,
   CASE WHEN regexp_full_match(sale_qtty, '\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*')
        THEN CAST(regexp_replace(sale_qtty, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS sale_qtty,

@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketlens.functions.parsing import month_start, round_half_up
 from basketlens.operators.prepare import checked_broadcast
@@ -248,7 +249,7 @@ def sales_by_city_level(sales: DataFrame, city: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(text: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (Spark has no built-in for it)."""
     return text.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))

@@ -95,3 +95,21 @@ def month_start(ts: Column | str) -> Column:
 def week_start(ts: Column | str) -> Column:
     """Monday on or before the date of a timestamp or date."""
     return F.date_trunc("week", _col(ts)).cast("date")
+
+
+_EPOCH_WALL_CLOCK = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """Zone-free wall-clock time as the instant with the same UTC reading.
+
+    Streaming watermarks need an instant (TIMESTAMP); reading the wall clock
+    as UTC keeps hour windows on wall-clock hours and is independent of the
+    session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_WALL_CLOCK, _col(ts)))
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """Inverse of ``wall_clock_instant``: the instant's UTC reading, zone-free."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_WALL_CLOCK)

@@ -12,6 +12,16 @@ from basketlens.operators.prepare import (
 )
 from basketlens.sources.files import read_table, with_arrival_order
 
+__all__ = [
+    "city_levels",
+    "order_lines",
+    "payments",
+    "raw_table",
+    "read_table",
+    "shop_events",
+    "type_shop_events",
+]
+
 
 def raw_table(spark: SparkSession, data_dir: str, name: str, arrival: bool = False) -> DataFrame:
     df = read_table(spark, data_dir, name)

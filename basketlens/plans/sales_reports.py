@@ -208,3 +208,10 @@ def drop_first_row_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw_table(spark, data_dir, "order_lines", arrival=True)
     order = ["_arrival_file", "_arrival_block", "_arrival_row"]
     return prepare.drop_first_row_copies(raw, order).drop(*order)
+
+
+def brand_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickstream brands linked to the sales brand spellings of the same maker."""
+    return sales.brand_entity_resolution(
+        inputs.shop_events(spark, data_dir), inputs.order_lines(spark, data_dir)
+    )

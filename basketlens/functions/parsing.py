@@ -97,7 +97,8 @@ def week_start(ts: Column | str) -> Column:
     return F.date_trunc("week", _col(ts)).cast("date")
 
 
-_EPOCH_WALL_CLOCK = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_wall_clock() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(ts: Column | str) -> Column:
@@ -107,9 +108,9 @@ def wall_clock_instant(ts: Column | str) -> Column:
     as UTC keeps hour windows on wall-clock hours and is independent of the
     session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_WALL_CLOCK, _col(ts)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall_clock(), _col(ts)))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
     """Inverse of ``wall_clock_instant``: the instant's UTC reading, zone-free."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_WALL_CLOCK)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_wall_clock())

@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with optional sign and surrounding white space:
-# '12', '-1', ' 163.99 ', '.5', '2.'.  Exponents, thousands separators and
-# words such as 'NaN' are not decimal text.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-
-# The only accepted time layout, after cutting the text to 19 characters.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Decimal text is a plain decimal number with optional sign and surrounding
+# white space: '12', '-1', ' 163.99 ', '.5', '2.'.  Exponents, thousands
+# separators and words such as 'NaN' are not decimal text.  The only time
+# layout read is 'yyyy-MM-dd HH:mm:ss'.
 
 
 def _col(c: Column | str) -> Column:
@@ -29,18 +26,24 @@ def strip_blanks(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-_strip = strip_blanks
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True where the text is a plain decimal number (blanks around allowed)."""
-    return F.coalesce(_col(c).rlike(DECIMAL_TEXT), F.lit(False))
+    """True where the text is a plain decimal number (blanks around allowed).
+
+    A character-set test (digits, sign, point, white space) screens out
+    exponents, separators and words without a regular expression; the cast
+    that follows rejects what is still malformed ('1-2', '.', '1 2').
+    """
+    c = _col(c)
+    only_number_chars = F.translate(c, "0123456789.+- \t\n\r", "") == ""
+    return F.coalesce(only_number_chars & c.try_cast("double").isNotNull(), F.lit(False))
 
 
 def decimal_text(c: Column | str) -> Column:
     """Decimal text to double; anything else (including NULL) to NULL."""
     c = _col(c)
-    return F.when(is_decimal_text(c), _strip(c).try_cast("double"))
+    return F.when(F.translate(c, "0123456789.+- \t\n\r", "") == "", c.try_cast("double"))
 
 
 def integer_part(c: Column | str, type_: str = "int") -> Column:
@@ -51,8 +54,8 @@ def integer_part(c: Column | str, type_: str = "int") -> Column:
     """
     c = _col(c)
     return F.when(
-        is_decimal_text(c),
-        _strip(c).try_cast("decimal(38,18)").try_cast(type_),
+        F.translate(c, "0123456789.+- \t\n\r", "") == "",
+        c.try_cast("decimal(38,18)").try_cast(type_),
     )
 
 
@@ -62,13 +65,21 @@ def strict_timestamp(c: Column | str, width: int | None = None) -> Column:
     With ``width`` the text is first cut to that many characters, which lets a
     trailing zone label such as ' UTC' pass without a zone conversion.
     Impossible calendar dates ('2019-11-31') and other layouts give NULL.
+    The layout is checked by length and separator positions (no regular
+    expression); the cast then rejects anything that is not a valid time.
     """
     c = _col(c)
     text = F.substring(c, 1, width) if width else c
-    return F.when(
-        F.coalesce(text.rlike(TIMESTAMP_TEXT), F.lit(False)),
-        text.try_cast("timestamp_ntz"),
+    layout = (
+        (F.length(text) == 19)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & (F.substring(text, 11, 1) == " ")
+        & (F.substring(text, 14, 1) == ":")
+        & (F.substring(text, 17, 1) == ":")
+        & (F.translate(text, "0123456789", "") == "-- ::")
     )
+    return F.when(F.coalesce(layout, F.lit(False)), text.try_cast("timestamp_ntz"))
 
 
 def event_timestamp(c: Column | str = "event_time") -> Column:

@@ -108,20 +108,34 @@ def week_start(ts: Column | str) -> Column:
     return F.date_trunc("week", _col(ts)).cast("date")
 
 
-def _epoch_wall_clock() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def wall_clock_instant(ts: Column | str) -> Column:
     """Zone-free wall-clock time as the instant with the same UTC reading.
 
     Streaming watermarks need an instant (TIMESTAMP); reading the wall clock
-    as UTC keeps hour windows on wall-clock hours and is independent of the
-    session time zone.
+    as UTC keeps hour windows on wall-clock hours.  Built from the date and
+    the clock fields, so the session time zone plays no part.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall_clock(), _col(ts)))
+    ts = _col(ts)
+    micros = (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000_000
+        + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+        + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    )
+    return F.timestamp_micros(micros)
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
     """Inverse of ``wall_clock_instant``: the instant's UTC reading, zone-free."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_wall_clock())
+    micros = F.unix_micros(_col(ts))
+    day_micros = F.lit(86_400_000_000)
+    days = F.floor(micros / day_micros).cast("int")
+    rest = micros - days.cast("bigint") * day_micros
+    date = F.date_from_unix_date(days)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(rest / 3_600_000_000).cast("int"),
+        F.floor((rest % 3_600_000_000) / 60_000_000).cast("int"),
+        ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )

@@ -16,6 +16,7 @@ table, counted from the published tables themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +67,40 @@ def published_rows(spark: SparkSession, sink: ReportSink, names: list[str]) -> D
     )
 
 
+def _run_all(tasks: list[Callable[[], None]], parallel: int) -> None:
+    """Run independent Spark jobs from several driver threads at once.
+
+    Small reports leave most executors idle; submitting them together lets
+    the scheduler interleave their tasks.  The first failure is raised.
+    """
+    if parallel <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def publish_shopper_behaviour(
-    events: DataFrame, sink: ReportSink, params: Params | None = None, mode: str = "refresh"
+    events: DataFrame,
+    sink: ReportSink,
+    params: Params | None = None,
+    mode: str = "refresh",
+    parallel: int = 4,
 ) -> DataFrame:
-    """Five clickstream reports from typed events, written with ``mode``."""
+    """Five clickstream reports from typed events, written with ``mode``.
+
+    Refreshing reports are independent, so they are written concurrently;
+    in ``create`` mode they are written in order and the first existing
+    table stops the job.
+    """
     params = params or {}
-    for name, op in SHOPPER_REPORTS.items():
-        sink.write(op(events, **params.get(name, {})), name, mode)
+    tasks = [
+        (lambda name=name, op=op: sink.write(op(events, **params.get(name, {})), name, mode))
+        for name, op in SHOPPER_REPORTS.items()
+    ]
+    _run_all(tasks, parallel if mode == "refresh" else 1)
     return published_rows(events.sparkSession, sink, list(SHOPPER_REPORTS))
 
 
@@ -105,7 +133,12 @@ def publish_fraud_profile(
 
 
 def stage_inputs(
-    events_raw: DataFrame, sales_raw: DataFrame, city_raw: DataFrame, payments_raw: DataFrame, staging: str
+    events_raw: DataFrame,
+    sales_raw: DataFrame,
+    city_raw: DataFrame,
+    payments_raw: DataFrame,
+    staging: str,
+    parallel: int = 4,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Type each input once and write it as Parquet; return the staged tables.
 
@@ -115,14 +148,18 @@ def stage_inputs(
     executor recomputes from the staged files, not from the text inputs.
     """
     spark = events_raw.sparkSession
-    prepare.type_shop_events(events_raw).write.mode("overwrite").partitionBy("event_date").parquet(
-        f"{staging}/shop_events"
-    )
-    prepare.type_order_lines(sales_raw).write.mode("overwrite").parquet(f"{staging}/order_lines")
-    prepare.type_city_levels(city_raw).write.mode("overwrite").parquet(f"{staging}/city_levels")
-    prepare.type_payments(prepare.pseudonymize(payments_raw)).write.mode("overwrite").parquet(
-        f"{staging}/payments"
-    )
+    writes = [
+        lambda: prepare.type_shop_events(events_raw)
+        .write.mode("overwrite")
+        .partitionBy("event_date")
+        .parquet(f"{staging}/shop_events"),
+        lambda: prepare.type_order_lines(sales_raw).write.mode("overwrite").parquet(f"{staging}/order_lines"),
+        lambda: prepare.type_city_levels(city_raw).write.mode("overwrite").parquet(f"{staging}/city_levels"),
+        lambda: prepare.type_payments(prepare.pseudonymize(payments_raw))
+        .write.mode("overwrite")
+        .parquet(f"{staging}/payments"),
+    ]
+    _run_all(writes, parallel)
     return (
         spark.read.parquet(f"{staging}/shop_events"),
         spark.read.parquet(f"{staging}/order_lines"),
@@ -139,20 +176,24 @@ def publish_all(
     sink: ReportSink,
     staging: str,
     params: Params | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
-    """All fourteen reports, each table refreshed; a rerun gives the same tables."""
+    """All fourteen reports, each table refreshed; a rerun gives the same tables.
+
+    The typed inputs are staged once, then the reports are written
+    concurrently from ``parallel`` driver threads.
+    """
     params = params or {}
-    events, sales_lines, city, tx = stage_inputs(events_raw, sales_raw, city_raw, payments_raw, staging)
-    names: list[str] = []
+    events, sales_lines, city, tx = stage_inputs(events_raw, sales_raw, city_raw, payments_raw, staging, parallel)
+    reports: dict[str, DataFrame] = {}
     for name, op in SHOPPER_REPORTS.items():
-        sink.refresh(op(events, **params.get(name, {})), name)
-        names.append(name)
+        reports[name] = op(events, **params.get(name, {}))
     for name, op in SALES_REPORTS.items():
-        sink.refresh(op(sales_lines, city, **params.get(name, {})), name)
-        names.append(name)
+        reports[name] = op(sales_lines, city, **params.get(name, {}))
     for name, op in FRAUD_REPORTS.items():
-        sink.refresh(op(tx, **params.get(name, {})), name)
-        names.append(name)
+        reports[name] = op(tx, **params.get(name, {}))
+    _run_all([(lambda n=n, df=df: sink.refresh(df, n)) for n, df in reports.items()], parallel)
+    names = list(reports)
     return published_rows(events_raw.sparkSession, sink, names)
 
 

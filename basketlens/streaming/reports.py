@@ -62,6 +62,14 @@ def stream_event_archive_restart(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/table").groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user sessions (30-minute gap) kept by a stream, late rows included."""
+    root = work_path(spark, "stream_session_windows")
+    log = BatchLog(f"{root}/sessions")
+    run_to_end(jobs.start_session_windows(_events(spark, data_dir), log, f"{root}/checkpoint"))
+    return jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
+
+
 def stream_fraud_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with three or more payments within ten minutes, from a stream."""
     root = work_path(spark, "stream_fraud_velocity_alerts")
@@ -110,3 +118,14 @@ FROM (SELECT DISTINCT customer_id, tt FROM t) a
 JOIN t b ON a.customer_id = b.customer_id AND b.tt BETWEEN a.tt - INTERVAL 10 MINUTE AND a.tt
 GROUP BY 1, 2 HAVING count(DISTINCT b.transaction_id) >= 3
 """
+
+STREAM_SESSION_WINDOWS_SQL = f"""
+WITH ev AS (SELECT * FROM ({_EV.replace('FROM shop_events', 'FROM (SELECT DISTINCT * FROM shop_events)')})
+            WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+                       OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS starts FROM ev),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
+FROM n GROUP BY user_id, sid
+"""

@@ -117,3 +117,13 @@ def test_velocity_alerts_on_made_up_bursts(spark, tmp_dir):
     run_to_end(jobs.start_fraud_velocity_alerts(stream.distinct(), log, f"{tmp_dir}/c"))
     got = sorted((r[0], r[1].strftime("%H:%M"), r[2]) for r in log.latest(spark, ["customer_id", "alert_time"]).collect())
     assert got == [("a", "10:10", 3), ("a", "10:11", 3), ("b", "09:05", 3)]
+
+
+def test_session_windows_equal_batch_sessions(spark, delivered, tmp_dir):
+    from basketlens.operators import sessions
+
+    log = BatchLog(f"{tmp_dir}/log")
+    run_to_end(jobs.start_session_windows(table_stream(spark, delivered, 1), log, f"{tmp_dir}/c"))
+    got = jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
+    batch = sessions.sessionize(inputs.type_shop_events(spark.read.parquet(delivered).distinct())).drop("purchases")
+    assert_same_rows(got.collect(), batch.collect())

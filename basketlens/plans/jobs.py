@@ -231,3 +231,50 @@ def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         PathSink(f"{root}/reports"),
         f"{root}/staging",
     )
+
+
+# DuckDB statements of the jobs' results: the row count of every report.
+
+
+def _counts_sql(statements: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql}) r" for name, sql in statements.items()
+    )
+
+
+def _report_statements() -> dict[str, dict[str, str]]:
+    from basketlens.plans import behaviour_reports as b
+    from basketlens.plans import fraud_reports as f
+    from basketlens.plans import sales_reports as s
+
+    return {
+        "shopper": {
+            "top_brands_by_purchases": b.TOP_BRANDS_BY_PURCHASES_SQL,
+            "rfm_segment_counts": b.RFM_SEGMENT_COUNTS_SQL,
+            "hourly_purchase_revenue": b.HOURLY_PURCHASE_REVENUE_SQL,
+            "daily_purchase_rate": b.DAILY_PURCHASE_RATE_SQL,
+            "event_funnel_counts": b.EVENT_FUNNEL_COUNTS_SQL,
+        },
+        "sales": {
+            "brand_avg_price": s.BRAND_AVG_PRICE_SQL,
+            "brand_sales_share": s.BRAND_SALES_SHARE_SQL,
+            "province_top_brands": s.PROVINCE_TOP_BRANDS_SQL,
+            "province_sales_ranking": s.PROVINCE_SALES_RANKING_SQL,
+        },
+        "fraud": {
+            "transactions_by_age_range": f.TRANSACTIONS_BY_AGE_RANGE_SQL,
+            "fraud_rate_by_account_age": f.FRAUD_RATE_BY_ACCOUNT_AGE_SQL,
+            "top_fraud_amounts_by_category": f.TOP_FRAUD_AMOUNTS_BY_CATEGORY_SQL,
+            "fraud_by_time_slot": f.FRAUD_BY_TIME_SLOT_SQL,
+            "preferred_payment_by_amount": f.PREFERRED_PAYMENT_BY_AMOUNT_SQL,
+        },
+    }
+
+
+_STATEMENTS = _report_statements()
+SHOPPER_BEHAVIOUR_JOB_SQL = _counts_sql(_STATEMENTS["shopper"])
+SALES_REPORTS_JOB_SQL = _counts_sql(_STATEMENTS["sales"])
+FRAUD_PROFILE_JOB_SQL = (
+    _counts_sql(_STATEMENTS["fraud"]) + "\nUNION ALL\nSELECT 'records' AS report, count(*) AS rows FROM payments"
+)
+PUBLISH_ALL_REPORTS_SQL = _counts_sql({**_STATEMENTS["shopper"], **_STATEMENTS["sales"], **_STATEMENTS["fraud"]})

@@ -115,18 +115,25 @@ def publish_sales_reports(
 
 
 def publish_fraud_profile(
-    payments_raw: DataFrame, sink: ReportSink, params: Params | None = None, mode: str = "create"
+    payments_raw: DataFrame,
+    sink: ReportSink,
+    params: Params | None = None,
+    mode: str = "create",
+    staging: str | None = None,
 ) -> DataFrame:
     """Count records, hash ids, and publish the five fraud reports.
 
-    The typed, hashed payments are computed once per report from the raw
-    scan; the ids are hashed before any report sees them.
+    The ids are hashed before any report sees them.  With ``staging`` the
+    typed, hashed payments are written there once (the multi-line input is
+    parsed a single time) and every report reads the staged copy.
     """
     params = params or {}
     tx = prepare.type_payments(prepare.pseudonymize(payments_raw))
+    if staging:
+        tx = stage(tx, staging)
     for name, op in FRAUD_REPORTS.items():
         sink.write(op(tx, **params.get(name, {})), name, mode)
-    records = prepare.row_count(payments_raw).select(
+    records = prepare.row_count(tx).select(
         F.lit("records").alias("report"), F.col("row_count").alias("rows")
     )
     return published_rows(payments_raw.sparkSession, sink, list(FRAUD_REPORTS)).unionByName(records)
@@ -149,15 +156,10 @@ def stage_inputs(
     """
     spark = events_raw.sparkSession
     writes = [
-        lambda: prepare.type_shop_events(events_raw)
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(f"{staging}/shop_events"),
-        lambda: prepare.type_order_lines(sales_raw).write.mode("overwrite").parquet(f"{staging}/order_lines"),
-        lambda: prepare.type_city_levels(city_raw).write.mode("overwrite").parquet(f"{staging}/city_levels"),
-        lambda: prepare.type_payments(prepare.pseudonymize(payments_raw))
-        .write.mode("overwrite")
-        .parquet(f"{staging}/payments"),
+        lambda: stage(prepare.type_shop_events(events_raw), f"{staging}/shop_events", "event_date"),
+        lambda: stage(prepare.type_order_lines(sales_raw), f"{staging}/order_lines"),
+        lambda: stage(prepare.type_city_levels(city_raw), f"{staging}/city_levels"),
+        lambda: stage(prepare.type_payments(prepare.pseudonymize(payments_raw)), f"{staging}/payments"),
     ]
     _run_all(writes, parallel)
     return (
@@ -200,24 +202,42 @@ def publish_all(
 # --- entry points over a folder of tables -------------------------------------
 
 
+def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and return the written table.
+
+    Jobs that run several reports over one input read it, parse it and
+    write it here once; every report then scans the typed columnar copy.
+    The copy also cuts the lineage, so a lost executor is recomputed from
+    the staged files rather than from the raw input.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shopper_behaviour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five clickstream reports with default parameters."""
-    sink = PathSink(work_path(spark, "shopper_behaviour_job"))
-    return publish_shopper_behaviour(inputs.shop_events(spark, data_dir), sink)
+    root = work_path(spark, "shopper_behaviour_job")
+    events = stage(inputs.shop_events(spark, data_dir), f"{root}/staging/shop_events", "event_date")
+    return publish_shopper_behaviour(events, PathSink(f"{root}/reports"))
 
 
 def sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four sales reports with default parameters, creating each table."""
-    sink = PathSink(work_path(spark, "sales_reports_job"))
-    return publish_sales_reports(
-        inputs.order_lines(spark, data_dir), inputs.city_levels(spark, data_dir), sink
-    )
+    root = work_path(spark, "sales_reports_job")
+    lines = stage(inputs.order_lines(spark, data_dir), f"{root}/staging/order_lines")
+    city = stage(inputs.city_levels(spark, data_dir), f"{root}/staging/city_levels")
+    return publish_sales_reports(lines, city, PathSink(f"{root}/reports"))
 
 
 def fraud_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fraud job: count, hash ids, create the five fraud report tables."""
-    sink = PathSink(work_path(spark, "fraud_profile_job"))
-    return publish_fraud_profile(inputs.raw_table(spark, data_dir, "payments"), sink)
+    root = work_path(spark, "fraud_profile_job")
+    return publish_fraud_profile(
+        inputs.raw_table(spark, data_dir, "payments"), PathSink(f"{root}/reports"), staging=f"{root}/staging"
+    )
 
 
 def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

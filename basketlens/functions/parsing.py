@@ -108,20 +108,29 @@ def week_start(ts: Column | str) -> Column:
     return F.date_trunc("week", _col(ts)).cast("date")
 
 
-def wall_clock_instant(ts: Column | str) -> Column:
-    """Zone-free wall-clock time as the instant with the same UTC reading.
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free wall-clock time.
 
-    Streaming watermarks need an instant (TIMESTAMP); reading the wall clock
-    as UTC keeps hour windows on wall-clock hours.  Built from the date and
-    the clock fields, so the session time zone plays no part.
+    Differences of these values are exact wall-clock durations whatever the
+    session time zone (no daylight-saving shifts), because they are built
+    from the date and clock fields rather than through a zone conversion.
     """
     ts = _col(ts)
-    micros = (
+    return (
         F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000_000
         + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
         + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
     )
-    return F.timestamp_micros(micros)
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """Zone-free wall-clock time as the instant with the same UTC reading.
+
+    Streaming watermarks need an instant (TIMESTAMP); reading the wall clock
+    as UTC keeps hour windows on wall-clock hours.  Built from the date and
+    the clock fields, so the session time zone plays no part.
+    """
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.banding import band, band_order, first_match
-from basketlens.functions.parsing import round_half_up
+from basketlens.functions.parsing import round_half_up, wall_clock_micros
 
 # Customer age bands, inclusive.
 AGE_BANDS = ((0, 18, "0-18"), (19, 35, "19-35"), (36, 51, "36-51"), (52, 100, "52-100"))
@@ -232,7 +232,7 @@ def customer_payment_velocity(tx: DataFrame, window_hours: int = 24) -> DataFram
     day = F.to_date("transaction_time")
     own = rows.withColumn("chunk_day", day).withColumn("own", F.lit(True))
     context = rows.withColumn("chunk_day", F.date_add(day, 1)).withColumn("own", F.lit(False))
-    t = F.unix_micros(F.col("transaction_time").cast("timestamp"))
+    t = wall_clock_micros("transaction_time")
     w = (
         Window.partitionBy("customer_id", "chunk_day")
         .orderBy("t")

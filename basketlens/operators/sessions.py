@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.parsing import wall_clock_micros
 from basketlens.operators.behaviour import is_purchase
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -30,7 +31,7 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     one when the gap across the day border is within the limit.
     """
     base = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    t = F.unix_micros(F.col("event_time").cast("timestamp"))
+    t = wall_clock_micros("event_time")
     gap = F.lit(gap_seconds * 1_000_000)
     chunk = Window.partitionBy("user_id", "event_date").orderBy("t")
     marked = (
@@ -112,7 +113,7 @@ def late_arrivals_by_day(
     """
     file_col, block_col, row_col = order_by
     rows = events.select(file_col, block_col, row_col, "event_time", "event_date").withColumn(
-        "t", F.unix_micros(F.col("event_time").cast("timestamp"))
+        "t", wall_clock_micros("event_time")
     )
     # The increasing id holds the task number above bit 33 and the row's
     # position within the task below it.

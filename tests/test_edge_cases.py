@@ -240,3 +240,24 @@ def test_half_up_rounding(spark):
 
     df = spark.createDataFrame([(1.005,), (2.675,), (-1.005,), (None,)], "x double")
     assert [r[0] for r in df.select(round_half_up("x", 2)).collect()] == [1.01, 2.68, -1.01, None]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_sessions_ignore_session_time_zone(spark, zone):
+    from basketlens.operators import sessions
+
+    # Events around the 2019-11-03 daylight-saving change in New York.
+    # The hour 01:00-02:00 happens twice there; wall-clock gaps here are 25,
+    # 15, 20 and 40 minutes.
+    times = ["2019-11-03 01:10:00", "2019-11-03 01:35:00", "2019-11-03 01:50:00", "2019-11-03 02:10:00",
+             "2019-11-03 02:50:00"]
+    df = spark.createDataFrame([(t, 1) for t in times], "s string, user_id bigint").selectExpr(
+        "CAST(s AS TIMESTAMP_NTZ) AS event_time", "CAST(s AS DATE) AS event_date", "'view' AS event_type", "user_id"
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [(r.events, str(r.session_start)) for r in sessions.sessionize(df).orderBy("session_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(4, "2019-11-03 01:10:00"), (1, "2019-11-03 02:50:00")]

@@ -1,9 +1,9 @@
 """Sessions, session funnels and arrival lateness over the clickstream.
 
 Per-user ordered work (gaps between consecutive events) is done in chunks of
-one user and one day, so a single very active user is spread over as many
-tasks as it has days instead of landing in one task.  Only a small summary
-per chunk crosses chunk borders.
+one user and one hour, so a single very active user is spread over as many
+tasks as it has active hours instead of landing in one task.  Only a small
+summary per chunk crosses chunk borders.
 """
 
 from __future__ import annotations
@@ -17,31 +17,36 @@ from basketlens.operators.behaviour import is_purchase
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessionize(
+    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = 3600
+) -> DataFrame:
     """Sessions rebuilt from event times: a gap over ``gap_seconds`` starts one.
 
     Returns one row per session: user_id, session_start, session_end, events
     and purchases.  Every given row counts; pass distinct raw rows to count
     re-sent copies once.  The stored session id is not used.
 
-    Plan: (1) inside each (user, day) chunk, a window marks events whose gap
-    to the previous event of the chunk exceeds the limit and numbers the
-    chunk's pieces; (2) pieces are aggregated; (3) per user, a window over
-    pieces (one row per piece, not per event) joins a piece to the previous
-    one when the gap across the day border is within the limit.
+    Plan: (1) inside each (user, ``chunk_seconds``) chunk, a window marks
+    events whose gap to the previous event of the chunk exceeds the limit and
+    numbers the chunk's pieces; (2) pieces are aggregated; (3) per user, a
+    window over pieces joins a piece to the previous one when the gap across
+    the chunk border is within the limit.  Step 3 sees one row per piece: at
+    most one per active chunk plus one per session, and a user cannot have
+    more sessions than the time span divided by the gap, so it stays small
+    even for a user holding a large share of all events.
     """
     base = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    t = wall_clock_micros("event_time")
     gap = F.lit(gap_seconds * 1_000_000)
-    chunk = Window.partitionBy("user_id", "event_date").orderBy("t")
+    chunk = Window.partitionBy("user_id", "chunk_no").orderBy("t")
     marked = (
-        base.select("user_id", "event_date", "event_time", "event_type")
-        .withColumn("t", t)
+        base.select("user_id", "event_time", "event_type")
+        .withColumn("t", wall_clock_micros("event_time"))
+        .withColumn("chunk_no", F.floor(F.col("t") / (chunk_seconds * 1_000_000)))
         .withColumn("prev_t", F.lag("t").over(chunk))
         .withColumn("new_piece", (F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap)).cast("int"))
         .withColumn("piece", F.sum("new_piece").over(chunk.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    pieces = marked.groupBy("user_id", "event_date", "piece").agg(
+    pieces = marked.groupBy("user_id", "chunk_no", "piece").agg(
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
         F.min("event_time").alias("session_start"),

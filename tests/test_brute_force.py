@@ -139,3 +139,12 @@ def test_brand_links_share_the_latin_name(spark):
     for r in rows:
         assert r["brand"].strip().lower() == r["match_key"]
         assert f"({r['match_key']})" in r["canonical_brand"].lower()
+
+
+def test_session_chunk_size_does_not_change_sessions(spark):
+    from basketlens.plans import inputs
+
+    events = inputs.shop_events(spark, data_dir("sf0.01"), distinct=True)
+    fine = sessions.sessionize(events, chunk_seconds=60).collect()
+    coarse = sessions.sessionize(events, chunk_seconds=7 * 86400).collect()
+    assert sorted(map(tuple, fine)) == sorted(map(tuple, coarse))

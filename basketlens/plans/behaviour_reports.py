@@ -81,7 +81,8 @@ GROUP BY user_id
 
 def hourly_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase revenue per hour of 2019-11-12."""
-    return behaviour.hourly_purchase_revenue(inputs.shop_events(spark, data_dir))
+    day = "2019-11-12"
+    return behaviour.hourly_purchase_revenue(inputs.shop_events(spark, data_dir, days=(day, day)), day)
 
 
 HOURLY_PURCHASE_REVENUE_SQL = f"""
@@ -108,7 +109,8 @@ GROUP BY 1, 2
 
 def daily_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase share of each day's events, 2019-11-11 to 2019-11-17."""
-    return behaviour.daily_purchase_rate(inputs.shop_events(spark, data_dir))
+    start, end = "2019-11-11", "2019-11-17"
+    return behaviour.daily_purchase_rate(inputs.shop_events(spark, data_dir, days=(start, end)), start, end)
 
 
 DAILY_PURCHASE_RATE_SQL = f"""
@@ -135,7 +137,9 @@ GROUP BY event_type
 
 def week_over_week_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's purchase rate from 2019-11-11 against one week later."""
-    return behaviour.week_over_week_purchase_rate(inputs.shop_events(spark, data_dir))
+    start = "2019-11-11"
+    events = inputs.shop_events(spark, data_dir, days=(start, "2019-11-24"))
+    return behaviour.week_over_week_purchase_rate(events, start)
 
 
 WEEK_OVER_WEEK_PURCHASE_RATE_SQL = f"""

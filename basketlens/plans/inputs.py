@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators.prepare import (
     type_city_levels,
@@ -28,9 +31,27 @@ def raw_table(spark: SparkSession, data_dir: str, name: str, arrival: bool = Fal
     return with_arrival_order(df) if arrival else df
 
 
-def shop_events(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
+def shop_events(
+    spark: SparkSession,
+    data_dir: str,
+    distinct: bool = False,
+    days: tuple[dt.date | str, dt.date | str] | None = None,
+) -> DataFrame:
+    """Typed clickstream; ``days`` (first, last) keeps only those event dates.
+
+    The day range is also applied to the raw text (a readable event time
+    starts with its 'yyyy-MM-dd' date), a string range that the Parquet scan
+    uses to skip row groups; the typed date test then makes it exact.
+    """
     raw = read_table(spark, data_dir, "shop_events")
-    return type_shop_events(raw.distinct() if distinct else raw)
+    if days is not None:
+        first, last = (dt.date.fromisoformat(str(d)) for d in days)
+        after_last = (last + dt.timedelta(days=1)).isoformat()
+        raw = raw.where((F.col("event_time") >= first.isoformat()) & (F.col("event_time") < after_last))
+    typed = type_shop_events(raw.distinct() if distinct else raw)
+    if days is not None:
+        typed = typed.where(F.col("event_date").between(first, last))
+    return typed
 
 
 def order_lines(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:

@@ -56,3 +56,8 @@ def test_top_n_per_group_limits_before_the_shuffle(spark):
 def test_city_dimension_is_broadcast(spark):
     df = sales_reports.province_top_brands(spark, data_dir("sf0.001"))
     assert "BroadcastHashJoin" in plan_of(df)
+
+
+def test_day_filter_reaches_the_scan(spark):
+    plan = plan_of(behaviour_reports.hourly_purchase_revenue(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(event_time,2019-11-12)" in plan and "LessThan(event_time,2019-11-13)" in plan

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import behaviour, fraud, prepare, sales
 from basketlens.plans import inputs
+from basketlens.sources.files import ARRIVAL_COLUMNS
 from basketlens.sources.sinks import PathSink, ReportSink
 from basketlens.sources.workspace import work_path
 
@@ -179,19 +180,41 @@ def publish_all(
     staging: str,
     params: Params | None = None,
     parallel: int = 4,
+    drop_first_rows: bool = False,
 ) -> DataFrame:
     """All fourteen reports, each table refreshed; a rerun gives the same tables.
 
     The typed inputs are staged once, then the reports are written
     concurrently from ``parallel`` driver threads.
+
+    ``drop_first_rows`` applies the old header clean-up of the sales jobs:
+    the first stored row of the sales and city inputs, and every row equal
+    to it, is left out of the average price, province top brands and
+    province ranking (not of the sales share).  The raw sales and city
+    frames must then carry arrival order (``with_arrival_order`` on their
+    scans).
     """
     params = params or {}
     events, sales_lines, city, tx = stage_inputs(events_raw, sales_raw, city_raw, payments_raw, staging, parallel)
+    sales_kept, city_kept = sales_lines, city
+    if drop_first_rows:
+        order = list(ARRIVAL_COLUMNS)
+        sales_kept = stage(
+            prepare.type_order_lines(prepare.drop_first_row_copies(sales_raw, order).drop(*order)),
+            f"{staging}/order_lines_kept",
+        )
+        city_kept = stage(
+            prepare.type_city_levels(prepare.drop_first_row_copies(city_raw, order)),
+            f"{staging}/city_levels_kept",
+        )
     reports: dict[str, DataFrame] = {}
     for name, op in SHOPPER_REPORTS.items():
         reports[name] = op(events, **params.get(name, {}))
     for name, op in SALES_REPORTS.items():
-        reports[name] = op(sales_lines, city, **params.get(name, {}))
+        if name == "brand_sales_share":
+            reports[name] = op(sales_lines, city, **params.get(name, {}))
+        else:
+            reports[name] = op(sales_kept, city_kept, **params.get(name, {}))
     for name, op in FRAUD_REPORTS.items():
         reports[name] = op(tx, **params.get(name, {}))
     _run_all([(lambda n=n, df=df: sink.refresh(df, n)) for n, df in reports.items()], parallel)

@@ -108,3 +108,33 @@ def test_publish_all_params_override_defaults(spark, tmp_dir):
     ).collect()
     counts = {r["report"]: r["rows"] for r in rows}
     assert len(counts) == 14 and counts["top_brands_by_purchases"] == 3
+
+
+def test_publish_all_can_drop_first_sales_and_city_rows(spark, tmp_dir):
+    from basketlens.sources import read_city_csv, read_sales_tsv
+
+    header = ("sale_ord_id\tsale_ord_tm\titem_sku_id\titem_name\tbrandname\tsale_qtty\t"
+              "before_prefr_unit_price\tafter_prefr_unit_price\tuser_site_province_id\tuser_site_city_id\n")
+    lines = [("A", "1", "10.00", "13"), ("A", "1", "10.00", "13"), ("A", "2", "40.00", "13"), ("B", "3", "0", "13"),
+             ("B", "1", "5.50", "1"), ("", "2", "4.00", "1"), ("C", "2.5", "x", "7"), ("C", "1", "0", "99")]
+    with open(f"{tmp_dir}/sales.tsv", "w", encoding="utf-8") as f:
+        f.write(header + "".join(f"1\t\t1\titem\t{b}\t{q}\t{p}\t{p}\t{pr}\t\n" for b, q, p, pr in lines))
+    with open(f"{tmp_dir}/city.csv", "w", encoding="gbk") as f:
+        f.write("dim_city_id,dim_city_name,dim_province_id,dim_province_name,city_level\n"
+                "7,a,7,河南,1\n13,b,13,山东,1\n13,b,13,山东,1\n1,c,1,北京,1\n")
+    d = data_dir("sf0.001")
+    sink = PathSink(f"{tmp_dir}/reports")
+    jobs.publish_all(
+        inputs.raw_table(spark, d, "shop_events"),
+        with_arrival_order(read_sales_tsv(spark, f"{tmp_dir}/sales.tsv")),
+        with_arrival_order(read_city_csv(spark, f"{tmp_dir}/city.csv")),
+        inputs.raw_table(spark, d, "payments"),
+        sink,
+        f"{tmp_dir}/staging",
+        drop_first_rows=True,
+    ).collect()
+    assert_same_rows(sink.read(spark, "brand_avg_price").collect(), [("A", 40.0), ("B", 5.5), (None, 4.0)])
+    assert [tuple(r) for r in sink.read(spark, "province_top_brands").orderBy(F.desc("total_sales")).collect()] == [
+        ("B", 6), ("A", 4)]
+    assert_same_rows(sink.read(spark, "province_sales_ranking").collect(), [("山东", 10), ("北京", 3)])
+    assert sink.read(spark, "brand_sales_share").count() == 4

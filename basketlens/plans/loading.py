@@ -91,7 +91,6 @@ def load_event_days(
     Returns the days loaded by this call.
     """
     spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -109,6 +108,7 @@ def load_event_days(
         (
             good.where(F.col("event_date").isin(batch))
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(table_path)
         )

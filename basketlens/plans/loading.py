@@ -102,11 +102,15 @@ def load_event_days(
         return path.getFileSystem(hconf).exists(path)
 
     todo = sorted({d for d in days if reload or not is_marked(d)})
-    good = prepare.type_shop_events(raw).where(F.col("event_date").isNotNull())
     for i in range(0, len(todo), batch_days):
         batch = todo[i : i + batch_days]
+        # A text range on the raw times lets the scan skip other days' data.
+        in_range = (F.col("event_time") >= batch[0].isoformat()) & (
+            F.col("event_time") < (batch[-1] + dt.timedelta(days=1)).isoformat()
+        )
         (
-            good.where(F.col("event_date").isin(batch))
+            prepare.type_shop_events(raw.where(in_range))
+            .where(F.col("event_date").isin(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")

@@ -516,3 +516,26 @@ def cart_abandonment_by_day(events: DataFrame, within_hours: int = 168) -> DataF
         )
         .withColumn("abandonment_rate", F.col("abandoned_pairs") / F.col("carted_pairs"))
     )
+
+
+def brand_conversion_rates(events: DataFrame) -> DataFrame:
+    """Per brand: views, carts, purchases and purchases per view.
+
+    Views are events of type exactly 'view', carts exactly 'cart', purchases
+    as everywhere (type contains 'purchase').  NULL brand is left out; the
+    rate is NULL for a brand without views.  One aggregation, partial before
+    the shuffle.
+    """
+    et = F.col("event_type")
+    counts = (
+        events.where(F.col("brand").isNotNull())
+        .groupBy("brand")
+        .agg(
+            F.count_if(et == "view").alias("views"),
+            F.count_if(et == "cart").alias("carts"),
+            F.count_if(is_purchase()).alias("purchases"),
+        )
+    )
+    return counts.withColumn(
+        "purchases_per_view", F.when(F.col("views") > 0, F.col("purchases") / F.col("views"))
+    )

@@ -301,3 +301,18 @@ def brand_entity_resolution(events: DataFrame, sales: DataFrame) -> DataFrame:
     return click.join(keyed, "match_key").select(
         "brand", "sales_brand", "canonical_brand", "match_key", "events", "lines"
     )
+
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Orders by number of lines: how many orders have 1, 2, ... lines.
+
+    Every given line counts; pass distinct raw rows to count repeats once.
+    Two aggregations: lines per order, then orders per line count.
+    """
+    per_order = sales.groupBy("sale_ord_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sale_qtty").alias("units")
+    )
+    return per_order.groupBy("lines").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("units").alias("avg_units"),
+    )

@@ -310,6 +310,22 @@ FROM s WHERE first_time IS NOT NULL GROUP BY 1
 """
 
 
+def brand_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases and purchases per view for every brand."""
+    return behaviour.brand_conversion_rates(inputs.shop_events(spark, data_dir))
+
+
+BRAND_CONVERSION_RATES_SQL = f"""
+SELECT brand, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE {_PURCHASE}) AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') > 0
+            THEN (count(*) FILTER (WHERE {_PURCHASE}))::DOUBLE / count(*) FILTER (WHERE event_type = 'view') END
+         AS purchases_per_view
+FROM shop_events WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, rows that arrived over an hour after later-timed rows."""
     raw = inputs.raw_table(spark, data_dir, "shop_events", arrival=True)

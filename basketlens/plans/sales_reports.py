@@ -203,6 +203,18 @@ def normalize_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.normalize_brand_names(inputs.order_lines(spark, data_dir))
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per number of distinct lines, with their mean units."""
+    return sales.basket_size_distribution(inputs.order_lines(spark, data_dir, distinct=True))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH s AS ({_OL.replace('FROM order_lines', 'FROM (SELECT DISTINCT * FROM order_lines)')}),
+o AS (SELECT sale_ord_id, count(*) AS lines, sum(sale_qtty) AS units FROM s GROUP BY sale_ord_id)
+SELECT lines, count(*) AS orders, avg(units) AS avg_units FROM o GROUP BY lines
+"""
+
+
 def drop_first_row_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines without the first stored line and its copies."""
     raw = inputs.raw_table(spark, data_dir, "order_lines", arrival=True)

@@ -14,11 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set locally only if unset."""
+    """The session's shared checkpoint folder.
+
+    Only a local-mode session without one gets a fresh temporary folder; a
+    cluster session must name a shared folder, since executors on other
+    machines cannot see a local one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="basketlens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

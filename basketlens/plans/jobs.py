@@ -9,8 +9,9 @@
 * ``publish_all`` — the launcher: reads the four inputs once, stages their
   typed form as Parquet, and refreshes all fourteen reports.
 
-Each returns a small DataFrame ``report, rows`` with the rows now in every
-table, counted from the published tables themselves.
+Each returns a small DataFrame ``report, rows`` with the rows written to
+every table, counted while writing (an observed metric of the write job, so
+no table is read back).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import behaviour, fraud, prepare, sales
@@ -51,21 +52,16 @@ FRAUD_REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def published_rows(spark: SparkSession, sink: ReportSink, names: list[str]) -> DataFrame:
-    """``report, rows`` for each named table, counted from the sink."""
-    parts = [
-        sink.read(spark, name).select(F.lit(name).alias("report"), F.lit(1).alias("_one"))
-        .groupBy("report").agg(F.count("_one").alias("rows"))
-        for name in names
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    # Reports with zero rows still get a row.
-    names_df = spark.createDataFrame([(n,) for n in names], "report string")
-    return names_df.join(counts, "report", "left").select(
-        "report", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    )
+def write_counted(sink: ReportSink, df: DataFrame, name: str, mode: str) -> int:
+    """Write a report and return its row count, observed during the write."""
+    seen = Observation(f"rows_{name}")
+    sink.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, mode)
+    return int(seen.get["rows"])
+
+
+def report_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The ``report, rows`` table of a job."""
+    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
 
 
 def _run_all(tasks: list[Callable[[], None]], parallel: int) -> None:
@@ -97,12 +93,14 @@ def publish_shopper_behaviour(
     table stops the job.
     """
     params = params or {}
-    tasks = [
-        (lambda name=name, op=op: sink.write(op(events, **params.get(name, {})), name, mode))
-        for name, op in SHOPPER_REPORTS.items()
-    ]
+    counts: dict[str, int] = {}
+
+    def publish(name: str, op: Callable[..., DataFrame]) -> None:
+        counts[name] = write_counted(sink, op(events, **params.get(name, {})), name, mode)
+
+    tasks = [(lambda name=name, op=op: publish(name, op)) for name, op in SHOPPER_REPORTS.items()]
     _run_all(tasks, parallel if mode == "refresh" else 1)
-    return published_rows(events.sparkSession, sink, list(SHOPPER_REPORTS))
+    return report_rows(events.sparkSession, {name: counts[name] for name in SHOPPER_REPORTS})
 
 
 def publish_sales_reports(
@@ -110,9 +108,11 @@ def publish_sales_reports(
 ) -> DataFrame:
     """Four sales reports from typed sales lines and cities."""
     params = params or {}
-    for name, op in SALES_REPORTS.items():
-        sink.write(op(sales_lines, city, **params.get(name, {})), name, mode)
-    return published_rows(sales_lines.sparkSession, sink, list(SALES_REPORTS))
+    counts = {
+        name: write_counted(sink, op(sales_lines, city, **params.get(name, {})), name, mode)
+        for name, op in SALES_REPORTS.items()
+    }
+    return report_rows(sales_lines.sparkSession, counts)
 
 
 def publish_fraud_profile(
@@ -132,12 +132,11 @@ def publish_fraud_profile(
     tx = prepare.type_payments(prepare.pseudonymize(payments_raw))
     if staging:
         tx = stage(tx, staging)
-    for name, op in FRAUD_REPORTS.items():
-        sink.write(op(tx, **params.get(name, {})), name, mode)
-    records = prepare.row_count(tx).select(
-        F.lit("records").alias("report"), F.col("row_count").alias("rows")
-    )
-    return published_rows(payments_raw.sparkSession, sink, list(FRAUD_REPORTS)).unionByName(records)
+    counts = {
+        name: write_counted(sink, op(tx, **params.get(name, {})), name, mode) for name, op in FRAUD_REPORTS.items()
+    }
+    records = prepare.row_count(tx).select(F.lit("records").alias("report"), F.col("row_count").alias("rows"))
+    return report_rows(payments_raw.sparkSession, counts).unionByName(records)
 
 
 def stage_inputs(
@@ -217,9 +216,13 @@ def publish_all(
             reports[name] = op(sales_kept, city_kept, **params.get(name, {}))
     for name, op in FRAUD_REPORTS.items():
         reports[name] = op(tx, **params.get(name, {}))
-    _run_all([(lambda n=n, df=df: sink.refresh(df, n)) for n, df in reports.items()], parallel)
-    names = list(reports)
-    return published_rows(events_raw.sparkSession, sink, names)
+    counts: dict[str, int] = {}
+
+    def publish(name: str, df: DataFrame) -> None:
+        counts[name] = write_counted(sink, df, name, "refresh")
+
+    _run_all([(lambda n=n, df=df: publish(n, df)) for n, df in reports.items()], parallel)
+    return report_rows(events_raw.sparkSession, {name: counts[name] for name in reports})
 
 
 # --- entry points over a folder of tables -------------------------------------

@@ -61,3 +61,19 @@ def test_city_dimension_is_broadcast(spark):
 def test_day_filter_reaches_the_scan(spark):
     plan = plan_of(behaviour_reports.hourly_purchase_revenue(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(event_time,2019-11-12)" in plan and "LessThan(event_time,2019-11-13)" in plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from basketlens.operators.prepare import checked_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(100000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_of(facts.join(checked_broadcast(small, max_rows=100), "k"))
+        unhinted = plan_of(facts.join(checked_broadcast(big, max_rows=100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted

@@ -139,8 +139,11 @@ def type_payments(raw: DataFrame, lower_names: bool = True) -> DataFrame:
     Integer columns take the integer part of a decimal number; surrounding
     blanks are allowed everywhere and other text becomes NULL.  Text columns
     pass through unchanged.  Names are lower-cased unless ``lower_names`` is
-    false.
+    false.  Files that name the hour column ``trans_hour`` are read the same
+    way.
     """
+    if "Transaction_Hour" not in raw.columns and "trans_hour" in raw.columns:
+        raw = raw.withColumnRenamed("trans_hour", "Transaction_Hour")
     cols = []
     for c in PAYMENT_COLUMNS:
         if c == "Transaction_Amount":

@@ -261,3 +261,9 @@ def test_sessions_ignore_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [(4, "2019-11-03 01:10:00"), (1, "2019-11-03 02:50:00")]
+
+
+def test_hour_column_named_trans_hour(raw_payments):
+    renamed = raw_payments.withColumnRenamed("Transaction_Hour", "trans_hour")
+    got = fraud.fraud_by_time_slot(prepare.type_payments(renamed)).collect()
+    assert_same_rows(got, [("23-5", 2), ("6-10", 2), ("11-17", 2), ("18-22", 1)])

@@ -127,3 +127,21 @@ def test_session_windows_equal_batch_sessions(spark, delivered, tmp_dir):
     got = jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
     batch = sessions.sessionize(inputs.type_shop_events(spark.read.parquet(delivered).distinct())).drop("purchases")
     assert_same_rows(got.collect(), batch.collect())
+
+
+def test_hourly_revenue_resumes_after_stop(spark, delivered, tmp_dir):
+    log = BatchLog(f"{tmp_dir}/log")
+    first = jobs.start_hourly_revenue(
+        table_stream(spark, delivered, 1), log, f"{tmp_dir}/c", trigger={"processingTime": "1 second"}
+    )
+    while first.lastProgress is None:
+        first.awaitTermination(1)
+    first.stop()
+    run_to_end(jobs.start_hourly_revenue(table_stream(spark, delivered, 1), log, f"{tmp_dir}/c"))
+    events = inputs.type_shop_events(spark.read.parquet(delivered))
+    expected = (
+        events.where(behaviour.is_purchase() & F.col("event_time").isNotNull())
+        .groupBy(F.date_trunc("hour", "event_time").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
+    )
+    assert_same_rows(log.latest(spark, ["window_start"]).collect(), expected.collect(), digits=6)

@@ -148,3 +148,29 @@ def test_session_chunk_size_does_not_change_sessions(spark):
     fine = sessions.sessionize(events, chunk_seconds=60).collect()
     coarse = sessions.sessionize(events, chunk_seconds=7 * 86400).collect()
     assert sorted(map(tuple, fine)) == sorted(map(tuple, coarse))
+
+
+def _records(pdf: pd.DataFrame) -> list[tuple]:
+    return sorted(
+        (tuple(None if pd.isna(v) else v for v in row) for row in pdf.itertuples(index=False)), key=repr
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drop_first_row_copies_matches_pandas(spark, folder):
+    pdf = pd.read_parquet(f"{data_dir(folder)}/order_lines.parquet")
+    first = pdf.iloc[0]
+    same = pdf.apply(lambda r: all((pd.isna(a) and pd.isna(b)) or a == b for a, b in zip(r, first)), axis=1)
+    expected = _records(pdf[~same])
+    got = sales_reports.drop_first_row_copies(spark, data_dir(folder)).toPandas()
+    assert _records(got) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_keeps_last_stored_row_per_id(spark, folder):
+    from basketlens.plans import loading
+
+    pdf = pd.read_parquet(f"{data_dir(folder)}/payments.parquet")
+    expected = _records(pdf.drop_duplicates("Transaction_ID", keep="last"))
+    got = loading.upsert_payments(spark, data_dir(folder)).toPandas()[list(pdf.columns)]
+    assert _records(got) == expected

@@ -267,3 +267,18 @@ def test_hour_column_named_trans_hour(raw_payments):
     renamed = raw_payments.withColumnRenamed("Transaction_Hour", "trans_hour")
     got = fraud.fraud_by_time_slot(prepare.type_payments(renamed)).collect()
     assert_same_rows(got, [("23-5", 2), ("6-10", 2), ("11-17", 2), ("18-22", 1)])
+
+
+def test_top_brands_cut_breaks_ties_by_name(spark):
+    # Seven brands, six of them tied on two purchases: the cut keeps names in order.
+    rows = [("2019-11-12 10:00:00", "purchase", b, "1", 1) for b in ["g", "f", "e", "d", "c", "b"] for _ in range(2)]
+    rows += [("2019-11-12 10:00:00", "purchase", "z", "1", 1)] * 3
+    schema = (
+        "event_time string, event_type string, product_id bigint, category_id bigint, "
+        "category_code string, brand string, price string, user_id bigint, user_session string"
+    )
+    df = prepare.type_shop_events(
+        spark.createDataFrame([(t, e, 1, 2, "a", b, p, u, "s") for t, e, b, p, u in rows], schema)
+    )
+    got = [tuple(r) for r in behaviour.top_brands_by_purchases(df).collect()]
+    assert got == [("z", 3), ("b", 2), ("c", 2), ("d", 2), ("e", 2)]

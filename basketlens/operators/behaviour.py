@@ -455,7 +455,7 @@ def crawler_traffic_share(events: DataFrame, threshold: float = 0.02) -> DataFra
     users (at most 1/threshold of them) are broadcast into the daily counts.
     """
     per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per_user.select(F.sum("n")).scalar()
+    total = events.select(F.count(F.lit(1))).scalar()
     heavy = per_user.where(
         F.col("user_id").isNotNull() & (F.col("n") > F.lit(threshold) * total)
     ).select("user_id")

@@ -55,7 +55,7 @@ def transactions_by_age_range(tx: DataFrame) -> DataFrame:
     counts = tx.groupBy(age_band(F.col("customer_age")).alias("age_range")).agg(
         F.count(F.lit(1)).alias("transactions")
     )
-    total = counts.select(F.sum("transactions")).scalar()
+    total = tx.select(F.count(F.lit(1))).scalar()
     pct = F.round(
         F.col("transactions").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), 2
     ).cast("decimal(22,2)")

@@ -61,14 +61,11 @@ def heavy_hitter_products(events: DataFrame, share: float = 0.0045) -> DataFrame
     """Products whose view count exceeds ``share`` of all views.
 
     View counts per product are combined per task before the shuffle, so one
-    pass over the clickstream yields them; the total is the sum of the counts
-    (a scalar subquery), and only products above the share are kept.  The
+    pass over the clickstream yields them; the total is a global count (a
+    scalar subquery), and only products above the share are kept.  The
     counts are exact, which meets any error bound of an approximate counter.
     """
-    views = (
-        events.where(F.col("event_type") == "view")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("approx_views"))
-    )
-    total = views.select(F.sum("approx_views")).scalar()
+    view_rows = events.where(F.col("event_type") == "view")
+    views = view_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
+    total = view_rows.select(F.count(F.lit(1))).scalar()
     return views.where(F.col("approx_views") > F.lit(share) * total)

@@ -10,8 +10,7 @@
   typed form as Parquet, and refreshes all fourteen reports.
 
 Each returns a small DataFrame ``report, rows`` with the rows written to
-every table, counted while writing (an observed metric of the write job, so
-no table is read back).
+every table, counted from the written table.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import behaviour, fraud, prepare, sales
@@ -53,10 +52,13 @@ FRAUD_REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 
 def write_counted(sink: ReportSink, df: DataFrame, name: str, mode: str) -> int:
-    """Write a report and return its row count, observed during the write."""
-    seen = Observation(f"rows_{name}")
-    sink.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, mode)
-    return int(seen.get["rows"])
+    """Write a report and return the rows now in its table.
+
+    The count reads the written table (for Parquet, from file footers), in
+    the same thread as the write, so concurrent reports overlap it too.
+    """
+    sink.write(df, name, mode)
+    return sink.read(df.sparkSession, name).count()
 
 
 def report_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

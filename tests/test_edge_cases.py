@@ -9,6 +9,7 @@ import pytest
 from basketlens.operators import behaviour, fraud, prepare, sales
 from tests.helpers import assert_same_rows
 
+# All rows below are made up for the tests.
 EVENTS = [
     # event_time, event_type, brand, price, user_id
     ("2019-11-11 08:00:00 UTC", "view", "acme", "10.00", 1),

@@ -25,6 +25,7 @@ def _write(path: str, text: str, encoding: str = "utf-8") -> str:
 
 
 def test_clickstream_csv_all_text_and_extra_columns(spark, tmp_dir):
+    # A made-up event row.
     path = _write(
         os.path.join(tmp_dir, "events.csv"),
         "user_id,event_time,extra,event_type,price\n7,2019-11-12 09:00:00 UTC,z,purchase, 3.50\n",
@@ -36,6 +37,7 @@ def test_clickstream_csv_all_text_and_extra_columns(spark, tmp_dir):
 
 
 def test_sales_tsv_and_gbk_city_round_trip(spark, tmp_dir):
+    # Made-up sales lines and cities.
     s_path = _write(
         os.path.join(tmp_dir, "sales.tsv"),
         "brandname\tsale_qtty\tafter_prefr_unit_price\tuser_site_province_id\n"

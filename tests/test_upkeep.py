@@ -113,6 +113,7 @@ def test_publish_all_params_override_defaults(spark, tmp_dir):
 def test_publish_all_can_drop_first_sales_and_city_rows(spark, tmp_dir):
     from basketlens.sources import read_city_csv, read_sales_tsv
 
+    # Sales lines and cities made up for the test.
     header = ("sale_ord_id\tsale_ord_tm\titem_sku_id\titem_name\tbrandname\tsale_qtty\t"
               "before_prefr_unit_price\tafter_prefr_unit_price\tuser_site_province_id\tuser_site_city_id\n")
     lines = [("A", "1", "10.00", "13"), ("A", "1", "10.00", "13"), ("A", "2", "40.00", "13"), ("B", "3", "0", "13"),

@@ -8,6 +8,7 @@ folder and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -250,12 +251,62 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str, order_by:
     return kept.unionByName(latest)
 
 
+class KeyedTable:
+    """A table of one current row per key, stored in hash buckets of the key.
+
+    ``merge`` rewrites only the buckets that the batch touches: their current
+    rows are combined with the batch (``merge_latest``), staged, and swapped
+    in with dynamic partition overwrite.  Staging first is required because a
+    job cannot overwrite the files it reads; a merge that stops before the
+    swap leaves the table as it was, and merging the same batch again gives
+    the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int").alias("_bucket")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("_bucket")
+
+    def merge(self, batch: DataFrame, order_by: list[str]) -> None:
+        latest = upkeep.latest_per_key(batch, self.key, order_by).drop(*order_by).select("*", self.bucket())
+        if not self.exists():
+            latest.write.partitionBy("_bucket").parquet(self.path)
+            return
+        touched = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
+        current = self.spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
+        kept = current.join(latest.select(self.key), self.key, "left_anti")
+        staged = f"{self.path}_staged/{uuid.uuid4().hex}"
+        kept.unionByName(latest).write.partitionBy("_bucket").parquet(staged)
+        (
+            self.spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )
+        # The staged copy was made by this merge and is no longer needed.
+        jvm = self.spark.sparkContext._jvm
+        staged_path = jvm.org.apache.hadoop.fs.Path(staged)
+        staged_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(staged_path, True)
+
+
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per transaction id: the last stored delivery wins."""
-    path = work_path(spark, "upsert_payments")
-    batch = inputs.raw_table(spark, data_dir, "payments", arrival=True)
-    merge_latest(None, batch, "Transaction_ID", list(ARRIVAL_COLUMNS)).write.parquet(path)
-    return spark.read.parquet(path)
+    table = KeyedTable(spark, work_path(spark, "upsert_payments"), "Transaction_ID")
+    table.merge(inputs.raw_table(spark, data_dir, "payments", arrival=True), list(ARRIVAL_COLUMNS))
+    return table.read()
 
 
 # --- data quality -----------------------------------------------------------

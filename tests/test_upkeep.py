@@ -139,3 +139,15 @@ def test_publish_all_can_drop_first_sales_and_city_rows(spark, tmp_dir):
         ("B", 6), ("A", 4)]
     assert_same_rows(sink.read(spark, "province_sales_ranking").collect(), [("山东", 10), ("北京", 3)])
     assert sink.read(spark, "brand_sales_share").count() == 4
+
+
+def test_keyed_table_merges_slices_bucket_by_bucket(spark, tmp_dir):
+    raw = inputs.raw_table(spark, data_dir("odd"), "payments", arrival=True)
+    order = list(ARRIVAL_COLUMNS)
+    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID", buckets=8)
+    parts = _slices(raw, 3)
+    for part in parts:
+        table.merge(part, order)
+    table.merge(parts[-1], order)  # merging a slice again changes nothing
+    once = loading.merge_latest(None, raw, "Transaction_ID", order)
+    assert_same_rows(table.read().collect(), once.collect())

@@ -77,3 +77,22 @@ def test_broadcast_only_below_the_row_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in unhinted
+
+
+def _report_functions():
+    from basketlens.plans import approx_reports, fraud_reports as fr, sales_reports as sr
+
+    modules = (behaviour_reports, sr, fr, approx_reports)
+    return [
+        getattr(m, name)
+        for m in modules
+        for name in dir(m)
+        if not name.startswith("_") and name.islower() and callable(getattr(m, name))
+        and getattr(getattr(m, name), "__module__", "") == m.__name__
+    ]
+
+
+@pytest.mark.parametrize("query", _report_functions(), ids=lambda f: f.__name__)
+def test_no_cross_joins(spark, query):
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -96,3 +96,14 @@ def _report_functions():
 def test_no_cross_joins(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+PYTHON_ALLOWED = {"normalize_brand_names", "brand_entity_resolution"}  # Unicode NFKC per distinct spelling
+
+
+@pytest.mark.parametrize(
+    "query", [f for f in _report_functions() if f.__name__ not in PYTHON_ALLOWED], ids=lambda f: f.__name__
+)
+def test_reports_stay_in_the_jvm(spark, query):
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES)

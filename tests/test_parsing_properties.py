@@ -24,7 +24,8 @@ time_text = st.one_of(
         st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
         st.sampled_from([":00:00", ":30:59 UTC", ":0", "", ":00:60", "/x"]),
     ),
-    st.text(alphabet="0123456789-: /", max_size=22),
+    # Year 0000 reads as a time in Spark but has no Python datetime.
+    st.text(alphabet="0123456789-: /", max_size=22).filter(lambda s: not s.startswith("0000")),
 )
 
 

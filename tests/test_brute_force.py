@@ -174,3 +174,21 @@ def test_upsert_keeps_last_stored_row_per_id(spark, folder):
     expected = _records(pdf.drop_duplicates("Transaction_ID", keep="last"))
     got = loading.upsert_payments(spark, data_dir(folder)).toPandas()[list(pdf.columns)]
     assert _records(got) == expected
+
+
+def test_late_arrivals_across_several_files(spark, tmp_dir):
+    """Stored order runs over files in name order, then rows within a file."""
+    import os
+
+    from basketlens.operators.prepare import type_shop_events
+    from basketlens.sources.files import with_arrival_order
+
+    pdf = pd.read_parquet(f"{data_dir('sf0.01')}/shop_events.parquet")
+    parts = [pdf.iloc[i * 10000 : (i + 1) * 10000] for i in range(3)]
+    os.makedirs(f"{tmp_dir}/events")
+    for i, part in enumerate(parts):
+        part.to_parquet(f"{tmp_dir}/events/part{i}.parquet", index=False, row_group_size=3000)
+    events = type_shop_events(with_arrival_order(spark.read.parquet(f"{tmp_dir}/events")))
+    got = {r["event_date"]: (r["rows"], r["late_rows"], r["max_lateness_seconds"])
+           for r in sessions.late_arrivals_by_day(events, block_rows=2500).collect()}
+    assert got == _late_arrivals_python(pdf[["event_time"]])

@@ -107,3 +107,8 @@ PYTHON_ALLOWED = {"normalize_brand_names", "brand_entity_resolution"}  # Unicode
 def test_reports_stay_in_the_jvm(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_daily_rate_reads_the_clickstream_once(spark):
+    plan = plan_of(behaviour_reports.daily_purchase_rate(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1

@@ -8,9 +8,9 @@ signature are candidates; all links are confirmed on the full texts.
 
 Equal sets are joined once, as a class.  Within the sets of a signature, each
 is first compared with only two others, which joins groups of near copies at
-a cost linear in their size.  Then the sets that are still in different
-components are compared with each other, unless histograms of their shingles
-already prove them too different.
+a cost linear in their size.  Histograms of the shingles then rule out pairs
+that are too different.  Of the other pairs in different components, each set
+is compared with its closest partner, and at last all that still lie apart.
 """
 
 from __future__ import annotations
@@ -182,13 +182,16 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     few = few.select("id", F.explode(F.array("h.to", "p.to")).alias("to")).where("to is not null")
     links = materialize(_confirm(_ordered(few), candidates, words, percent), "near-links")
 
-    parts = connected_components(links)
-    members = shared.select("sig", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
-    members = materialize(members.select("sig", "id", F.coalesce("component", "id").alias("part")), "signature-members")
-    mixed = members.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-    mixed = materialize(mixed.where("low < high").select("sig", "n"), "mixed-signatures")
-    pairs = _open_pairs(members.join(mixed, "sig"), candidates, words, percent)
-    return links.union(materialize(_confirm(pairs, candidates, words, percent), "near-links"))
+    sketches = _sketches(candidates, words)
+    for closest in (True, False):
+        parts = connected_components(links)
+        members = shared.select("sig", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
+        members = materialize(members.select("sig", "id", F.coalesce("component", "id").alias("part")), "signature-members")
+        mixed = members.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+        mixed = materialize(mixed.where("low < high").select("sig", "n"), "mixed-signatures")
+        pairs = _open_pairs(members.join(mixed, "sig"), sketches, percent, closest)
+        links = links.union(materialize(_confirm(pairs, candidates, words, percent), "near-links"))
+    return links
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -216,17 +219,25 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(check, "a long, b long")
 
 
-def _open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs that share a signature, lie in different components and may be similar."""
+def _sketches(texts: DataFrame, words: int) -> DataFrame:
+    """Number of shingles, and how many fall into each bucket, of every text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1).to_pylist(), words))
             counts = [np.bincount((s & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS) for s in sets]
-            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([np.minimum(c, 30_000).astype(np.int16).tobytes() for c in counts], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "counts"])
+            counts = [np.minimum(c, 30_000).astype(np.int16).tobytes() for c in counts]
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "counts"])
 
-    sketches = materialize(texts.select("id", "text").mapInArrow(sketch, "id long, size long, counts binary"), "shingle-counts")
+    return materialize(texts.select("id", "text").mapInArrow(sketch, "id long, size long, counts binary"), "shingle-counts")
+
+
+def _open_pairs(members: DataFrame, sketches: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs that share a signature, lie in different components and may be similar.
+
+    With ``closest``, only each set's pair with the fewest proven differences.
+    """
     # A group of many sets is dealt to pairs of parts, so no task holds it whole.
     parts = F.ceil(F.col("n") / GROUP).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
@@ -241,7 +252,7 @@ def _open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
-        seen = np.zeros((0, 2), np.int64)
+        seen = np.zeros((0, 3), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -250,27 +261,40 @@ def _open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int)
             tasks = held.column(0).to_numpy()
             whole = int(np.searchsorted(tasks, tasks[-1]))
             if whole:
-                seen = np.unique(np.r_[seen, _near_pairs(held.slice(0, whole), percent)], axis=0)
+                seen = _merged(seen, _near_pairs(held.slice(0, whole), percent), closest)
                 held = held.slice(whole)
             if len(seen) > 500_000:
                 yield _pairs(seen[:, 0], seen[:, 1], "a", "b")
                 seen = seen[:0]
         if held is not None:
-            seen = np.unique(np.r_[seen, _near_pairs(held, percent)], axis=0)
+            seen = _merged(seen, _near_pairs(held, percent), closest)
         yield _pairs(seen[:, 0], seen[:, 1], "a", "b")
 
     return materialize(dealt.mapInArrow(compare, "a long, b long").distinct(), "open-pairs")
 
 
+def _merged(seen: np.ndarray, more: np.ndarray, closest: bool) -> np.ndarray:
+    """Distinct (a, b, differences) rows; with ``closest``, the best of every a and of every b."""
+    rows = np.unique(np.r_[seen, more], axis=0)
+    if not closest or not len(rows):
+        return rows
+    best = []
+    for side in (0, 1):
+        order = np.lexsort((rows[:, 1 - side], rows[:, 2], rows[:, side]))
+        first = np.r_[True, np.diff(rows[order, side]) != 0]
+        best.append(order[first])
+    return rows[np.unique(np.concatenate(best))]
+
+
 def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
-    """Pairs of rows of one task in different components whose histograms allow a link.
+    """Pairs of rows of one task in different components whose histograms allow a link, and how much these differ.
 
     Rows are sorted by task: each is compared with the row one, two, three and
     more places on while that belongs to the same task.
     """
     task, ids, part, size = (rows.column(i).to_numpy() for i in range(4))
     counts = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.int16).reshape(-1, BUCKETS)
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 3), np.int64)]
     left = np.arange(len(task))
     step = 1
     while True:
@@ -287,6 +311,6 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
         for at in range(0, len(a), 20_000):
             x, y = a[at : at + 20_000], b[at : at + 20_000]
             apart = np.abs(counts[x].astype(np.int32) - counts[y]).sum(1)
-            x, y = (v[apart <= allowed[at : at + 20_000]] for v in (x, y))
-            found.append(np.stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])], 1))
+            x, y, apart = (v[apart <= allowed[at : at + 20_000]] for v in (x, y, apart))
+            found.append(np.stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), apart], 1))
     return np.concatenate(found)

@@ -21,7 +21,7 @@ from basketlens.operators.prepare import checked_broadcast
 WORD_BYTES = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: Rows that one key range of a source holds on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4_000
 
 
 def word_count(text: Column) -> Column:

@@ -18,8 +18,12 @@ from basketlens.operators.prepare import checked_broadcast
 from basketlens.sources.workspace import work_path
 from basketlens.streaming.sources import BatchLog, run_to_end
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep the state on disk, without reserving room ahead for each of many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -76,8 +80,9 @@ def _keyed_state(rows: DataFrame) -> DataFrame:
         return rows.groupBy("digest").agg(keeper, size)
     work = work_path(spark, "dedup-stream")
     log = BatchLog(f"{work}/changes")
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1000).parquet(path)
         query = (
@@ -91,10 +96,11 @@ def _keyed_state(rows: DataFrame) -> DataFrame:
         )
         run_to_end(query)
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return log.latest(spark, ["digest"])
 
 

@@ -129,7 +129,9 @@ def near_duplicate_texts(
     classes = rows.where("n > 0 and id is not null").groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first"))
     classes = materialize(classes.select("digest", "first.id", "first.at"), "shingle-classes")
 
-    links = _links(texts.join(classes.select("id", "at"), ["id", "at"], "left_semi").select("id", "text"), words, percent)
+    copies = rows.join(classes.select("digest", F.col("at").alias("first")), "digest", "left")
+    copies = materialize(copies.where("first is null or at <> first or n = 0 or id is null").select("at"), "other-copies")
+    links = _links(texts.join(checked_broadcast(copies), "at", "left_anti").select("id", "text"), words, percent)
     parts = connected_components(links).withColumnRenamed("node", "id")
     classes = materialize(classes.join(parts, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "text-components")
     return rows.join(classes, "digest", "left").select(

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.shingles import mix, shingle_sets
-from basketlens.llm.tables import located, materialize
+from basketlens.llm.tables import located, materialize, stored
 from basketlens.operators.prepare import checked_broadcast
 
 #: Each size band ends at this multiple of its start.
@@ -116,7 +116,7 @@ def near_duplicate_texts(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests = [], []
-            for s in shingle_sets(batch.column(2).to_pylist(), words):
+            for s in shingle_sets((t.as_py() for t in batch.column(2)), words):
                 sizes.append(len(s))
                 digests.append(int((mix(s).sum(dtype=np.uint64)) ^ np.uint64(len(s))).to_bytes(8, "little") + int(mix(s ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)).to_bytes(8, "little"))
             yield pa.RecordBatch.from_arrays(
@@ -144,6 +144,7 @@ def drop_near_duplicates(
     table: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``table`` with one row of each component of near-duplicate texts: the smallest id."""
+    table = stored(table)
     groups = near_duplicate_texts(table, words, percent, id_col, text_col).where("n_shingles > 0 and id is not null")
     first = F.row_number().over(Window.partitionBy("component_id", "id").orderBy("at"))
     dropped = groups.where("id <> component_id").select("at").union(
@@ -159,7 +160,7 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, size = [], [], 0
-            for i, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), words), strict=True):
+            for i, s in zip(batch.column(0).to_pylist(), shingle_sets((t.as_py() for t in batch.column(1)), words), strict=True):
                 found.append(signatures(s, percent))
                 ids.append(np.full(len(found[-1]), i))
                 size += len(found[-1])
@@ -189,8 +190,11 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         parts = connected_components(links)
         members = shared.select("sig", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
         members = materialize(members.select("sig", "id", F.coalesce("component", "id").alias("part")), "signature-members")
-        mixed = members.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-        mixed = materialize(mixed.where("low < high").select("sig", "n"), "mixed-signatures")
+        # Similar sets share many signatures; of signatures with the same members one is enough.
+        same = [F.bit_xor(F.xxhash64(F.lit(i), "id")).alias(f"same{i}") for i in range(2)]
+        mixed = members.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"), *same)
+        mixed = mixed.where("low < high").groupBy("n", "same0", "same1").agg(F.min("sig").alias("sig"))
+        mixed = materialize(mixed.select("sig", "n"), "mixed-signatures")
         pairs = _open_pairs(members.join(mixed, "sig"), sketches, percent, closest)
         links = links.union(materialize(_confirm(pairs, candidates, words, percent), "near-links"))
     return links
@@ -226,7 +230,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1).to_pylist(), words))
+            sets = list(shingle_sets((t.as_py() for t in batch.column(1)), words))
             counts = [np.bincount((s & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS) for s in sets]
             counts = [np.minimum(c, 30_000).astype(np.int16).tobytes() for c in counts]
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary())]

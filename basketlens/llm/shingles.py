@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 #: Texts are hashed together up to this many bytes.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
@@ -49,7 +49,7 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.r_[0, np.searchsorted(starts, text_ends)])
 
 
-def shingle_sets(texts: Sequence[str], words: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``words`` words.
 
     A shorter text is one shingle; a text without words has none.

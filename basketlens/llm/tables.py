@@ -19,19 +19,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` if it is a plain read of Parquet files, else a written copy."""
+    try:
+        table.select("_metadata.row_index")
+        return table
+    except AnalysisException:
+        return materialize(table, "stored")
+
+
 def located(table: DataFrame) -> DataFrame:
     """``table`` as two columns: ``row`` (all its columns) and ``at``.
 
     ``at`` is the file and position a row is stored at, so it tells repeated
-    rows apart and is the same on every read.  A frame that is not a plain
-    read of Parquet files is written first.
+    rows apart and is the same on every read of a ``stored`` table.
     """
     at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos"))
-    try:
-        return table.select(F.struct(*_columns(table)).alias("row"), at.alias("at"))
-    except AnalysisException:
-        table = materialize(table, "located")
-        return table.select(F.struct(*_columns(table)).alias("row"), at.alias("at"))
+    table = stored(table)
+    return table.select(F.struct(*_columns(table)).alias("row"), at.alias("at"))
 
 
 def _columns(table: DataFrame) -> list:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import located, materialize
+from basketlens.llm.tables import located, materialize, stored
 from basketlens.operators.prepare import checked_broadcast
 
 CRLF = "\r\n"
@@ -59,6 +59,7 @@ def write_archives(
     NULL pages have an empty payload; a NULL URL leaves its header out.
     ``date`` is the capture time put in every record.
     """
+    pages = stored(pages)
     revisits = checked_broadcast(materialize(resolve_revisits(pages, min_bytes, id_col, html_col), "revisits"))
     payload = F.coalesce(f"row.`{html_col}`", F.lit(""))
     rows = located(pages).join(revisits.withColumn("revisit", F.lit(True)), "at", "left").select(

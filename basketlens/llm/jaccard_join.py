@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.shingles import mix, shingle_sets
-from basketlens.llm.tables import located, materialize, stored
+from basketlens.llm.tables import located, materialize, small_batches, stored
 from basketlens.operators.prepare import checked_broadcast
 
 #: Each size band ends at this multiple of its start.
@@ -131,7 +131,8 @@ def near_duplicate_texts(
 
     copies = rows.join(classes.select("digest", F.col("at").alias("first")), "digest", "left")
     copies = materialize(copies.where("first is null or at <> first or n = 0 or id is null").select("at"), "other-copies")
-    links = _links(texts.join(checked_broadcast(copies), "at", "left_anti").select("id", "text"), words, percent)
+    with small_batches(table.sparkSession):
+        links = _links(texts.join(checked_broadcast(copies), "at", "left_anti").select("id", "text"), words, percent)
     parts = connected_components(links).withColumnRenamed("node", "id")
     classes = materialize(classes.join(parts, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "text-components")
     return rows.join(classes, "digest", "left").select(
@@ -178,14 +179,12 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     shared = materialize(shared.drop("after"), "shared-signatures")
 
     wanted = checked_broadcast(materialize(shared.select("id").distinct(), "candidate-ids"))
-    candidates = materialize(texts.join(wanted, "id"), "candidate-texts")
 
     rank = lambda c: F.min(F.when(F.col(c) != F.col("id"), F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("to"))))
     few = shared.groupBy("id").agg(rank("head").alias("h"), rank("before").alias("p"))
     few = few.select("id", F.explode(F.array("h.to", "p.to")).alias("to")).where("to is not null")
-    links = materialize(_confirm(_ordered(few), candidates, words, percent), "near-links")
-
-    sketches = _sketches(candidates, words)
+    sketches = _sketches(texts.join(wanted, "id"), words)
+    links = materialize(_confirm(_plausible(_ordered(few), sketches, percent), texts, words, percent), "near-links")
     for closest in (True, False):
         parts = connected_components(links)
         members = shared.select("sig", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
@@ -196,7 +195,7 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         mixed = mixed.where("low < high").groupBy("n", "same0", "same1").agg(F.min("sig").alias("sig"))
         mixed = materialize(mixed.select("sig", "n"), "mixed-signatures")
         pairs = _open_pairs(members.join(mixed, "sig"), sketches, percent, closest)
-        links = links.union(materialize(_confirm(pairs, candidates, words, percent), "near-links"))
+        links = links.union(materialize(_confirm(pairs, texts, words, percent), "near-links"))
     return links
 
 
@@ -213,18 +212,36 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                a, b, ta, tb = batch.slice(at, 500).to_pydict().values()
+            for at in range(0, batch.num_rows, 200):
+                a, b, ta, tb = batch.slice(at, 200).to_pydict().values()
                 own = dict(zip([*a, *b], [*ta, *tb], strict=True))
-                sets = dict(zip(own, shingle_sets(list(own.values()), words), strict=True))
+                sets = dict(zip(own, shingle_sets(own.values(), words), strict=True))
                 kept = [(x, y) for x, y in zip(a, b, strict=True) if similar(sets[x], sets[y], percent)]
                 yield _pairs(np.array([x for x, _ in kept], np.int64), np.array([y for _, y in kept], np.int64), "a", "b")
 
+    pairs = materialize(pairs, "pairs-to-confirm")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids-to-confirm")
+    texts = texts.join(checked_broadcast(wanted), "id")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("ta"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("tb"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(check, "a long, b long")
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their histograms do not rule out."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, na, nb = (batch.column(i).to_numpy() for i in range(4))
+            ca, cb = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.int16).reshape(-1, BUCKETS) for i in (4, 5))
+            keep = np.abs(ca.astype(np.int32) - cb).sum(1) <= (na + nb) * (100 - percent) // (100 + percent)
+            yield _pairs(a[keep], b[keep], "a", "b")
+
+    sides = [sketches.select(F.col("id").alias(s), F.col("size").alias(f"n{s}"), F.col("counts").alias(f"c{s}")) for s in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "na", "nb", "ca", "cb")
+    return both.mapInArrow(check, "a long, b long")
+
+
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
     """Number of shingles, and how many fall into each bucket, of every text."""
 
@@ -276,7 +293,7 @@ def _open_pairs(members: DataFrame, sketches: DataFrame, percent: int, closest:
             seen = _merged(seen, _near_pairs(held, percent), closest)
         yield _pairs(seen[:, 0], seen[:, 1], "a", "b")
 
-    return materialize(dealt.mapInArrow(compare, "a long, b long").distinct(), "open-pairs")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _merged(seen: np.ndarray, more: np.ndarray, closest: bool) -> np.ndarray:

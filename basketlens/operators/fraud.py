@@ -184,7 +184,7 @@ def customer_fraud_risk_profile(tx: DataFrame) -> DataFrame:
     aggregation joined back, not from a per-customer set.
     """
     hour = F.col("transaction_hour")
-    night = F.coalesce((hour >= 23) | (hour <= 5), F.lit(False))
+    night = F.coalesce((hour == 23) | (hour <= 5), F.lit(False))
     main = tx.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(is_fraud()).alias("frauds"),
@@ -216,38 +216,50 @@ def customer_payment_velocity(tx: DataFrame, window_hours: int = 24) -> DataFram
     payments_24h counts the customer's rows with time in [t - window, t],
     this row included; prior_amount_24h sums the other rows' amounts.
 
-    A range window per customer would put a very active customer in one
-    task, so rows are cut into (customer, day) chunks: each chunk gets its own
-    rows plus, as context only, the customer's rows of the previous day —
-    enough to cover any window of at most a day.
+    Every payment is added at its time and taken off just after the window,
+    so running sums give each window's content in time linear in the rows.
+    Rows are cut into (customer, day) chunks: each chunk gets its own rows
+    plus, as context only, the customer's rows of the previous day — enough
+    to cover any window of at most a day.  Amounts are summed as decimals.
     """
     if window_hours > 24:
         raise ValueError("chunks cover one previous day; window_hours must be <= 24")
+    amount = F.coalesce(F.col("transaction_amount").cast("decimal(20,6)"), F.lit(0).cast("decimal(20,6)"))
+    t = wall_clock_micros("transaction_date")
     rows = tx.where(F.col("transaction_date").isNotNull()).select(
         "transaction_id",
         "customer_id",
         F.col("transaction_date").alias("transaction_time"),
-        "transaction_amount",
+        amount.alias("amount"),
+        t.alias("t"),
     )
     day = F.to_date("transaction_time")
     own = rows.withColumn("chunk_day", day).withColumn("own", F.lit(True))
     context = rows.withColumn("chunk_day", F.date_add(day, 1)).withColumn("own", F.lit(False))
-    t = wall_clock_micros("transaction_time")
-    w = (
+    enters = F.struct("t", F.lit(1).alias("n"), F.col("amount").alias("change"), "own")
+    leaves = F.struct(
+        (F.col("t") + window_hours * 3600 * 1_000_000 + 1).alias("t"),
+        F.lit(-1).alias("n"),
+        (-F.col("amount")).alias("change"),
+        F.lit(False).alias("own"),
+    )
+    steps = own.unionByName(context).select(
+        "transaction_id", "customer_id", "transaction_time", "chunk_day", "amount", F.inline(F.array(enters, leaves))
+    )
+    so_far = (
         Window.partitionBy("customer_id", "chunk_day")
         .orderBy("t")
-        .rangeBetween(-window_hours * 3600 * 1_000_000, 0)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    both = own.unionByName(context).withColumn("t", t)
     return (
-        both.withColumn("payments_24h", F.count(F.lit(1)).over(w))
-        .withColumn("amount_24h", F.sum(F.coalesce("transaction_amount", F.lit(0.0))).over(w))
+        steps.withColumn("payments_24h", F.sum("n").over(so_far))
+        .withColumn("amount_24h", F.sum("change").over(so_far))
         .where(F.col("own"))
         .select(
             "transaction_id",
             "customer_id",
             "transaction_time",
             "payments_24h",
-            (F.col("amount_24h") - F.coalesce("transaction_amount", F.lit(0.0))).alias("prior_amount_24h"),
+            (F.col("amount_24h") - F.col("amount")).cast("double").alias("prior_amount_24h"),
         )
     )

@@ -161,10 +161,17 @@ def type_payments(raw: DataFrame, lower_names: bool = True) -> DataFrame:
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the named columns; text that does not convert becomes NULL.
 
-    Uses ``try_cast`` so the result is the same with ANSI mode on or off.
-    Columns not named pass through unchanged.
+    A whole-number type takes the integer part of decimal text (``'12.7'``
+    gives 12).  ``try_cast`` makes the result the same with ANSI mode on or
+    off.  Columns not named pass through unchanged.
     """
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+    whole = ("tinyint", "smallint", "int", "integer", "bigint", "long")
+    return df.withColumns(
+        {
+            c: (F.col(c).try_cast("decimal(38,10)") if t in whole else F.col(c)).try_cast(t)
+            for c, t in types.items()
+        }
+    )
 
 
 def drop_first_row_copies(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:

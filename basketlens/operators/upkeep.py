@@ -19,8 +19,8 @@ from basketlens.operators.prepare import type_shop_events
 
 
 def shop_event_is_good(raw: DataFrame) -> Column:
-    """A raw clickstream row is loadable if its time reads and it has a user."""
-    return event_timestamp(raw["event_time"]).isNotNull() & raw["user_id"].isNotNull()
+    """A raw clickstream row is loadable if its time and its user id can be read."""
+    return event_timestamp(raw["event_time"]).isNotNull() & raw["user_id"].try_cast("bigint").isNotNull()
 
 
 def split_shop_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

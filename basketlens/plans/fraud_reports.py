@@ -162,7 +162,7 @@ WITH t AS ({_TX.replace('FROM payments', 'FROM (SELECT DISTINCT * FROM payments)
 SELECT customer_id, count(*) AS payments, count(*) FILTER (WHERE {_FRAUD}) AS frauds,
        sum(transaction_amount) AS total_amount, max(account_age_days) AS max_account_age,
        count(DISTINCT shipping_address) AS addresses,
-       (count(*) FILTER (WHERE transaction_hour >= 23 OR transaction_hour <= 5))::DOUBLE / count(*) AS night_share
+       (count(*) FILTER (WHERE transaction_hour = 23 OR transaction_hour <= 5))::DOUBLE / count(*) AS night_share
 FROM t GROUP BY customer_id
 """
 

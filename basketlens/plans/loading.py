@@ -109,10 +109,17 @@ def load_event_days(
         in_range = (F.col("event_time") >= batch[0].isoformat()) & (
             F.col("event_time") < (batch[-1] + dt.timedelta(days=1)).isoformat()
         )
+        typed = prepare.type_shop_events(raw.where(in_range)).where(F.col("event_date").isin(batch))
+        if reload:
+            # Dynamic overwrite leaves partitions without new rows; empty those of days that have none now.
+            filled = {row["event_date"] for row in typed.select("event_date").distinct().collect()}
+            for day in sorted(set(batch) - filled):
+                partition = f"{table_path}/event_date={day.isoformat()}"
+                path = jvm.org.apache.hadoop.fs.Path(partition)
+                if path.getFileSystem(hconf).exists(path):
+                    typed.where(F.lit(False)).drop("event_date").write.mode("overwrite").parquet(partition)
         (
-            prepare.type_shop_events(raw.where(in_range))
-            .where(F.col("event_date").isin(batch))
-            .write.mode("overwrite")
+            typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(table_path)

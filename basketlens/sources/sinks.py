@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+#: Error conditions that mean a report's table or folder is there already.
+ALREADY_EXISTS = ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_ALREADY_EXISTS")
+
+
 class ReportExistsError(RuntimeError):
     """Raised by ``create`` when the report table is already there."""
 
@@ -59,6 +63,8 @@ class JdbcSink(ReportSink):
         try:
             df.write.jdbc(self.url, name, mode="errorifexists", properties=self.properties)
         except AnalysisException as err:
+            if err.getCondition() not in ALREADY_EXISTS:
+                raise
             raise ReportExistsError(f"report table {name} already exists") from err
 
     def refresh(self, df: DataFrame, name: str) -> None:
@@ -92,6 +98,8 @@ class PathSink(ReportSink):
         try:
             df.write.mode("errorifexists").parquet(self.path(name))
         except AnalysisException as err:
+            if err.getCondition() not in ALREADY_EXISTS:
+                raise
             raise ReportExistsError(f"report table {name} already exists") from err
 
     def refresh(self, df: DataFrame, name: str) -> None:

@@ -32,6 +32,11 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
+def _delay(hours: int) -> str:
+    """Watermark delay that still accepts a row exactly ``hours`` late; Spark counts a time at the watermark as late."""
+    return f"{hours * 3600 + 60} seconds"
+
+
 def start_hourly_revenue(
     raw: DataFrame, log: BatchLog, checkpoint: str, lateness: str = "3 days", trigger: dict | None = None
 ) -> StreamingQuery:
@@ -99,20 +104,33 @@ def daily_rate_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def start_dedupe_events(
-    raw: DataFrame, output: str, checkpoint: str, resend_window: str = "2 hours", trigger: dict | None = None
+    raw: DataFrame,
+    output: str,
+    checkpoint: str,
+    lateness_hours: int = 72,
+    resend_hours: int = 2,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the first copy of each distinct row; drop re-sent copies.
 
-    Copies arrive within ``resend_window`` of the original, so the arrival
-    time (the micro-batch's processing time) drives a watermark that bounds
-    the de-duplication state.  The file sink's log makes the output exactly
-    once.
+    A row arrives up to ``lateness_hours`` late and its copies up to
+    ``resend_hours`` after it.  The state is bounded by event time, so a stop
+    of any length loses and repeats nothing.  Rows without a readable time
+    are remembered by their arrival.  The file sink's log makes the output
+    exactly once.
     """
-    rows = raw.select(*SHOP_EVENT_COLUMNS, F.current_timestamp().alias("_arrived"))
+    instant = wall_clock_instant(event_timestamp("event_time"))
+    rows = raw.select(*SHOP_EVENT_COLUMNS, instant.alias("_instant"))
+    timed = rows.where(F.col("_instant").isNotNull()).withWatermark("_instant", _delay(lateness_hours + resend_hours))
+    untimed = (
+        rows.where(F.col("_instant").isNull())
+        .withColumn("_instant", F.current_timestamp())
+        .withWatermark("_instant", _delay(lateness_hours + resend_hours))
+    )
     firsts = (
-        rows.withWatermark("_arrived", resend_window)
-        .dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS))
-        .drop("_arrived")
+        timed.dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS))
+        .union(untimed.dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS)))
+        .drop("_instant")
     )
     return _writer(firsts, checkpoint, trigger).outputMode("append").format("parquet").start(output)
 
@@ -231,7 +249,7 @@ def start_fraud_velocity_alerts(
     )
     horizon = lateness_hours * 3600 + window_minutes * 60
     alerts = (
-        tx.withWatermark("instant", f"{lateness_hours} hours")
+        tx.withWatermark("instant", _delay(lateness_hours))
         .groupBy("customer_id")
         .applyInPandasWithState(
             _velocity(window_minutes * 60, min_payments, horizon),
@@ -338,7 +356,7 @@ def start_session_windows(
         *SHOP_EVENT_COLUMNS,
         wall_clock_instant(event_timestamp("event_time")).alias("instant"),
     )
-    deduped = rows.withWatermark("instant", f"{lateness_hours} hours").dropDuplicatesWithinWatermark(
+    deduped = rows.withWatermark("instant", _delay(lateness_hours)).dropDuplicatesWithinWatermark(
         list(SHOP_EVENT_COLUMNS)
     )
     events = deduped.select(

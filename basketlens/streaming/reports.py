@@ -74,7 +74,7 @@ def stream_fraud_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFram
     """Customers with three or more payments within ten minutes, from a stream."""
     root = work_path(spark, "stream_fraud_velocity_alerts")
     log = BatchLog(f"{root}/alerts")
-    payments = table_stream(spark, f"{data_dir.rstrip('/')}/payments.parquet").distinct()
+    payments = table_stream(spark, f"{data_dir.rstrip('/')}/payments.parquet")
     run_to_end(jobs.start_fraud_velocity_alerts(payments, log, f"{root}/checkpoint"))
     return log.latest(spark, ["customer_id", "alert_time"])
 

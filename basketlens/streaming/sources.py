@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Stream the Parquet files of a table folder, oldest files first.
 

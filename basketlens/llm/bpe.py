@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces kept with their ids in each worker before the cache starts again.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 NO_MERGE = np.iinfo(np.int64).max
 SEPARATORS = re.compile("[\x1c-\x1f]")
 

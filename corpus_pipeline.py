@@ -17,8 +17,14 @@ from basketlens.llm.tables import materialize
 from basketlens.llm.toxicity import drop_toxic
 
 
+def long_rows(spark: SparkSession) -> None:
+    """Set the session up for rows of long text: small batches on their way to and from Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not score as toxic; the labels of ``data_dir`` train the score."""
+    long_rows(spark)
     return drop_toxic(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
@@ -39,6 +45,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token counts and digests of every document."""
+    long_rows(spark)
     return encode_corpus(docs)
 
 

@@ -32,8 +32,8 @@ from basketlens.operators.prepare import checked_broadcast
 
 #: Each size band ends at this multiple of its start.
 BAND = 1.4
-#: Buckets of the histograms that rule out pairs.
-BUCKETS = 128
+#: Buckets of the histograms that rule out pairs, and a finer number for sets of at least LONG shingles.
+BUCKETS, FINE, LONG = 128, 2048, 700
 #: Sets compared with each other in one go; larger signature groups are split into pairs of parts.
 GROUP = 1500
 
@@ -228,14 +228,21 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(check, "a long, b long")
 
 
+def _least_apart(a: bytes, b: bytes) -> int:
+    """Shingles that two sets hold alone at least, by their histograms; 0 if these are of different fineness."""
+    if len(a) != len(b):
+        return 0
+    return int(np.abs(np.frombuffer(a, np.int8) - np.frombuffer(b, np.int8)).sum(dtype=np.int64))
+
+
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their histograms do not rule out."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, na, nb = (batch.column(i).to_numpy() for i in range(4))
-            ca, cb = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.int16).reshape(-1, BUCKETS) for i in (4, 5))
-            keep = np.abs(ca.astype(np.int32) - cb).sum(1) <= (na + nb) * (100 - percent) // (100 + percent)
+            least = [_least_apart(x, y) for x, y in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)]
+            keep = np.array(least, np.int64) <= (na + nb) * (100 - percent) // (100 + percent)
             yield _pairs(a[keep], b[keep], "a", "b")
 
     sides = [sketches.select(F.col("id").alias(s), F.col("size").alias(f"n{s}"), F.col("counts").alias(f"c{s}")) for s in "ab"]
@@ -249,8 +256,10 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets((t.as_py() for t in batch.column(1)), words))
-            counts = [np.bincount((s & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS) for s in sets]
-            counts = [np.minimum(c, 30_000).astype(np.int16).tobytes() for c in counts]
+            counts = []
+            for s in sets:
+                n = BUCKETS if len(s) < LONG else FINE
+                counts.append(np.minimum(np.bincount((s & np.uint64(n - 1)).astype(np.int64), minlength=n), 15).astype(np.int8).tobytes())
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "size", "counts"])
 
@@ -317,7 +326,10 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
     more places on while that belongs to the same task.
     """
     task, ids, part, size = (rows.column(i).to_numpy() for i in range(4))
-    counts = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.int16).reshape(-1, BUCKETS)
+    sketches = rows.column(4).to_pylist()
+    fine = np.array([len(c) == FINE for c in sketches])
+    place = np.where(fine, np.cumsum(fine), np.cumsum(~fine)) - 1
+    counts = [np.frombuffer(b"".join(c for c in sketches if len(c) == n), np.int8).reshape(-1, n) for n in (BUCKETS, FINE)]
     found = [np.zeros((0, 3), np.int64)]
     left = np.arange(len(task))
     step = 1
@@ -332,9 +344,12 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
         allowed = both * (100 - percent) // (100 + percent)
         near = (part[left] != part[right]) & (np.abs(size[left] - size[right]) <= allowed)
         a, b, allowed = left[near], right[near], allowed[near]
-        for at in range(0, len(a), 20_000):
-            x, y = a[at : at + 20_000], b[at : at + 20_000]
-            apart = np.abs(counts[x].astype(np.int32) - counts[y]).sum(1)
-            x, y, apart = (v[apart <= allowed[at : at + 20_000]] for v in (x, y, apart))
+        for at in range(0, len(a), 5000):
+            x, y = a[at : at + 5000], b[at : at + 5000]
+            apart = np.zeros(len(x), np.int64)
+            for kind in (0, 1):
+                same = (fine[x] == kind) & (fine[y] == kind)
+                apart[same] = np.abs(counts[kind][place[x[same]]] - counts[kind][place[y[same]]]).sum(1, dtype=np.int64)
+            x, y, apart = (v[apart <= allowed[at : at + 5000]] for v in (x, y, apart))
             found.append(np.stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), apart], 1))
     return np.concatenate(found)

@@ -1,12 +1,14 @@
 """Sketch-based reports: distinct counts, quantiles and heavy hitters.
 
-Each is a mergeable aggregate (HyperLogLog++, a quantile sketch or plain
-counts), computed per task and combined, so the cost is one pass and the
+Each is a mergeable aggregate (HyperLogLog++, a quantile or a frequent-items
+sketch), computed per task and combined, so the cost is one pass and the
 state per group is bounded by the sketch size, not by the data.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +59,19 @@ def approx_price_quantiles_by_category(events: DataFrame, accuracy: int = 10000)
     )
 
 
-def heavy_hitter_products(events: DataFrame, share: float = 0.0045) -> DataFrame:
+def heavy_hitter_products(events: DataFrame, share: float = 0.0045, tracked: int = 5000) -> DataFrame:
     """Products whose view count exceeds ``share`` of all views.
 
-    View counts per product are combined per task before the shuffle, so one
-    pass over the clickstream yields them; the total is a global count (a
-    scalar subquery), and only products above the share are kept.  The
-    counts are exact, which meets any error bound of an approximate counter.
+    One global aggregate holds a frequent-items sketch of ``tracked`` products
+    beside the number of views, so products are neither shuffled nor counted
+    one by one.  At the default size an estimate is off by less than 0.05 % of
+    all views.
     """
-    view_rows = events.where(F.col("event_type") == "view")
-    views = view_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
-    total = view_rows.select(F.count(F.lit(1))).scalar()
-    return views.where(F.col("approx_views") > F.lit(share) * total)
+    most = math.ceil(1 / share) + 1
+    top = F.expr(f"approx_top_k(product_id, {most}, {tracked})")
+    found = events.where(F.col("event_type") == "view").agg(top.alias("top"), F.count(F.lit(1)).alias("views"))
+    return (
+        found.select("views", F.explode("top").alias("t"))
+        .where(F.col("t.count") > F.lit(share) * F.col("views"))
+        .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("approx_views"))
+    )

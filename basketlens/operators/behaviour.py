@@ -60,15 +60,6 @@ def top_brands_by_purchases(events: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def brand_purchase_counts(events: DataFrame) -> DataFrame:
-    """Purchase events per non-NULL brand (all brands, unordered)."""
-    return (
-        events.where(is_purchase() & F.col("brand").isNotNull())
-        .groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("purchases"))
-    )
-
-
 def user_recency(
     events: DataFrame, as_of: str | dt.date = "2019-12-01", purchases_only: bool = False
 ) -> DataFrame:
@@ -482,37 +473,29 @@ def cart_abandonment_by_day(events: DataFrame, within_hours: int = 168) -> DataF
     """Per cart date: carted (user, product) pairs and those not bought in time.
 
     A pair is bought when the user purchases the product at or after the
-    day's first cart time and within ``within_hours`` of it.  The test is a
-    semi join on (user, product) with a time-range condition; only distinct
-    purchase times enter it.
+    day's first cart time and within ``within_hours`` of it.  One window per
+    user and product, latest event first, carries the next purchase back to
+    each cart event in linear time; the pairs need no further shuffle.
     """
-    base = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    bought = is_purchase() & F.col("product_id").isNotNull()
+    latest_first = Window.partitionBy("user_id", "product_id").orderBy(F.desc("event_time"))
+    next_buy = F.min(F.when(bought, F.col("event_time"))).over(
+        latest_first.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     carts = (
-        base.where(F.col("event_type") == "cart")
+        events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .where((F.col("event_type") == "cart") | is_purchase())
+        .select("user_id", "product_id", "event_type", "event_date", "event_time", next_buy.alias("next_buy"))
+        .where(F.col("event_type") == "cart")
         .groupBy("user_id", "product_id", F.col("event_date").alias("cart_date"))
-        .agg(F.min("event_time").alias("cart_time"))
-    )
-    buys = (
-        base.where(is_purchase())
-        .select("user_id", "product_id", F.col("event_time").alias("buy_time"))
-        .distinct()
-    )
-    c, b = carts.alias("c"), buys.alias("b")
-    cond = [
-        F.col("c.user_id") == F.col("b.user_id"),
-        F.col("c.product_id") == F.col("b.product_id"),
-        F.col("b.buy_time") >= F.col("c.cart_time"),
-        F.col("b.buy_time") <= F.col("c.cart_time") + F.expr(f"INTERVAL {within_hours} HOURS"),
-    ]
-    bought = c.join(b, cond, "left_semi").select(
-        F.col("user_id"), F.col("product_id"), F.col("cart_date"), F.lit(1).alias("bought")
+        .agg(F.min(F.struct("event_time", "next_buy")).alias("first"))
     )
+    in_time = F.col("first.next_buy") <= F.col("first.event_time") + F.expr(f"INTERVAL {within_hours} HOURS")
     return (
-        carts.join(bought, ["user_id", "product_id", "cart_date"], "left")
-        .groupBy("cart_date")
+        carts.groupBy("cart_date")
         .agg(
             F.count(F.lit(1)).alias("carted_pairs"),
-            F.count_if(F.col("bought").isNull()).alias("abandoned_pairs"),
+            F.count_if(~F.coalesce(in_time, F.lit(False))).alias("abandoned_pairs"),
         )
         .withColumn("abandonment_rate", F.col("abandoned_pairs") / F.col("carted_pairs"))
     )

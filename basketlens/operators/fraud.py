@@ -49,15 +49,15 @@ def transactions_by_age_range(tx: DataFrame) -> DataFrame:
 
     Ages outside the bands (NULL too) count in the denominator and form no
     row.  ``percentage`` is text with exactly two decimals, rounded half-up
-    on the exact decimal ratio.
+    on the exact decimal ratio.  The total is summed over the few band rows.
     """
     labels = [label for _, _, label in AGE_BANDS]
     counts = tx.groupBy(age_band(F.col("customer_age")).alias("age_range")).agg(
         F.count(F.lit(1)).alias("transactions")
     )
-    total = tx.select(F.count(F.lit(1))).scalar()
+    counts = counts.withColumn("total", F.sum("transactions").over(Window.partitionBy()))
     pct = F.round(
-        F.col("transactions").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), 2
+        F.col("transactions").cast("decimal(20,0)") * 100 / F.col("total").cast("decimal(20,0)"), 2
     ).cast("decimal(22,2)")
     return (
         counts.where(F.col("age_range").isNotNull())
@@ -180,33 +180,25 @@ def customer_fraud_risk_profile(tx: DataFrame) -> DataFrame:
     """Per customer: payments, frauds, spend, account age, addresses, night share.
 
     Every given row counts; pass distinct raw rows to count repeats once.
-    Distinct shipping addresses are counted from a (customer, address)
-    aggregation joined back, not from a per-customer set.
+    Rows are summed up per customer and shipping address, then per customer,
+    so one read gives the distinct addresses too and no set of them is held.
     """
     hour = F.col("transaction_hour")
     night = F.coalesce((hour == 23) | (hour <= 5), F.lit(False))
-    main = tx.groupBy("customer_id").agg(
+    per_address = tx.groupBy("customer_id", "shipping_address").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(is_fraud()).alias("frauds"),
         F.sum("transaction_amount").alias("total_amount"),
         F.max("account_age_days").alias("max_account_age"),
         F.count_if(night).alias("night_rows"),
     )
-    addresses = (
-        tx.where(F.col("shipping_address").isNotNull())
-        .select("customer_id", "shipping_address")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("addresses"))
-    )
-    return main.join(addresses, "customer_id", "left").select(
-        "customer_id",
-        "payments",
-        "frauds",
-        "total_amount",
-        "max_account_age",
-        F.coalesce(F.col("addresses"), F.lit(0)).alias("addresses"),
-        (F.col("night_rows") / F.col("payments")).alias("night_share"),
+    return per_address.groupBy("customer_id").agg(
+        F.sum("payments").alias("payments"),
+        F.sum("frauds").alias("frauds"),
+        F.sum("total_amount").alias("total_amount"),
+        F.max("max_account_age").alias("max_account_age"),
+        F.count("shipping_address").alias("addresses"),
+        (F.sum("night_rows") / F.sum("payments")).alias("night_share"),
     )
 
 

@@ -58,12 +58,12 @@ def brand_price_stats(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
 def brand_sales_share(sales: DataFrame) -> DataFrame:
     """Units per brand and their percentage of all units, descending.
 
-    The grand total is a scalar subquery: a global sum that each task
-    pre-aggregates, so no window gathers all brands into one task and the
-    brands are not shuffled a second time.
+    The grand total is a scalar subquery over the brands' totals.  It reuses
+    their shuffle, so the lines are read once, and no window gathers all
+    brands into one task.
     """
     per_brand = sales.groupBy("brandname").agg(F.sum("sale_qtty").alias("total_sale_qtty"))
-    total = sales.select(F.sum("sale_qtty")).scalar()
+    total = per_brand.select(F.sum("total_sale_qtty")).scalar()
     return per_brand.select(
         "brandname",
         "total_sale_qtty",

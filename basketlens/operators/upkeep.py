@@ -71,8 +71,8 @@ def changed_columns(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def parse_failures(kind: str, c: str) -> Column:
-    """Count of non-NULL values of ``c`` that do not parse as ``kind``.
+def parse_fails(kind: str, c: str) -> Column:
+    """Whether ``c`` holds a value that does not parse as ``kind``.
 
     kinds: 'event_time' (first 19 characters as a timestamp), 'time'
     (timestamp, blanks around allowed), 'decimal' (decimal text), 'text'
@@ -86,24 +86,28 @@ def parse_failures(kind: str, c: str) -> Column:
     elif kind == "decimal":
         ok = is_decimal_text(col)
     else:
-        return F.lit(0).cast("bigint")
-    return F.count_if(col.isNotNull() & ~ok)
+        return F.lit(False)
+    return col.isNotNull() & ~ok
 
 
 def column_quality(df: DataFrame, table_name: str, kinds: dict[str, str]) -> DataFrame:
     """Per column: rows, NULLs, unparsable values and the table's repeated rows.
 
-    One aggregation over the table gives every column's counts; the distinct
-    row count is a second, scalar aggregation.  The wide result is unpivoted
+    The table is read once and grouped to its distinct rows with their number
+    of repeats; all counts are sums over those.  The wide result is unpivoted
     into one row per column.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    repeats = F.col("_repeats")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, repeats)), F.lit(0))
+
+    aggs = [rows_where(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
     for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(parse_failures(kinds.get(c, "text"), c).alias(f"u{i}"))
-    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-    wide = df.agg(*aggs)
+        aggs.append(rows_where(F.col(c).isNull()).alias(f"n{i}"))
+        aggs.append(rows_where(parse_fails(kinds.get(c, "text"), c)).alias(f"u{i}"))
+    wide = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_repeats")).agg(*aggs)
     per_col = F.explode(
         F.array(
             *[
@@ -119,7 +123,7 @@ def column_quality(df: DataFrame, table_name: str, kinds: dict[str, str]) -> Dat
     return wide.select(
         F.lit(table_name).alias("table_name"),
         F.col("rows"),
-        (F.col("rows") - distinct_rows).alias("repeated_rows"),
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         per_col.alias("c"),
     ).select(
         "table_name", "c.column_name", "rows", "c.nulls", "c.unparsable", "repeated_rows"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from basketlens.plans import behaviour_reports, fraud_reports, sales_reports
+from basketlens.plans import approx_reports, behaviour_reports, fraud_reports, loading, sales_reports
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -12,8 +14,21 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 def plan_of(df) -> str:
     df.collect()  # the adaptive plan is final after execution
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return executed_part(df._jdf.queryExecution().executedPlan().toString())
+
+
+def executed_part(plan: str) -> str:
+    """``plan`` with its subqueries, without the initial plans of adaptive parts."""
+    kept, skipped_from = [], None
+    for line in plan.split("\n"):
+        depth = re.search(r"[^ :+-]|$", line).start()
+        continued = not depth and bool(kept)  # text values in a plan may hold line breaks
+        if skipped_from is not None and (continued or depth >= skipped_from):
+            continue
+        skipped_from = depth if "== Initial Plan ==" in line else None
+        if skipped_from is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @pytest.mark.parametrize(
@@ -109,6 +124,19 @@ def test_reports_stay_in_the_jvm(spark, query):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_daily_rate_reads_the_clickstream_once(spark):
-    plan = plan_of(behaviour_reports.daily_purchase_rate(spark, data_dir("sf0.001")))
-    assert plan.count("FileScan parquet") == 1
+@pytest.mark.parametrize(
+    "query,tables",
+    [
+        (behaviour_reports.daily_purchase_rate, 1),
+        (behaviour_reports.cart_abandonment_by_day, 1),
+        (sales_reports.brand_sales_share, 1),
+        (fraud_reports.transactions_by_age_range, 1),
+        (fraud_reports.customer_fraud_risk_profile, 1),
+        (approx_reports.approx_heavy_hitter_products, 1),
+        (loading.data_quality_report, 4),
+    ],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_reports_read_each_table_once(spark, query, tables):
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == tables

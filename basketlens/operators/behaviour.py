@@ -475,7 +475,8 @@ def cart_abandonment_by_day(events: DataFrame, within_hours: int = 168) -> DataF
     A pair is bought when the user purchases the product at or after the
     day's first cart time and within ``within_hours`` of it.  One window per
     user and product, latest event first, carries the next purchase back to
-    each cart event in linear time; the pairs need no further shuffle.
+    each cart event in linear time; the pairs need no further shuffle.  The
+    earliest cart event of a day also has the earliest next purchase.
     """
     bought = is_purchase() & F.col("product_id").isNotNull()
     latest_first = Window.partitionBy("user_id", "product_id").orderBy(F.desc("event_time"))
@@ -488,9 +489,9 @@ def cart_abandonment_by_day(events: DataFrame, within_hours: int = 168) -> DataF
         .select("user_id", "product_id", "event_type", "event_date", "event_time", next_buy.alias("next_buy"))
         .where(F.col("event_type") == "cart")
         .groupBy("user_id", "product_id", F.col("event_date").alias("cart_date"))
-        .agg(F.min(F.struct("event_time", "next_buy")).alias("first"))
+        .agg(F.min("event_time").alias("cart_time"), F.min("next_buy").alias("next_buy"))
     )
-    in_time = F.col("first.next_buy") <= F.col("first.event_time") + F.expr(f"INTERVAL {within_hours} HOURS")
+    in_time = F.col("next_buy") <= F.col("cart_time") + F.expr(f"INTERVAL {within_hours} HOURS")
     return (
         carts.groupBy("cart_date")
         .agg(

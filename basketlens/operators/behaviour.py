@@ -118,8 +118,8 @@ def rfm_totals(events: DataFrame) -> DataFrame:
     """Per user: latest event date, purchase count and purchase spend.
 
     The three partial results of RFM in one aggregation (one scan, one
-    shuffle).  They combine by max, sum and sum, so per-slice totals can be
-    merged later (see ``merge_rfm_totals``).
+    shuffle).  They combine by max, sum and sum, so totals of
+    separate slices of events can be added up later.
     """
     purchase = is_purchase()
     return (

@@ -8,7 +8,6 @@ folder and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import prepare, upkeep
 from basketlens.plans import inputs
+from basketlens.plans.merge_log import MERGE_NO, MergeLog
 from basketlens.plans.sql_common import ORDER_LINES_TYPED_SQL as _OL
 from basketlens.plans.sql_common import PAYMENTS_TYPED_SQL as _TX
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
@@ -244,69 +244,32 @@ PAYMENT_CORRECTIONS_SQL = (
 )
 
 
-def merge_latest(target: DataFrame | None, batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """Upsert: the batch's last row per key replaces the target's row for it.
-
-    The batch is later than the target, so target rows whose key reappears
-    are dropped (anti join on the key) and the batch's latest rows added.
-    Merging the same batch again yields the same table.
-    """
-    latest = upkeep.latest_per_key(batch, key, order_by).drop(*order_by)
-    if target is None:
-        return latest
-    kept = target.join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest)
-
-
 class KeyedTable:
-    """A table of one current row per key, stored in hash buckets of the key.
-
-    ``merge`` rewrites only the buckets that the batch touches: their current
-    rows are combined with the batch (``merge_latest``), staged, and swapped
-    in with dynamic partition overwrite.  Staging first is required because a
-    job cannot overwrite the files it reads; a merge that stops before the
-    swap leaves the table as it was, and merging the same batch again gives
-    the same table.
+    """A table of one current row per key, kept by merging later deliveries.
+
+    ``merge`` writes only the batch's newest row per key.  ``read`` takes each
+    key's row from the latest merge that has one, so a read costs one shuffle
+    of the merged rows.  ``compact`` writes the current rows as one merge that
+    stands for all before it; run it when reads get slow.  Merging the latest
+    batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.log = MergeLog(spark, path)
         self.key = key
-        self.buckets = buckets
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int").alias("_bucket")
 
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def merge(self, batch: DataFrame, order_by: list[str]) -> None:
+        """Replace or add the last row, in ``order_by`` order, of every key in ``batch``."""
+        self.log.add(upkeep.latest_per_key(batch, self.key, order_by).drop(*order_by))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("_bucket")
+        merged = self.log.read()
+        if merged is None:
+            raise ValueError("no batch has been merged")
+        return upkeep.latest_per_key(merged, self.key, [MERGE_NO])
 
-    def merge(self, batch: DataFrame, order_by: list[str]) -> None:
-        latest = upkeep.latest_per_key(batch, self.key, order_by).drop(*order_by).select("*", self.bucket())
-        if not self.exists():
-            latest.write.partitionBy("_bucket").parquet(self.path)
-            return
-        touched = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
-        current = self.spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
-        kept = current.join(latest.select(self.key), self.key, "left_anti")
-        staged = f"{self.path}_staged/{uuid.uuid4().hex}"
-        kept.unionByName(latest).write.partitionBy("_bucket").parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
-        # The staged copy was made by this merge and is no longer needed.
-        jvm = self.spark.sparkContext._jvm
-        staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-        staged_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(staged_path, True)
+    def compact(self) -> None:
+        self.log.add(self.read(), replaces=True)
 
 
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:

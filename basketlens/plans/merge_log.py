@@ -1,0 +1,64 @@
+"""Tables that grow by merges: every merge adds files, a log entry makes them count.
+
+A merge writes its rows to a folder of its own and then one small log entry
+that names the folder and the sources it covers.  Files without an entry are
+never read, so a merge that stops anywhere leaves the table as it was and can
+be run again.  Nothing that was written before is rewritten or deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Number of the merge that a row came with; later merges have larger numbers.
+MERGE_NO = "_merge_no"
+
+
+class MergeLog:
+    """The merges of one table under ``root``, one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def entries(self) -> list[dict]:
+        """Finished merges in order: ``no``, ``folder``, ``sources`` and ``replaces``."""
+        if not self._path("log").getFileSystem(self._conf()).exists(self._path("log")):
+            return []
+        files = self.spark.read.text(f"{self.root}/log", wholetext=True)
+        # An entry ends with a line break; one without was cut off and does not count.
+        texts = [row["value"] for row in files.collect() if row["value"].endswith("\n")]
+        return sorted((json.loads(text) for text in texts), key=lambda entry: entry["no"])
+
+    def sources(self) -> set[str]:
+        """Names of all sources merged so far."""
+        return {name for entry in self.entries() for name in entry["sources"]}
+
+    def add(self, rows: DataFrame, sources: Iterable[str] = (), replaces: bool = False) -> None:
+        """Add ``rows`` as the newest merge; with ``replaces`` they stand for all earlier ones."""
+        no = max((entry["no"] for entry in self.entries()), default=0) + 1
+        folder = f"merge-{no:06d}-{uuid.uuid4().hex[:12]}"
+        rows.withColumn(MERGE_NO, F.lit(no)).write.parquet(f"{self.root}/{folder}")
+        entry = {"no": no, "folder": folder, "sources": sorted(sources), "replaces": replaces}
+        path = self._path(f"log/{folder}.json")
+        stream = path.getFileSystem(self._conf()).create(path, False)
+        stream.write(bytearray(json.dumps(entry) + "\n", "utf-8"))
+        stream.close()
+
+    def read(self) -> DataFrame | None:
+        """Rows of all merges that count, with ``MERGE_NO``; None before the first."""
+        entries = self.entries()
+        start = max((i for i, entry in enumerate(entries) if entry["replaces"]), default=0)
+        folders = [f"{self.root}/{entry['folder']}" for entry in entries[start:]]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _path(self, name: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _conf(self):
+        return self.spark.sparkContext._jsc.hadoopConfiguration()

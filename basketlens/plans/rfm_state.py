@@ -1,16 +1,13 @@
 """A per-user RFM table kept current by merging slices of new events.
 
-The table stores, per user, the three mergeable RFM totals (latest event
-date, purchase count, purchase spend).  Merging a slice aggregates only the
-slice, combines it with the stored totals by max / sum / sum in one full
-outer join on user id, and writes a new version of the table.  Scores and
-tiers are derived from the totals on read, so they always equal a full
-recomputation over every merged event.
-
-A ledger records which slice produced which version.  The ledger entry is
-written after the version's files, and the current version is the newest
-one named in the ledger, so a merge that stops half-way leaves the table as
-it was and a rerun neither skips nor doubles the slice.
+A merge aggregates only its slice to the three RFM totals per user (latest
+event date, purchase count, purchase spend) and adds them to the table.
+Reading combines the totals of all slices by max, sum and sum and derives
+scores and tiers, so they always equal a full recomputation over every merged
+event.
+
+The merge log names the sources of each slice.  A merge that stops half-way
+leaves the table as it was, and a rerun neither skips nor doubles a source.
 """
 
 from __future__ import annotations
@@ -23,95 +20,53 @@ from pyspark.sql import functions as F
 from basketlens.operators import behaviour
 from basketlens.plans import inputs
 from basketlens.plans.behaviour_reports import RFM_SCORES_SQL
+from basketlens.plans.merge_log import MergeLog
 from basketlens.sources.workspace import work_path
 
 
 class RfmTable:
-    """Versioned RFM totals under ``root`` with a ledger of merged slices."""
+    """RFM totals per user and merged slice under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _fs(self, path):
-        return path.getFileSystem(self._conf)
-
-    def ledger(self) -> dict[str, int]:
-        """Merged slice id -> version number it produced."""
-        path = self._Path(f"{self.root}/ledger")
-        fs = self._fs(path)
-        if not fs.exists(path):
-            return {}
-        entries = {}
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            version, _, slice_id = name.partition("-")
-            entries[slice_id] = int(version)
-        return entries
-
-    def current_version(self) -> int:
-        return max(self.ledger().values(), default=0)
-
-    def totals(self) -> DataFrame | None:
-        version = self.current_version()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{version:06d}")
-
-    def merge(self, slice_id: str, events: DataFrame) -> bool:
-        """Merge one slice of typed events; False if the slice was merged before."""
-        if "-" in slice_id or "/" in slice_id:
-            raise ValueError("slice ids may not contain '-' or '/'")
-        if slice_id in self.ledger():
+        self.log = MergeLog(spark, root)
+
+    def merge(self, source: str, events: DataFrame) -> bool:
+        """Merge the typed events of ``source``; False if it was merged before."""
+        if source in self.log.sources():
             return False
-        version = self.current_version() + 1
-        new = behaviour.rfm_totals(events)
-        old = self.totals()
-        if old is not None:
-            new = merge_rfm_totals(old, new)
-        new.write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
-        marker = self._Path(f"{self.root}/ledger/{version:06d}-{slice_id}")
-        self._fs(marker).create(marker, True).close()
+        self.log.add(behaviour.rfm_totals(events), [source])
         return True
 
-    def scores(self, as_of: str | dt.date = "2019-12-01") -> DataFrame:
-        totals = self.totals()
-        if totals is None:
-            raise ValueError("no slice has been merged")
-        return behaviour.rfm_from_totals(totals, as_of)
-
+    def merge_files(self, paths: list[str]) -> list[str]:
+        """Merge those Parquet files of raw events that are new, as one slice; return them."""
+        new = sorted(set(paths) - self.log.sources())
+        if new:
+            self.log.add(behaviour.rfm_totals(inputs.type_shop_events(self.spark.read.parquet(*new))), new)
+        return new
 
-def merge_rfm_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two per-user RFM total tables (latest date, counts, spend)."""
-    a, b = old.alias("a"), new.alias("b")
+    def totals(self) -> DataFrame:
+        merged = self.log.read()
+        if merged is None:
+            raise ValueError("no slice has been merged")
+        return merged.groupBy("user_id").agg(
+            F.max("last_date").alias("last_date"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("spend").alias("spend"),
+        )
 
-    def add(c: str):
-        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
-        return F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y)
+    def compact(self) -> None:
+        """Write the totals as one slice that stands for all before it."""
+        self.log.add(self.totals(), replaces=True)
 
-    return a.join(b, "user_id", "full_outer").select(
-        "user_id",
-        F.greatest(F.col("a.last_date"), F.col("b.last_date")).alias("last_date"),
-        (F.coalesce(F.col("a.frequency"), F.lit(0)) + F.coalesce(F.col("b.frequency"), F.lit(0))).alias(
-            "frequency"
-        ),
-        add("spend").alias("spend"),
-    )
+    def scores(self, as_of: str | dt.date = "2019-12-01") -> DataFrame:
+        return behaviour.rfm_from_totals(self.totals(), as_of)
 
 
 def rfm_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM table built by merging the stored clickstream file by file.
-
-    Each stored file is one slice, merged in name (arrival) order; the
-    scores are then read from the table.
-    """
+    """RFM scores read from a table into which the stored clickstream files were merged."""
     table = RfmTable(spark, work_path(spark, "rfm_scores_upsert"))
-    source = spark.read.parquet(f"{data_dir.rstrip('/')}/shop_events.parquet")
-    for i, path in enumerate(sorted(source.inputFiles())):
-        table.merge(f"file{i:06d}", inputs.type_shop_events(spark.read.parquet(path)))
+    table.merge_files(inputs.read_table(spark, data_dir, "shop_events").inputFiles())
     return table.scores()
 
 

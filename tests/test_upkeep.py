@@ -26,19 +26,51 @@ def _slices(df, n):
     return [pos.where((F.col("_pos") > i * step) & (F.col("_pos") <= (i + 1) * step)).drop("_pos") for i in range(n)]
 
 
+def _latest(raw):
+    """Each transaction's last stored row, found with a window."""
+    last = Window.partitionBy("Transaction_ID").orderBy(*[F.desc(c) for c in ARRIVAL_COLUMNS])
+    return raw.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth", *ARRIVAL_COLUMNS)
+
+
 def test_upsert_in_slices_equals_one_load_and_is_idempotent(spark, tmp_dir):
     raw = inputs.raw_table(spark, data_dir("odd"), "payments", arrival=True)
     order = list(ARRIVAL_COLUMNS)
-    once = loading.merge_latest(None, raw, "Transaction_ID", order)
-    target = None
+    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID")
     for i, part in enumerate(_slices(raw, 3)):
-        merged = loading.merge_latest(target, part, "Transaction_ID", order)
-        merged = loading.merge_latest(merged, part, "Transaction_ID", order)  # merging twice changes nothing
-        path = os.path.join(tmp_dir, f"v{i}")
-        merged.write.parquet(path)
-        target = spark.read.parquet(path)
-    assert_same_rows(target.collect(), once.collect())
-    assert target.count() == target.select("Transaction_ID").distinct().count()
+        table.merge(part, order)
+        table.merge(part, order)  # merging twice changes nothing
+        if i == 1:
+            table.compact()
+    assert_same_rows(table.read().collect(), _latest(raw).collect())
+    assert table.read().count() == raw.select("Transaction_ID").distinct().count()
+
+
+def test_merge_writes_only_its_batch(spark, tmp_dir):
+    raw = inputs.raw_table(spark, data_dir("sf0.001"), "payments", arrival=True)
+    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID")
+    table.merge(raw, list(ARRIVAL_COLUMNS))
+    table.merge(raw.limit(3), list(ARRIVAL_COLUMNS))
+    newest = table.log.entries()[-1]["folder"]
+    assert spark.read.parquet(os.path.join(tmp_dir, "payments", newest)).count() <= 3
+
+
+def test_merge_stopped_before_its_log_entry_can_run_again(spark, tmp_dir):
+    raw = inputs.raw_table(spark, data_dir("sf0.001"), "shop_events")
+    events = inputs.type_shop_events(raw)
+    table = RfmTable(spark, os.path.join(tmp_dir, "rfm"))
+    # Left behind by merges that stopped: files without an entry, and half an entry.
+    behaviour.rfm_totals(events).write.parquet(os.path.join(tmp_dir, "rfm", "merge-000001-stopped"))
+    os.makedirs(os.path.join(tmp_dir, "rfm", "log"))
+    with open(os.path.join(tmp_dir, "rfm", "log", "merge-000001-stopped.json"), "w", encoding="utf-8") as f:
+        f.write('{"no": 1, "fol')
+    with pytest.raises(ValueError):
+        table.scores()
+    files = raw.inputFiles()
+    assert table.merge_files(files) == sorted(files)
+    assert table.merge_files(files) == []
+    table.compact()
+    assert table.merge_files(files) == []
+    assert_same_rows(table.scores().collect(), behaviour.rfm_scores(events).collect())
 
 
 def test_rfm_table_in_slices_equals_batch_and_skips_repeats(spark, tmp_dir):
@@ -139,15 +171,3 @@ def test_publish_all_can_drop_first_sales_and_city_rows(spark, tmp_dir):
         ("B", 6), ("A", 4)]
     assert_same_rows(sink.read(spark, "province_sales_ranking").collect(), [("山东", 10), ("北京", 3)])
     assert sink.read(spark, "brand_sales_share").count() == 4
-
-
-def test_keyed_table_merges_slices_bucket_by_bucket(spark, tmp_dir):
-    raw = inputs.raw_table(spark, data_dir("odd"), "payments", arrival=True)
-    order = list(ARRIVAL_COLUMNS)
-    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID", buckets=8)
-    parts = _slices(raw, 3)
-    for part in parts:
-        table.merge(part, order)
-    table.merge(parts[-1], order)  # merging a slice again changes nothing
-    once = loading.merge_latest(None, raw, "Transaction_ID", order)
-    assert_same_rows(table.read().collect(), once.collect())

@@ -523,3 +523,33 @@ def brand_conversion_rates(events: DataFrame) -> DataFrame:
     return counts.withColumn(
         "purchases_per_view", F.when(F.col("views") > 0, F.col("purchases") / F.col("views"))
     )
+
+
+def sale_price_check(
+    events: DataFrame,
+    start: str | dt.date = "2019-11-11",
+    end: str | dt.date = "2019-11-17",
+    days_before: int = 30,
+) -> DataFrame:
+    """Per product on sale: was it cheaper than its lowest price of the days before?
+
+    ``start`` and ``end`` are the sale's first and last day.  Events of every
+    type show a price; only prices above zero count.  A product without an
+    earlier price has NULL in the last three columns.  One aggregation.
+    """
+    first, last = (dt.date.fromisoformat(str(d)) for d in (start, end))
+    in_sale = F.col("event_date") >= first
+    prices = events.where(
+        (F.col("price") > 0) & F.col("event_date").between(first - dt.timedelta(days=days_before), last)
+    )
+    lowest = prices.groupBy("product_id").agg(
+        F.min(F.when(in_sale, F.col("price"))).alias("sale_price"),
+        F.min(F.when(~in_sale, F.col("price"))).alias("earlier_price"),
+    )
+    return lowest.where(F.col("sale_price").isNotNull()).select(
+        "product_id",
+        "sale_price",
+        "earlier_price",
+        ((F.col("earlier_price") - F.col("sale_price")) / F.col("earlier_price")).alias("price_cut"),
+        (F.col("sale_price") < F.col("earlier_price")).alias("is_cheaper"),
+    )

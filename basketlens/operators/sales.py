@@ -317,3 +317,38 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.avg("units").alias("avg_units"),
     )
+
+
+def bought_together(sales: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """Products bought in the same order, with confidence and lift, in both directions.
+
+    A basket is an order's distinct products.  Pairs in fewer than one of
+    ``one_in`` baskets are left out.  A product in fewer baskets can't be in
+    such a pair, so only lines of frequent products meet in the join; there are
+    at most ``one_in`` times the mean basket size of them, however many orders.
+    """
+    lines = sales.select("sale_ord_id", "item_sku_id").distinct()
+    total = sales.select(F.count_distinct("sale_ord_id")).scalar()
+    products = lines.groupBy("item_sku_id").agg(F.count(F.lit(1)).alias("held"))
+    frequent = lines.join(products.where(F.col("held") * one_in >= total), "item_sku_id")
+    a = frequent.select("sale_ord_id", F.col("item_sku_id").alias("a"), F.col("held").alias("held_a"))
+    b = frequent.select("sale_ord_id", F.col("item_sku_id").alias("b"), F.col("held").alias("held_b"))
+    pairs = (
+        a.join(b, "sale_ord_id")
+        .where("a < b")
+        .groupBy("a", "b", "held_a", "held_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .where(F.col("baskets") * one_in >= total)
+        .withColumn("lift", F.col("baskets") / F.col("held_a") * total / F.col("held_b"))
+    )
+
+    def direction(item: str, other: str) -> F.Column:
+        return F.struct(
+            F.col(item).alias("item_sku_id"),
+            F.col(other).alias("with_sku_id"),
+            "baskets",
+            (F.col("baskets") / F.col(f"held_{item}")).alias("confidence"),
+            "lift",
+        )
+
+    return pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))

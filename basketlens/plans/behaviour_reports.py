@@ -330,3 +330,18 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, rows that arrived over an hour after later-timed rows."""
     raw = inputs.raw_table(spark, data_dir, "shop_events", arrival=True)
     return sessions.late_arrivals_by_day(type_shop_events(raw))
+
+
+def sale_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of the 2019-11-11 sale week against their lowest price of the 30 days before."""
+    return behaviour.sale_price_check(inputs.shop_events(spark, data_dir, days=("2019-10-12", "2019-11-17")))
+
+
+SALE_PRICE_CHECK_SQL = f"""
+WITH p AS (SELECT product_id,
+    min(price) FILTER (WHERE event_date >= date '2019-11-11') AS sale_price,
+    min(price) FILTER (WHERE event_date < date '2019-11-11') AS earlier_price
+  FROM ({_EV}) ev WHERE price > 0 AND event_date BETWEEN date '2019-10-12' AND date '2019-11-17' GROUP BY product_id)
+SELECT *, (earlier_price - sale_price) / earlier_price AS price_cut, sale_price < earlier_price AS is_cheaper
+FROM p WHERE sale_price IS NOT NULL
+"""

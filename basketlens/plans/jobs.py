@@ -8,8 +8,14 @@
   creates five fraud report tables, stopping at an existing one.
 * ``publish_all`` — the launcher: reads the four inputs once, stages their
   typed form as Parquet, and refreshes all fourteen reports.
+* ``publish_from_files`` — the launcher over the original delimited files.
+* ``publish_report`` — one report alone.
 
-Each returns a small DataFrame ``report, rows`` with the rows written to
+The sink says where the tables go, e.g. ``PathSink("/data/reports")``.  The
+functions over a folder of tables take one too; without it they publish to a
+new work folder.
+
+Each job returns a small DataFrame ``report, rows`` with the rows written to
 every table, counted from the written table.
 """
 
@@ -23,9 +29,15 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import behaviour, fraud, prepare, sales
 from basketlens.plans import inputs
-from basketlens.sources.files import ARRIVAL_COLUMNS
+from basketlens.sources.files import (
+    ARRIVAL_COLUMNS,
+    read_city_csv,
+    read_clickstream_csv,
+    read_payments_csv,
+    read_sales_tsv,
+)
 from basketlens.sources.sinks import PathSink, ReportSink
-from basketlens.sources.workspace import work_path
+from basketlens.sources.workspace import work_folder, work_path
 
 Params = Mapping[str, Mapping[str, object]]
 
@@ -50,6 +62,15 @@ FRAUD_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "preferred_payment_by_amount": fraud.preferred_payment_by_amount,
 }
 
+#: Columns that the reports read; jobs stage only these.
+EVENT_COLUMNS = ("event_time", "event_date", "event_type", "brand", "price", "user_id")
+SALES_COLUMNS = ("brandname", "sale_qtty", "units_int", "after_prefr_unit_price", "user_site_province_id")
+CITY_COLUMNS = ("dim_province_id", "dim_province_name")
+PAYMENT_COLUMNS = (
+    "transaction_amount", "payment_method", "product_category", "customer_age",
+    "is_fraudulent", "account_age_days", "transaction_hour",
+)
+
 
 def write_counted(sink: ReportSink, df: DataFrame, name: str, mode: str) -> int:
     """Write a report and return the rows now in its table.
@@ -131,14 +152,13 @@ def publish_fraud_profile(
     parsed a single time) and every report reads the staged copy.
     """
     params = params or {}
-    tx = prepare.type_payments(prepare.pseudonymize(payments_raw))
+    tx = prepare.type_payments(prepare.pseudonymize(payments_raw)).select(*PAYMENT_COLUMNS)
     if staging:
         tx = stage(tx, staging)
     counts = {
         name: write_counted(sink, op(tx, **params.get(name, {})), name, mode) for name, op in FRAUD_REPORTS.items()
     }
-    records = prepare.row_count(tx).select(F.lit("records").alias("report"), F.col("row_count").alias("rows"))
-    return report_rows(payments_raw.sparkSession, counts).unionByName(records)
+    return report_rows(payments_raw.sparkSession, {**counts, "records": tx.count()})
 
 
 def stage_inputs(
@@ -149,7 +169,9 @@ def stage_inputs(
     staging: str,
     parallel: int = 4,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Type each input once and write it as Parquet; return the staged tables.
+    """Type each input once and write the columns of the reports; return the staged tables.
+
+    Customer and transaction ids are not among them.
 
     Every report then reads columnar, typed data instead of re-parsing the
     text inputs; clickstream days are partitions, so day-bounded reports
@@ -158,10 +180,12 @@ def stage_inputs(
     """
     spark = events_raw.sparkSession
     writes = [
-        lambda: stage(prepare.type_shop_events(events_raw), f"{staging}/shop_events", "event_date"),
-        lambda: stage(prepare.type_order_lines(sales_raw), f"{staging}/order_lines"),
-        lambda: stage(prepare.type_city_levels(city_raw), f"{staging}/city_levels"),
-        lambda: stage(prepare.type_payments(prepare.pseudonymize(payments_raw)), f"{staging}/payments"),
+        lambda: stage(
+            prepare.type_shop_events(events_raw).select(*EVENT_COLUMNS), f"{staging}/shop_events", "event_date"
+        ),
+        lambda: stage(prepare.type_order_lines(sales_raw).select(*SALES_COLUMNS), f"{staging}/order_lines"),
+        lambda: stage(prepare.type_city_levels(city_raw).select(*CITY_COLUMNS), f"{staging}/city_levels"),
+        lambda: stage(prepare.type_payments(payments_raw).select(*PAYMENT_COLUMNS), f"{staging}/payments"),
     ]
     _run_all(writes, parallel)
     return (
@@ -182,9 +206,13 @@ def publish_all(
     params: Params | None = None,
     parallel: int = 4,
     drop_first_rows: bool = False,
+    mode: str = "refresh",
 ) -> DataFrame:
     """All fourteen reports, each table refreshed; a rerun gives the same tables.
 
+    In ``create`` mode they are written in order and the first existing table
+    stops the job.
+
     The typed inputs are staged once, then the reports are written
     concurrently from ``parallel`` driver threads.
 
@@ -221,15 +249,59 @@ def publish_all(
     counts: dict[str, int] = {}
 
     def publish(name: str, df: DataFrame) -> None:
-        counts[name] = write_counted(sink, df, name, "refresh")
+        counts[name] = write_counted(sink, df, name, mode)
 
-    _run_all([(lambda n=n, df=df: publish(n, df)) for n, df in reports.items()], parallel)
+    tasks = [(lambda n=n, df=df: publish(n, df)) for n, df in reports.items()]
+    _run_all(tasks, parallel if mode == "refresh" else 1)
     return report_rows(events_raw.sparkSession, {name: counts[name] for name in reports})
 
 
+def publish_from_files(
+    spark: SparkSession,
+    clickstream_csv: str,
+    sales_tsv: str,
+    city_csv: str,
+    payments_csv: str,
+    sink: ReportSink,
+    params: Params | None = None,
+    mode: str = "refresh",
+) -> DataFrame:
+    """All fourteen reports from the original delimited files.
+
+    Returns ``kind, name, rows``: the records read from each file and the rows
+    now in each report's table.
+    """
+    raw = {
+        "shop_events": read_clickstream_csv(spark, clickstream_csv),
+        "order_lines": read_sales_tsv(spark, sales_tsv),
+        "city_levels": read_city_csv(spark, city_csv),
+        "payments": read_payments_csv(spark, payments_csv),
+    }
+    with work_folder(spark, "report-inputs") as staging:
+        reports = publish_all(*raw.values(), sink, staging, params, mode=mode).collect()
+        rows = [("file", name, spark.read.parquet(f"{staging}/{name}").count()) for name in raw]
+    rows += [("report", row["report"], row["rows"]) for row in reports]
+    return spark.createDataFrame(rows, "kind string, name string, rows bigint")
+
+
 # --- entry points over a folder of tables -------------------------------------
 
 
+def publish_report(
+    spark: SparkSession, data_dir: str, name: str, sink: ReportSink, mode: str = "refresh", **params: object
+) -> DataFrame:
+    """Publish the report ``name`` alone."""
+    if name in SHOPPER_REPORTS:
+        report = SHOPPER_REPORTS[name](inputs.shop_events(spark, data_dir), **params)
+    elif name in SALES_REPORTS:
+        report = SALES_REPORTS[name](inputs.order_lines(spark, data_dir), inputs.city_levels(spark, data_dir), **params)
+    elif name in FRAUD_REPORTS:
+        report = FRAUD_REPORTS[name](inputs.payments(spark, data_dir), **params)
+    else:
+        raise ValueError(f"unknown report {name!r}")
+    return report_rows(spark, {name: write_counted(sink, report, name, mode)})
+
+
 def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet and return the written table.
 
@@ -245,40 +317,38 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def shopper_behaviour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _own_sink(spark: SparkSession, job: str) -> ReportSink:
+    """A new folder of reports, for runs that name no destination."""
+    return PathSink(work_path(spark, f"{job}-reports"))
+
+
+def shopper_behaviour_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None) -> DataFrame:
     """Run the five clickstream reports with default parameters."""
-    root = work_path(spark, "shopper_behaviour_job")
-    events = stage(inputs.shop_events(spark, data_dir), f"{root}/staging/shop_events", "event_date")
-    return publish_shopper_behaviour(events, PathSink(f"{root}/reports"))
+    with work_folder(spark, "shopper_behaviour_job") as staging:
+        events = stage(inputs.shop_events(spark, data_dir).select(*EVENT_COLUMNS), staging, "event_date")
+        return publish_shopper_behaviour(events, sink or _own_sink(spark, "shopper_behaviour_job"))
 
 
-def sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_reports_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None) -> DataFrame:
     """Run the four sales reports with default parameters, creating each table."""
-    root = work_path(spark, "sales_reports_job")
-    lines = stage(inputs.order_lines(spark, data_dir), f"{root}/staging/order_lines")
-    city = stage(inputs.city_levels(spark, data_dir), f"{root}/staging/city_levels")
-    return publish_sales_reports(lines, city, PathSink(f"{root}/reports"))
+    with work_folder(spark, "sales_reports_job") as staging:
+        lines = stage(inputs.order_lines(spark, data_dir).select(*SALES_COLUMNS), f"{staging}/order_lines")
+        city = stage(inputs.city_levels(spark, data_dir).select(*CITY_COLUMNS), f"{staging}/city_levels")
+        return publish_sales_reports(lines, city, sink or _own_sink(spark, "sales_reports_job"))
 
 
-def fraud_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_profile_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None) -> DataFrame:
     """Run the fraud job: count, hash ids, create the five fraud report tables."""
-    root = work_path(spark, "fraud_profile_job")
-    return publish_fraud_profile(
-        inputs.raw_table(spark, data_dir, "payments"), PathSink(f"{root}/reports"), staging=f"{root}/staging"
-    )
+    with work_folder(spark, "fraud_profile_job") as staging:
+        raw = inputs.raw_table(spark, data_dir, "payments")
+        return publish_fraud_profile(raw, sink or _own_sink(spark, "fraud_profile_job"), staging=staging)
 
 
-def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_all_reports(spark: SparkSession, data_dir: str, sink: ReportSink | None = None) -> DataFrame:
     """Launcher: load the four inputs once and refresh all fourteen reports."""
-    root = work_path(spark, "publish_all_reports")
-    return publish_all(
-        inputs.raw_table(spark, data_dir, "shop_events"),
-        inputs.raw_table(spark, data_dir, "order_lines"),
-        inputs.raw_table(spark, data_dir, "city_levels"),
-        inputs.raw_table(spark, data_dir, "payments"),
-        PathSink(f"{root}/reports"),
-        f"{root}/staging",
-    )
+    raw = [inputs.raw_table(spark, data_dir, t) for t in ("shop_events", "order_lines", "city_levels", "payments")]
+    with work_folder(spark, "publish_all_reports") as staging:
+        return publish_all(*raw, sink or _own_sink(spark, "publish_all_reports"), staging)
 
 
 # DuckDB statements of the jobs' results: the row count of every report.

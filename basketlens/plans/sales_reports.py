@@ -227,3 +227,20 @@ def brand_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.brand_entity_resolution(
         inputs.shop_events(spark, data_dir), inputs.order_lines(spark, data_dir)
     )
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy in the same order, for cross-selling."""
+    return sales.bought_together(inputs.order_lines(spark, data_dir))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT sale_ord_id, item_sku_id FROM order_lines),
+n AS (SELECT count(DISTINCT sale_ord_id) AS total FROM l),
+i AS (SELECT item_sku_id, count(*) AS held FROM l GROUP BY item_sku_id),
+p AS (SELECT a.item_sku_id, b.item_sku_id AS with_sku_id, count(*) AS baskets
+      FROM l a JOIN l b ON a.sale_ord_id = b.sale_ord_id AND a.item_sku_id <> b.item_sku_id GROUP BY ALL)
+SELECT p.*, baskets / x.held AS confidence, (baskets / x.held) / (y.held / total) AS lift
+FROM p JOIN i x ON p.item_sku_id = x.item_sku_id JOIN i y ON p.with_sku_id = y.item_sku_id, n
+WHERE 10000 * baskets >= total
+"""

@@ -2,28 +2,36 @@
 
 The delimited readers keep every column as text: the files carry a header
 line but no types, and the jobs cast what they need by column name, so a
-file with extra columns or another column order still loads.  Parquet copies
+file with extra columns or another column order still loads.  An empty field
+is NULL, a quoted empty field is empty text.  Parquet copies
 of the same tables load with ``read_table``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 ARRIVAL_COLUMNS = ("_arrival_file", "_arrival_block", "_arrival_row")
 
+#: What an empty field stands for while it is parsed.  Spark turns it into NULL;
+#: being no empty text, it keeps quoted empty fields apart as ''.
+EMPTY_FIELD = "\0"
+
+
+def _text_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("header", True).option("inferSchema", False).option("nullValue", EMPTY_FIELD)
+
 
 def read_clickstream_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated clickstream with a header line, all columns as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return _text_reader(spark).csv(path)
 
 
 def read_sales_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated sales lines with a header line, all columns as text."""
     return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+        _text_reader(spark)
         .option("sep", "\t")
         .csv(path)
     )
@@ -39,8 +47,7 @@ def read_city_csv(spark: SparkSession, path: str, encoding: str = "GBK") -> Data
     if encoding.replace("-", "").upper() not in ("UTF8", "USASCII", "ISO88591", "UTF16"):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+        _text_reader(spark)
         .option("encoding", encoding)
         .csv(path)
     )
@@ -54,8 +61,7 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     parallel reads.
     """
     return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+        _text_reader(spark)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

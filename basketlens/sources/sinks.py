@@ -86,7 +86,10 @@ class JdbcSink(ReportSink):
 
 
 class PathSink(ReportSink):
-    """One Parquet folder per report under a root folder (local or shared FS)."""
+    """One Parquet folder per report under a root folder (local or shared FS).
+
+    ``refresh`` keeps the names, order and types of an existing table's columns.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -103,6 +106,13 @@ class PathSink(ReportSink):
             raise ReportExistsError(f"report table {name} already exists") from err
 
     def refresh(self, df: DataFrame, name: str) -> None:
+        if self.exists(df.sparkSession, name):
+            try:
+                df = df.to(self.read(df.sparkSession, name).schema)
+            except AnalysisException as err:
+                # A refresh that stopped leaves a folder without files, hence without a definition.
+                if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
         df.write.mode("overwrite").parquet(self.path(name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:

@@ -100,3 +100,10 @@ def test_catalog_sink_refresh_keeps_definition(spark):
     with pytest.raises(ReportExistsError):
         sink.create(df, name)
     spark.sql(f"DROP TABLE IF EXISTS default.{name}")
+
+
+def test_quoted_empty_fields_are_text_and_empty_fields_null(spark, tmp_dir):
+    with open(f"{tmp_dir}/events.csv", "w", encoding="utf-8") as f:
+        f.write('event_type,brand\n"",a\n,b\n')
+    rows = read_clickstream_csv(spark, f"{tmp_dir}/events.csv").collect()
+    assert sorted(((r["event_type"], r["brand"]) for r in rows), key=repr) == [("", "a"), (None, "b")]

@@ -14,6 +14,7 @@ from basketlens.plans import inputs, jobs, loading
 from basketlens.plans.rfm_state import RfmTable
 from basketlens.sources.files import ARRIVAL_COLUMNS, with_arrival_order
 from basketlens.sources.sinks import PathSink, ReportExistsError
+from basketlens.sources.workspace import checkpoint_root
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -171,3 +172,32 @@ def test_publish_all_can_drop_first_sales_and_city_rows(spark, tmp_dir):
         ("B", 6), ("A", 4)]
     assert_same_rows(sink.read(spark, "province_sales_ranking").collect(), [("山东", 10), ("北京", 3)])
     assert sink.read(spark, "brand_sales_share").count() == 4
+
+
+def test_jobs_publish_to_the_named_sink_and_leave_no_staging(spark, tmp_dir):
+    sink = PathSink(os.path.join(tmp_dir, "reports"))
+    work = os.path.join(checkpoint_root(spark), "basketlens")
+    os.makedirs(work, exist_ok=True)
+    before = os.listdir(work)
+    first = jobs.sales_reports_job(spark, data_dir("sf0.001"), sink).collect()
+    with pytest.raises(ReportExistsError):
+        jobs.sales_reports_job(spark, data_dir("sf0.001"), sink)
+    again = {r["report"]: r["rows"] for r in jobs.publish_all_reports(spark, data_dir("sf0.001"), sink).collect()}
+    assert all(again[r["report"]] == r["rows"] for r in first) and len(again) == 14
+    assert os.listdir(work) == before
+
+
+def test_refresh_keeps_the_definition_of_a_table(spark, tmp_dir):
+    sink = PathSink(tmp_dir)
+    sink.create(spark.sql("SELECT 1L AS n, 'a' AS name"), "report")
+    sink.refresh(spark.sql("SELECT 'b' AS name, 2 AS n"), "report")
+    table = sink.read(spark, "report")
+    assert table.dtypes == [("n", "bigint"), ("name", "string")]
+    assert [tuple(r) for r in table.collect()] == [(2, "b")]
+
+
+def test_one_report_can_be_published_alone(spark, tmp_dir):
+    sink = PathSink(os.path.join(tmp_dir, "reports"))
+    rows = jobs.publish_report(spark, data_dir("sf0.001"), "top_brands_by_purchases", sink, n=2).collect()
+    assert [tuple(r) for r in rows] == [("top_brands_by_purchases", 2)]
+    assert os.listdir(os.path.join(tmp_dir, "reports")) == ["top_brands_by_purchases"]

@@ -1,9 +1,9 @@
 """Main-text extraction from web pages by scoring the element tree.
 
 Paragraphs pass points for length and commas to the elements around them,
-discounted by link density.  The best container and those of its siblings
-that read like text are kept; menus, notices, forms, comments and the like
-are cut out by tag and by class name.
+discounted by link density.  The best container leads to the article around
+it, which is kept whole; menus, notices, forms, comments and the like are cut
+out by tag and by class name.
 """
 
 from __future__ import annotations
@@ -53,6 +53,9 @@ class Element:
         self.score = 25.0 if tag in ("article", "main") else 0.0
         self.chars = self.link_chars = 0
 
+    def reads_like_text(self) -> bool:
+        return self.link_chars * 2 <= self.chars
+
     def within(self, other: Element) -> bool:
         node: Element | None = self
         while node is not None and node.order >= other.order:
@@ -158,18 +161,26 @@ def main_text(page: str) -> str:
     if not scored:
         return " ".join(text for _, text, _ in blocks)
     rate = {k: e.score * (1 - e.link_chars / max(e.chars, 1)) for k, e in scored.items()}
-    best = scored[max(rate, key=lambda k: (rate[k], -k))]
-    keep = [best]
-    if best.parent is not None and best.tag not in ("body", "main"):
-        floor = max(10.0, rate[best.order] / 5)
-        keep += [e for k, e in scored.items() if e is not best and e.parent is best.parent and rate[k] >= floor]
+    top = _whole_article(scored[max(rate, key=lambda k: (rate[k], -k))])
+    keep, beside = [top], set()
+    if top.parent is not None and top.tag not in ("body", "main"):
+        floor = max(10.0, rate.get(top.order, 0.0) / 5)
+        keep += [e for k, e in scored.items() if e is not top and e.parent is top.parent
+                 and (rate[k] >= floor or e.tag == "article" and e.reads_like_text())]
         beside = {id(e) for e, text, linked in blocks
-                  if e.tag == "p" and e.parent is best.parent and len(text) > 80 and linked * 4 < len(text)}
-    else:
-        beside = set()
+                  if e.tag == "p" and e.parent is top.parent and len(text) > 80 and linked * 4 < len(text)}
     return " ".join(t for e, t, _ in blocks if id(e) in beside or any(e.within(k) for k in keep))
 
 
+def _whole_article(best: Element) -> Element:
+    """The outermost article or main around ``best``, or else the outermost element, that is mostly unlinked text."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    articles = [e for e in around if e.tag in ("article", "main")]
+    return next((e for e in reversed(articles or around) if e.reads_like_text()), (articles or around)[0])
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """``keep`` columns, ``text`` and ``n_chars`` (code points) of every page.
 

@@ -8,6 +8,7 @@ import hashlib
 import json
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -129,6 +130,16 @@ def test_main_text_without_its_surroundings(spark):
     assert got[1] == (want, len(want)) and got[2] == ("", 0) and got[3][0] == "plain, text <" and got[4][0] == "deep"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_short_sections_beside_a_long_one_stay(tag):
+    """A made-up page with one section of twenty paragraphs and four of two."""
+    paragraph = "Some words, and some more, " + "of plain text " * 9
+    section = lambda name, n: f"<section><h2>{name}</h2>{f'<p>{paragraph}</p>' * n}</section>"
+    story = "<h1>Title</h1>" + section("Long", 20) + "".join(section(f"Short {i}", 2) for i in range(4))
+    text = main_text(f"<body><nav><a href=/>Home</a></nav><{tag}>{story}</{tag}><footer>Us</footer></body>")
+    assert text.split() == re.sub("<[^>]*>", " ", story).split()
+
+
 def test_lexicon_accepts_words_within_one_edit():
     lexicon = FuzzyLexicon(["abcdef", "xyz"])
     near = {"abcdef": 0, "abcdf": 1, "abxdef": 1, "abcdefg": 1, "bcdef": 1, "xyz": 0}

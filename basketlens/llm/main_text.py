@@ -25,13 +25,19 @@ MARKUP = re.compile(
 )
 #: Elements whose content is never main text.
 CUT_TAGS = frozenset("nav footer aside form button select menu dialog head object canvas audio video".split())
-#: Words in class, id or role that mark parts around the article.
-CUT_NAMES = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|share|sharing|social|related|newsletter|"
-    r"subscribe|complementary|contentinfo|navigation|search)(?=$|[\s_\"'-])",
-    re.I,
+#: Names in class, id or role that mark parts around the article.  A whole name counts, made of these words and of
+#: words for places and boxes: "site-footer" does, "has-sidebar" and "related-work" don't.
+_PLACES = (
+    r"(?:[a-z]|js|wp|\d+(?:x\d+)?|site|page|main|global|primary|secondary|top|bottom|left|right|header|inner|outer|post|"
+    r"article|entry|user|area|bar|box|block|button|buttons|container|content|form|icons?|inline|items?|links?|lists?|"
+    r"message|module|panel|section|slot|text|unit|widgets?|wrap|wrapper|posts|articles|stories|media)"
 )
+_AROUND = (
+    r"(?:ads?|advert\w*?|sponsor\w*?|promo\w*?|banner|cookies?|consent|notices?|popup|modal|nav\w*?|menu|breadcrumbs?|"
+    r"sidebar|footer|masthead|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|complementary|"
+    r"contentinfo|navigation|search)"
+)
+CUT_NAMES = re.compile(rf"(?<!\S)(?:{_PLACES}[_-]+)*{_AROUND}(?:[_-]+(?:{_AROUND}|{_PLACES}))*(?!\S)", re.I)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 INLINE_TAGS = frozenset(
@@ -46,10 +52,12 @@ CONTAINERS = frozenset("article main section div td table ul ol dl body blockquo
 
 
 class Element:
-    __slots__ = ("tag", "parent", "cut", "score", "chars", "link_chars", "order")
+    __slots__ = ("tag", "parent", "cut", "named", "score", "chars", "link_chars", "order")
 
     def __init__(self, tag: str, parent: Element | None, cut: bool, order: int):
         self.tag, self.parent, self.cut, self.order = tag, parent, cut, order
+        #: The innermost element from here upwards whose name marks it as beside the article.
+        self.named: Element | None = parent.named if parent is not None else None
         self.score = 25.0 if tag in ("article", "main") else 0.0
         self.chars = self.link_chars = 0
 
@@ -69,6 +77,7 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     """The root and, in page order, each block's element, text and linked characters."""
     root = node = Element("", None, False, 0)
     blocks: list[tuple[Element, str, int]] = []
+    names: list[Element | None] = []
     pieces: list[str] = []
     order = linked = links = at = 0
 
@@ -82,6 +91,7 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
                     owner = owner.parent
                 if not owner.cut and not node.cut:
                     blocks.append((owner, text, min(linked, len(text))))
+                    names.append(node.named)
             pieces = []
         linked = 0
 
@@ -103,7 +113,7 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
                 continue
             if tag not in INLINE_TAGS:
                 flush()
-            elif found.cut and not found.parent.cut:
+            elif found.cut and not found.parent.cut or found.named is found:
                 flush()
             if tag == "a":
                 links = 0
@@ -122,19 +132,67 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
             continue
         attributes = m[4] or ""
         cut = node.cut or tag in CUT_TAGS or (tag == "header" and not _in_article(node))
+        named = False
         if not cut and attributes and tag not in ("html", "body", "article", "main"):
-            names = " ".join(a or b or c for a, b, c in NAMING.findall(attributes))
-            cut = bool(CUT_NAMES.search(names) or HIDDEN.search(attributes))
-            if cut and tag in INLINE_TAGS:
+            cut = bool(HIDDEN.search(attributes))
+            named = not cut and bool(CUT_NAMES.search(" ".join(a or b or c for a, b, c in NAMING.findall(attributes))))
+            if (cut or named) and tag in INLINE_TAGS:
                 flush()
         order += 1
         node = Element(tag, node, cut, order)
+        if named:
+            node.named = node
         links += tag == "a"
     pieces.append(page[at:])
     flush()
+    if any(names):
+        spared = _around_the_text(blocks, names)
+        blocks = [b for b, name in zip(blocks, names, strict=True) if not _cut_by_name(name, spared)]
     return root, blocks
 
 
+def _around_the_text(blocks: list[tuple[Element, str, int]], names: list[Element | None]) -> set[int]:
+    """Elements that no name cuts, as the page's text would go with them.
+
+    If an article without such a name holds a quarter of the unlinked text,
+    these are the elements with most of its text.  Else they are those with
+    most of the page's text and those around its longest article.
+    """
+    plain: dict[Element, int] = {}
+    free: dict[Element, int] = {}
+    total = unnamed = 0
+    for (element, text, linked), name in zip(blocks, names, strict=True):
+        size = len(text) - linked
+        total += size
+        unnamed += 0 if name else size
+        node: Element | None = element
+        nearest = name is None
+        while node is not None:
+            plain[node] = plain.get(node, 0) + size
+            if nearest and node.tag in ("article", "main"):
+                free[node] = free.get(node, 0) + size
+                nearest = False
+            node = node.parent
+    article = max(free, key=free.__getitem__, default=None)
+    if article is not None and free[article] * 4 >= total:
+        return {e.order for e, n in plain.items() if n * 2 > plain[article] and e.within(article)}
+    spared = {e.order for e, n in plain.items() if n * 2 > total}
+    node = max((e for e in plain if e.tag in ("article", "main")), key=plain.__getitem__, default=None)
+    if node is not None and plain[node] >= max(unnamed, total / 4):
+        while node is not None:
+            spared.add(node.order)
+            node = node.parent
+    return spared
+
+
+def _cut_by_name(name: Element | None, spared: set[int]) -> bool:
+    while name is not None:
+        if name.order not in spared:
+            return True
+        name = name.parent.named if name.parent is not None else None
+    return False
+
+
 def _in_article(node: Element | None) -> bool:
     while node is not None:
         if node.tag in ("article", "main"):

@@ -140,6 +140,16 @@ def test_short_sections_beside_a_long_one_stay(tag):
     assert text.split() == re.sub("<[^>]*>", " ", story).split()
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "with-sidebar", "sidebar", "page search", "related-work"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_no_name_cuts_the_article(name, tag):
+    """Made-up pages whose wrapper is named like a part beside the article."""
+    story = "<p>The story, told at length, in plain words.</p>" * 5
+    beside = "<div class='site-footer'><p>Our address, and more.</p></div><div id=comment-list><article>I agree, fully.</article></div>"
+    text = main_text(f"<body><div class='{name}'><{tag}>{story}</{tag}></div>{beside}</body>")
+    assert text == " ".join(["The story, told at length, in plain words."] * 5)
+
+
 def test_lexicon_accepts_words_within_one_edit():
     lexicon = FuzzyLexicon(["abcdef", "xyz"])
     near = {"abcdef": 0, "abcdf": 1, "abxdef": 1, "abcdefg": 1, "bcdef": 1, "xyz": 0}

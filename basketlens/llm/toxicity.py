@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.jaccard_join import near_duplicate_texts
 from basketlens.llm.labelled import in_fold, training_sample
+from basketlens.llm.tables import materialize
 
 WORD = re.compile(r"[^\W\d_][\w'’-]*")
 WINDOW_WORDS = 12
@@ -134,14 +136,12 @@ def learn_terms(sample: DataFrame, min_evidence: float = 14.0) -> list[str]:
             counts = [pa.array([c[w] for w in words], pa.int64()) for c in seen]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *counts], ["word", "clean", "toxic"])
 
-    totals = sample.groupBy("label").count().collect()
-    n = {r["label"]: r["count"] for r in totals}
+    # Of near copies with the same label one counts, or their chance words would look typical.
+    apart = _without_near_copies(sample)
+    n = {r["label"]: r["count"] for r in apart.groupBy("label").count().collect()}
     if not n.get(1):
         return []
     rate = n[1] / sum(n.values())
-    # Near copies share their longest word; one of them counts, or their chance words would look typical.
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
-    apart = sample.withColumn("longest", longest).dropDuplicates(["longest", "label"])
     counts = apart.select("text", F.col("label").cast("int")).mapInArrow(count, "word string, clean long, toxic long")
     own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(own / rate) + F.when(
@@ -154,6 +154,14 @@ def learn_terms(sample: DataFrame, min_evidence: float = 14.0) -> list[str]:
     return sorted(r["word"] for r in typical.select("word").collect())
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One document of each label and component of texts that are 90 % alike in three-word shingles: the smallest id."""
+    rows = materialize(sample.withColumn("row", F.monotonically_increasing_id()), "labelled-texts")
+    groups = near_duplicate_texts(rows, words=3, percent=90, id_col="row").select(F.col("id").alias("row"), "component_id")
+    first = rows.drop("text").join(groups, "row").groupBy("label", "component_id").agg(F.min_by("row", "doc_id").alias("row"))
+    return rows.join(materialize(first.select("row"), "labelled-texts-apart"), "row", "left_semi")
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, max_docs: int = 12_000
 ) -> ToxicityModel:

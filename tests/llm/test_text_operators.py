@@ -20,7 +20,7 @@ from basketlens.llm.exact_dedup import copy_groups, drop_copies
 from basketlens.llm.main_text import extract_main_text, main_text
 from basketlens.llm.quality import quality_report
 from basketlens.llm.source_mix import mix_sources, mixed_rows
-from basketlens.llm.toxicity import FuzzyLexicon, drop_toxic, toxicity_report
+from basketlens.llm.toxicity import FuzzyLexicon, drop_toxic, learn_terms, toxicity_report
 from basketlens.llm.training_order import _encoding, read_slots, training_slots, write_training_shards
 from basketlens.llm.warc import read_archives, write_archives
 
@@ -189,3 +189,14 @@ def test_toxic_documents_go_and_others_stay(spark):
     kept = {r.doc_id for r in drop_toxic(docs, labels).collect()}
     toxic = {r.doc_id for r in labels.where("toxic = 1").collect()}
     assert {5000, 5001, None} <= kept and len(kept & toxic) <= 3 and len(kept) >= 720
+
+
+def test_documents_with_a_shared_link_all_count(spark):
+    """Made-up documents that share their longest word; forty near copies of one text count once."""
+    docs, _ = labelled_texts(spark)
+    link = "https://example.org/a/long/address/in/every/footer"
+    rows = [(r.doc_id, f"{r.text.lower()} {link}", int(r.doc_id % 5 == 0)) for r in docs.where("doc_id < 900").collect()]
+    copied = " ".join(f"copied{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
+    rows += [(1000 + i, f"{copied} {i}", 1) for i in range(40)]
+    terms = learn_terms(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert terms == ["qwoozle", "zwarpax", "zwirkok"]

@@ -25,6 +25,8 @@ from basketlens.llm.tables import materialize
 
 WORD = re.compile(r"[^\W\d_][\w'’-]*")
 WINDOW_WORDS = 12
+#: A term's documents are toxic at more than so many times the odds of all documents.
+ODDS_RATIO = 4
 QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
 
 
@@ -149,7 +151,7 @@ def learn_terms(sample: DataFrame, min_evidence: float = 14.0) -> list[str]:
     ).otherwise(0)
     typical = (
         counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((own > max(0.7, 2 * rate)) & (evidence >= min_evidence))
+        .where((own > 0.7) & (own * (1 - rate) > ODDS_RATIO * rate * (1 - own)) & (evidence >= min_evidence))
     )
     return sorted(r["word"] for r in typical.select("word").collect())
 
@@ -178,7 +180,10 @@ def fit_toxicity(
     rows = sample.select("text", F.col("label").cast("int")).mapInArrow(extract, "x array<double>, y int")
     rows = rows.groupBy("x", "y").count().collect()
     x = np.array([r["x"] for r in rows]).reshape(-1, 5)
-    return ToxicityModel(terms, _logistic(x, np.array([r["y"] for r in rows]), np.array([r["count"] for r in rows])))
+    y, n = np.array([r["y"] for r in rows]), np.array([r["count"] for r in rows], float)
+    # Mostly toxic labels count as balanced, or texts without a hit would score as toxic too.
+    n[y == 1] *= min(1.0, n[y == 0].sum() / max(n[y == 1].sum(), 1))
+    return ToxicityModel(terms, _logistic(x, y, n))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> list[float]:

@@ -157,14 +157,14 @@ def test_lexicon_accepts_words_within_one_edit():
     assert [lexicon.edits(w) for w in ("abdcef", "xy", "xyzz", "", "abcd")] == [None] * 5
 
 
-def labelled_texts(spark):
+def labelled_texts(spark, toxic_tenths=2):
     """Made-up documents: some hold invented insults, some are shouted."""
     draw = random.Random(5)
     word = lambda: "".join(draw.choice("abcdefghilmnoprstu") for _ in range(draw.randrange(2, 9)))
     docs, labels = [], []
     for i in range(900):
         words = [word() for _ in range(draw.randrange(20, 200))]
-        toxic, good = i % 5 == 0, i % 4 > 0
+        toxic, good = i % 10 in (0, 5, 1, 6, 2, 7, 3, 8)[:toxic_tenths], i % 4 > 0
         if toxic:
             for _ in range(3):
                 words[draw.randrange(len(words))] = draw.choice(["zwirkok", "zwarpax", "qwoozle"])
@@ -200,3 +200,11 @@ def test_documents_with_a_shared_link_all_count(spark):
     rows += [(1000 + i, f"{copied} {i}", 1) for i in range(40)]
     terms = learn_terms(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     assert terms == ["qwoozle", "zwarpax", "zwirkok"]
+
+
+@pytest.mark.parametrize("toxic_tenths", [5, 8])
+def test_balanced_and_mostly_toxic_labels_still_tell_texts_apart(spark, toxic_tenths):
+    docs, labels = labelled_texts(spark, toxic_tenths)
+    kept = drop_toxic(docs, labels).join(labels, "doc_id").groupBy("toxic").count().collect()
+    kept = {r.toxic: r["count"] for r in kept}
+    assert kept.get(1, 0) <= 9 * toxic_tenths and kept.get(0, 0) >= 0.97 * 90 * (10 - toxic_tenths)

@@ -103,36 +103,27 @@ def daily_rate_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def start_dedupe_events(
-    raw: DataFrame,
-    output: str,
-    checkpoint: str,
-    lateness_hours: int = 72,
-    resend_hours: int = 2,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Append the first copy of each distinct row; drop re-sent copies.
+def start_dedupe_events(raw: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the first copy of each distinct row to ``output``; drop re-sent copies.
 
-    A row arrives up to ``lateness_hours`` late and its copies up to
-    ``resend_hours`` after it.  The state is bounded by event time, so a stop
-    of any length loses and repeats nothing.  Rows without a readable time
-    are remembered by their arrival.  The file sink's log makes the output
-    exactly once.
+    Each batch is compared with the rows already written, NULL equal to NULL,
+    so no row is too late and a batch that is run again adds nothing twice.
+    Only written rows between the batch's first and last event time are read.
     """
-    instant = wall_clock_instant(event_timestamp("event_time"))
-    rows = raw.select(*SHOP_EVENT_COLUMNS, instant.alias("_instant"))
-    timed = rows.where(F.col("_instant").isNotNull()).withWatermark("_instant", _delay(lateness_hours + resend_hours))
-    untimed = (
-        rows.where(F.col("_instant").isNull())
-        .withColumn("_instant", F.current_timestamp())
-        .withWatermark("_instant", _delay(lateness_hours + resend_hours))
-    )
-    firsts = (
-        timed.dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS))
-        .union(untimed.dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS)))
-        .drop("_instant")
-    )
-    return _writer(firsts, checkpoint, trigger).outputMode("append").format("parquet").start(output)
+    rows = raw.select(*SHOP_EVENT_COLUMNS)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.createDataFrame([], batch.schema).write.mode("ignore").parquet(output)
+        first, last = batch.agg(F.min("event_time"), F.max("event_time")).first()
+        written = spark.read.schema(batch.schema).parquet(output).where(
+            F.col("event_time").isNull() | F.col("event_time").between(F.lit(first), F.lit(last))
+        )
+        new, old = batch.distinct().alias("new"), written.alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in SHOP_EVENT_COLUMNS]
+        new.join(old, same, "left_anti").write.mode("append").parquet(output)
+
+    return _writer(rows, checkpoint, trigger).foreachBatch(append_new).start()
 
 
 def start_event_archive(

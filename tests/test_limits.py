@@ -83,3 +83,13 @@ def test_copies_after_a_stop_and_rows_exactly_at_the_limit(spark, tmp_dir):
     assert sorted(r.user_id for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == ["1", "2", "3", "9"]
     sessions = jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
     assert sorted((r.user_id, r.events) for r in sessions.collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_rows_far_behind_the_latest_event_are_passed_on(spark, tmp_dir):
+    """Each file is a batch of its own; one has a wrong time far in the future, the last ones are weeks behind."""
+    old, now, wrong = "2019-09-01 10:00:00 UTC", "2019-10-04 10:00:00 UTC", "2091-10-04 10:00:00 UTC"
+    for batch in ([(now, "1"), (None, "9")], [(wrong, "2"), (None, "9")], [(old, "3"), (now, "4")], [(old, "3"), (old, None)]):
+        events(spark, *batch).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        run_to_end(jobs.start_dedupe_events(table_stream(spark, f"{tmp_dir}/in", 1), f"{tmp_dir}/out", f"{tmp_dir}/c"))
+    got = sorted((str(r.event_time), str(r.user_id)) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+    assert got == sorted([(now, "1"), ("None", "9"), (wrong, "2"), (old, "3"), (now, "4"), (old, "None")])

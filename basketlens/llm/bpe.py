@@ -8,7 +8,6 @@ it, until no word has a known pair left.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import unicodedata
@@ -17,7 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +61,8 @@ class BpeTokenizer:
         keys = left << 32 | right
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], order, made
-        self.known: dict[str, tuple[int, str, str]] = {}
+        #: Ids of known pieces as 32-bit integers.
+        self.known: dict[str, bytes] = {}
 
     def merge_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and the number for each word."""
@@ -128,22 +130,22 @@ class BpeTokenizer:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         if not self.known:
-            self.known = {t: (1, str(i), t) for t, i in self.added.items()}
+            self.known = {t: np.int32(i).tobytes() for t, i in self.added.items()}
         new = list(pieces.difference(self.known))
         words = [self.words.findall(p) for p in new]
         flat = [w for ws in words for w in ws]
         if not flat:
             return
         ids, counts = self.merge_words(flat)
-        numbers, tokens = list(map(str, ids.tolist())), self.tokens[ids].tolist()
+        data = ids.astype(np.int32).tobytes()
         ends = np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum([len(ws) for ws in words])]].tolist()
         for piece, start, end in zip(new, ends, ends[1:], strict=False):
-            self.known[piece] = (end - start, " ".join(numbers[start:end]), " ".join(tokens[start:end]))
+            self.known[piece] = data[4 * start : 4 * end]
 
     def encode(self, text: str) -> list[int]:
         pieces = self.split(text)
         self.learn(set(pieces))
-        return [int(i) for p in pieces for i in self.known[p][1].split()]
+        return np.frombuffer(b"".join([self.known[p] for p in pieces]), np.int32).tolist()
 
     def decode(self, ids: Sequence[int]) -> str:
         """Tokens joined by a space, as a vocabulary without a decoder rule gives them."""
@@ -164,16 +166,16 @@ def _tokenizer(spec: str) -> BpeTokenizer:
     return BpeTokenizer(json.loads(spec))
 
 
+def _broadcast_spec(table: DataFrame, tokenizer_path: str) -> Broadcast[str]:
+    with open(tokenizer_path, encoding="utf-8") as f:
+        return table.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode_documents(
     table: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Digests of every text's token ids and of the text decoded from them.
-
-    Returns ``id_col``, ``n_tokens``, ``ids_sha256`` (decimal ids joined by a
-    space) and ``decoded_sha256``.  NULL and empty texts have no tokens.
-    """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        spec = table.sparkSession.sparkContext.broadcast(f.read())
+    """``id_col`` and ``ids``, the token ids of every text.  NULL and empty texts have none."""
+    spec = _broadcast_spec(table, tokenizer_path)
     rows = table.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"))
     kind = rows.schema[0].dataType.simpleString()
 
@@ -184,17 +186,28 @@ def encode_documents(
                 part = batch.slice(at, 500)
                 texts = [bpe.split(t.as_py()) for t in part.column(1)]
                 bpe.learn(set().union(*texts))
-                n, ids, decoded = [], [], []
-                for pieces in texts:
-                    found = [bpe.known[p] for p in pieces]
-                    n.append(sum(f[0] for f in found))
-                    ids.append(_sha256(" ".join([f[1] for f in found])))
-                    decoded.append(_sha256(" ".join([f[2] for f in found])))
-                columns = [part.column(0), pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+                data = [b"".join([bpe.known[p] for p in pieces]) for pieces in texts]
+                ends = np.cumsum([0, *map(len, data)]) // 4
+                ids = pa.array(np.frombuffer(b"".join(data), np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], [id_col, "ids"])
 
-    return rows.mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, ids array<int>")
 
 
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def decode_documents(table: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
+    """``table`` with ``decoded``, the text that the token ids of ``ids_col`` stand for."""
+    spec = _broadcast_spec(table, tokenizer_path)
+    schema = table.withColumn("decoded", F.lit(None).cast("string")).schema
+    at_ids = table.columns.index(ids_col)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = pa.array(_tokenizer(spec.value).tokens.tolist(), pa.string())
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [pc.binary_join(pa.ListArray.from_arrays([0, len(i)], tokens.take(i.values)), " ")[0].as_py()
+                         if i.is_valid else None for i in part.column(at_ids)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.names)
+
+    return table.mapInArrow(decode, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.bpe import encode_documents
+from basketlens.llm.bpe import decode_documents, encode_documents
 from basketlens.llm.embedding_join import near_duplicate_vectors
 from basketlens.llm.exact_dedup import copy_groups
 from basketlens.llm.jaccard_join import near_duplicate_texts
@@ -81,12 +81,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return encode_corpus(_table(spark, data_dir, "documents"))
+    return encode_corpus(_table(spark, data_dir, "documents")).drop("ids")
 
 
 def encode_corpus(docs: DataFrame) -> DataFrame:
-    """Token digests of ``docs`` with the lower-casing word vocabulary."""
-    return encode_documents(docs, _tokenizer_file(WORD_BPE))
+    """Token ids of ``docs`` with the lower-casing word vocabulary, their number, and digests.
+
+    ``ids_sha256`` is of the decimal ids joined by a space, ``decoded_sha256``
+    of the text decoded from them.
+    """
+    path = _tokenizer_file(WORD_BPE)
+    return decode_documents(encode_documents(docs, path), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids",
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of every document."""
+    """Token ids of every document, with their number and digests."""
     long_rows(spark)
     return encode_corpus(docs)
 

@@ -15,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.bpe import BpeTokenizer, encode_documents
+from basketlens.llm.bpe import BpeTokenizer
 from basketlens.llm.exact_dedup import copy_groups, drop_copies
 from basketlens.llm.main_text import extract_main_text, main_text
 from basketlens.llm.quality import quality_report
+from basketlens.llm.queries import encode_corpus
 from basketlens.llm.source_mix import mix_sources, mixed_rows
 from basketlens.llm.toxicity import FuzzyLexicon, drop_toxic, learn_terms, toxicity_report
 from basketlens.llm.training_order import _encoding, read_slots, training_slots, write_training_shards
@@ -41,11 +42,12 @@ def test_bpe_equals_the_reference_library(spark):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     with open(VOCABULARY, encoding="utf-8") as f:
         own = BpeTokenizer(json.load(f))
-    got = {r.doc_id: r for r in encode_documents(table(spark, TEXTS), VOCABULARY).collect()}
+    got = {r.doc_id: r for r in encode_corpus(table(spark, TEXTS)).collect()}
     for i, text in enumerate(TEXTS):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         assert own.encode(text or "") == ids and own.decode(ids) == decoded
+        assert got[i].ids == ids
         digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded)]
         assert [got[i].n_tokens, got[i].ids_sha256, got[i].decoded_sha256] == [len(ids), *digests]
 

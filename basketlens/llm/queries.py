@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from basketlens.llm.bpe import decode_documents, encode_documents
 from basketlens.llm.embedding_join import near_duplicate_vectors
 from basketlens.llm.exact_dedup import copy_groups
+from basketlens.llm.hard_negatives import hard_negatives
 from basketlens.llm.jaccard_join import near_duplicate_texts
+from basketlens.llm.labelled import in_fold
+from basketlens.llm.language_model import score_texts
 from basketlens.llm.main_text import extract_main_text
+from basketlens.llm.periodic_runs import find_periodic_runs
 from basketlens.llm.quality import quality_report
 from basketlens.llm.source_mix import mix_sources
 from basketlens.llm.toxicity import toxicity_report
@@ -124,3 +128,35 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "warc")
     write_archives(_table(spark, data_dir, "pages"), path, min_bytes=1000)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word-pair model; a fifth of them doesn't train it."""
+    held_out = in_fold("doc_id", folds=5, fold=1)
+    scores = score_texts(_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the five best positives of every hundredth vector."""
+    return hard_negatives(vectors, anchors="vec_id % 100 = 0", positives=5, negatives=10, band=(30, 90))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one that repeats most, and digests.
+
+    Of runs that repeat equally often the first counts, then that of the
+    smaller period.  ``runs_sha256`` is of one line ``start,length,period`` for
+    each run, ``collapsed_sha256`` of the text without the repeats.
+    """
+    most = F.aggregate(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.try_element_at("runs", F.lit(1)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = find_periodic_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

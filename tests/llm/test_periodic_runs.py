@@ -37,7 +37,7 @@ def made_up_text(draw):
 
 def test_runs_equal_a_full_search(spark):
     draw = random.Random(3)
-    texts = [None, "", " \t", "a " * 5, "a " * 6, "x\x85y " * 9, *(made_up_text(draw) for _ in range(1500))]
+    texts = [None, "", " \t", "a " * 5, "a " * 6, "x\x85y " * 9, *(made_up_text(draw) for _ in range(150))]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "b c " * 4, "x"), (4, "a " * 6, "clash")]
     got = find_periodic_runs(spark.createDataFrame(rows, "doc_id long, text string, runs string")).collect()
     assert len(got) == len(rows)

@@ -31,7 +31,7 @@ from basketlens.llm.tables import materialize, small_batches
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens in a batch and keys in a bucket, about.
-BATCH_TOKENS, BUCKET_KEYS = 4_000_000, 2_000_000
+BATCH_TOKENS, BUCKET_KEYS = 2_000_000, 2_000_000
 #: Ends every text and precedes its first word; no word holds a blank.
 END = b" "
 #: Rows that meet in a batch: its texts, then totals of its words, pairs and first words.
@@ -288,12 +288,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, b in whole(batches):
                 b.find_pairs()
-                words, pairs = np.abs(b.totals[WORDS][0])[b.words], np.abs(b.totals[PAIRS][0])[b.pair]
-                seen, kept, covered = (np.abs(t)[b.before] for t in b.totals[FIRSTS])
+                words, pairs = np.abs(b.totals[WORDS][0]), np.abs(b.totals[PAIRS][0])
+                seen, kept, covered = (np.abs(t)[b.first] for t in b.totals[FIRSTS])
+                follows = np.log10(model.follows(pairs, words[b.second], seen, kept, covered))
                 starts = np.cumsum(b.sizes) - b.sizes
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (words > 0).astype(np.int64), np.log10(model.base(words)), np.log10(model.follows(pairs, words, seen, kept, covered))
-                )]
+                known, base = (words > 0).astype(np.int64), np.log10(model.base(words))
+                sums = [np.add.reduceat(x[at], starts) for x, at in ((known, b.words), (base, b.words), (follows, b.pair))]
                 columns = [pa.array(b.ids, id_type), pa.array(b.sizes), pa.array(sums[0]), pa.array(np.full(len(b.sizes), model.tokens)), *map(pa.array, sums[1:])]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, *SCORES])
 

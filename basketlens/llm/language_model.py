@@ -15,7 +15,7 @@ for them everywhere.  Totals and batches are written tables.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -112,7 +112,7 @@ class _Batch:
                 totals[kind].append([_unpack(d, np.float64) for d in data])
         self.totals = {k: [np.concatenate(c) for c in zip(*parts, strict=True)] for k, parts in totals.items()}
         end = np.searchsorted(self.keys, np.uint64(xxhash.xxh3_64_intdigest(END)))
-        self.before = np.r_[end, self.words[:-1]]
+        self.before = np.r_[np.int32(end), self.words[:-1]]
         self.counted = np.repeat(self.trains, self.sizes)
 
     def find_pairs(self) -> None:
@@ -136,25 +136,34 @@ def _by_batch(texts: DataFrame, *totals: DataFrame) -> DataFrame:
     return rows.repartition("batch").sortWithinPartitions("batch", "kind", "bucket") if totals else rows
 
 
-def _totals(rows: DataFrame, keys: int) -> DataFrame:
-    """Totals of every key over all batches, sent back to the batches that have it.
+def _each_batch(make: Callable[[int, _Batch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``make`` for one batch after the other; none stays in memory while the next is read."""
 
-    ``rows`` are batch, sorted ``keys`` and ``values``, lists of numbers in the
-    same order.  The first total of a key is negative for all batches but the
-    first one.  ``tally`` counts the keys of a bucket by their first total: all
-    above 0, then those of 1, 2, ...; its first entry is the sum.
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby(_rows(batches), key=lambda r: r[0]):
+            yield from make(number, _Batch(rows))
+
+    return every
+
+
+def _totals(rows: DataFrame, count: Callable[[_Batch], tuple], keys: int) -> DataFrame:
+    """Totals of every key over all batches in ``rows``, sent back to the batches that have it.
+
+    ``count`` gives the sorted keys of a batch and lists of numbers in the same
+    order.  The first total of a key is negative for all batches but the first
+    one.  ``tally`` counts the keys of a bucket by their first total: all above
+    0, then those of 1, 2, ...; its first entry is the sum.
     """
     buckets = max(1, math.ceil(keys / BUCKET_KEYS))
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     names = ["bucket", "batch", "keys", "data"]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, keys, values in _rows(batches):
-            keys, values = _unpack_keys(keys), [_unpack(v, np.float64) for v in values]
-            for bucket, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys, edges).tolist(), len(keys)])):
-                if b > a:
-                    row = [[bucket], [batch], [_pack_keys(keys[a:b])], [[_pack(v[a:b]) for v in values]]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types, strict=True)], names)
+    def deal(number: int, batch: _Batch) -> Iterator[pa.RecordBatch]:
+        keys, *values = count(batch)
+        for bucket, (a, b) in enumerate(pairwise([0, *np.searchsorted(keys, edges).tolist(), len(keys)])):
+            if b > a:
+                row = [[bucket], [number], [_pack_keys(keys[a:b])], [[_pack(v[a:b].astype(np.float64)) for v in values]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types, strict=True)], names)
 
     types = [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.binary())]
 
@@ -175,7 +184,7 @@ def _totals(rows: DataFrame, keys: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "batch", "data", "tally"])
                 tally = [0] * len(tally)
 
-    dealt = rows.mapInArrow(deal, "bucket int, batch long, keys binary, data array<binary>")
+    dealt = rows.mapInArrow(_each_batch(deal), "bucket int, batch long, keys binary, data array<binary>")
     dealt = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", "batch")
     return materialize(dealt.mapInArrow(total, "bucket int, batch long, data array<binary>, tally array<long>"), "key-totals")
 
@@ -253,54 +262,41 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     with small_batches(spark, 500):
         texts = materialize(_numbered(docs, F.coalesce(training, F.lit(False)), id_col, text_col), "numbered-texts")
     tokens, words = texts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    sent = "batch long, keys binary, values array<binary>"
-
-    def send(batch: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([batch]), pa.array([_pack_keys(keys)], pa.binary()), pa.array([[_pack(v.astype(np.float64)) for v in values]])]
-        return pa.RecordBatch.from_arrays(columns, ["batch", "keys", "values"])
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Batch]]:
-        for number, rows in groupby(_rows(batches), key=lambda r: r[0]):
-            yield number, _Batch(rows)
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, b in whole(batches):
-            yield send(number, b.keys, np.bincount(b.words, b.counted, len(b.keys)))
+    def count_words(b: _Batch) -> tuple:
+        return b.keys, np.bincount(b.words, b.counted, len(b.keys))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, b in whole(batches):
-            b.find_pairs()
-            yield send(number, b.pair_keys, np.bincount(b.pair, b.counted, len(b.pair_keys)))
+    def count_pairs(b: _Batch) -> tuple:
+        b.find_pairs()
+        return b.pair_keys, np.bincount(b.pair, b.counted, len(b.pair_keys))
 
     with small_batches(spark, 1):
-        word_totals = _totals(_by_batch(texts).mapInArrow(count_words, sent), words)
-        pair_totals = _totals(_by_batch(texts).mapInArrow(count_pairs, sent), tokens // 2)
+        word_totals = _totals(_by_batch(texts), count_words, words)
+        pair_totals = _totals(_by_batch(texts), count_pairs, tokens // 2)
         model = BackoffModel(_tally(word_totals), _tally(pair_totals))
 
-        def sum_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, b in whole(batches):
-                b.find_pairs()
-                # Negative totals belong to a batch before this one.
-                count, word = np.maximum(b.totals[PAIRS][0], 0), model.word(np.abs(b.totals[WORDS][0]))
-                values = (count, model.kept(count, model.pair_kept), np.where(count > 0, word[b.second], 0))
-                yield send(number, b.keys, *(np.bincount(b.first, v, len(b.keys)) for v in values))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, b in whole(batches):
-                b.find_pairs()
-                words, pairs = np.abs(b.totals[WORDS][0]), np.abs(b.totals[PAIRS][0])
-                seen, kept, covered = (np.abs(t)[b.first] for t in b.totals[FIRSTS])
-                follows = np.log10(model.follows(pairs, words[b.second], seen, kept, covered))
-                starts = np.cumsum(b.sizes) - b.sizes
-                known, base = (words > 0).astype(np.int64), np.log10(model.base(words))
-                sums = [np.add.reduceat(x[at], starts) for x, at in ((known, b.words), (base, b.words), (follows, b.pair))]
-                columns = [pa.array(b.ids, id_type), pa.array(b.sizes), pa.array(sums[0]), pa.array(np.full(len(b.sizes), model.tokens)), *map(pa.array, sums[1:])]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, *SCORES])
+        def sum_firsts(b: _Batch) -> tuple:
+            b.find_pairs()
+            # Negative totals belong to a batch before this one.
+            count, word = np.maximum(b.totals[PAIRS][0], 0), model.word(np.abs(b.totals[WORDS][0]))
+            values = (count, model.kept(count, model.pair_kept), np.where(count > 0, word[b.second], 0))
+            return b.keys, *(np.bincount(b.first, v, len(b.keys)) for v in values)
+
+        def score(_: int, b: _Batch) -> Iterator[pa.RecordBatch]:
+            b.find_pairs()
+            words, pairs = np.abs(b.totals[WORDS][0]), np.abs(b.totals[PAIRS][0])
+            seen, kept, covered = (np.abs(t)[b.first] for t in b.totals[FIRSTS])
+            follows = np.log10(model.follows(pairs, words[b.second], seen, kept, covered))
+            starts = np.cumsum(b.sizes) - b.sizes
+            known, base = (words > 0).astype(np.int64), np.log10(model.base(words))
+            sums = [np.add.reduceat(x[at], starts) for x, at in ((known, b.words), (base, b.words), (follows, b.pair))]
+            columns = [pa.array(b.ids, id_type), pa.array(b.sizes), pa.array(sums[0]), pa.array(np.full(len(b.sizes), model.tokens)), *map(pa.array, sums[1:])]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, *SCORES])
 
         id_type, kind = _arrow_type(docs.select(id_col)), docs.select(id_col).schema[0].dataType.simpleString()
-        first_totals = _totals(_by_batch(texts, word_totals, pair_totals).mapInArrow(sum_firsts, sent), words)
+        first_totals = _totals(_by_batch(texts, word_totals, pair_totals), sum_firsts, words)
         scores = ", ".join(f"{c} {'double' if 'score' in c else 'long'}" for c in SCORES)
-        found = _by_batch(texts, word_totals, pair_totals, first_totals).mapInArrow(score, f"`{id_col}` {kind}, {scores}")
+        found = _by_batch(texts, word_totals, pair_totals, first_totals).mapInArrow(_each_batch(score), f"`{id_col}` {kind}, {scores}")
         return materialize(found, "text-scores")
 
 

@@ -107,13 +107,14 @@ class BpeTokenizer:
     def split(self, text: str) -> list[str]:
         """Pieces of ``text`` between white space, in the vocabulary's normal form.
 
-        Strings of added tokens are pieces of their own.
+        Strings of added tokens are pieces of their own, marked by a blank
+        before them: in capitals they are ordinary text.
         """
         if self.special is None or not self.special.search(text):
             return self._pieces(text)
         pieces, at = [], 0
         for m in self.special.finditer(text):
-            pieces += [*self._pieces(text[at : m.start()]), m[0]]
+            pieces += [*self._pieces(text[at : m.start()]), " " + m[0]]
             at = m.end()
         return pieces + self._pieces(text[at:])
 
@@ -130,7 +131,7 @@ class BpeTokenizer:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         if not self.known:
-            self.known = {t: np.int32(i).tobytes() for t, i in self.added.items()}
+            self.known = {" " + t: np.int32(i).tobytes() for t, i in self.added.items()}
         new = list(pieces.difference(self.known))
         words = [self.words.findall(p) for p in new]
         flat = [w for ws in words for w in ws]
@@ -172,15 +173,22 @@ def _broadcast_spec(table: DataFrame, tokenizer_path: str) -> Broadcast[str]:
 
 
 def encode_documents(
-    table: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
+    table: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
 ) -> DataFrame:
-    """``id_col`` and ``ids``, the token ids of every text.  NULL and empty texts have none."""
+    """``id_col`` and ``ids``, the token ids of every text.
+
+    With ``decode``, the ids are turned back into text at once, as ``decoded``;
+    a second Python step would hold the vocabulary again.  NULL and empty texts
+    have no ids and decode to an empty text.  Repeated rows give a row each, an
+    empty table none.  Texts are encoded whole; one must fit in a task's memory.
+    """
     spec = _broadcast_spec(table, tokenizer_path)
     rows = table.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"))
     kind = rows.schema[0].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(spec.value)
+        tokens = pa.array(bpe.tokens.tolist(), pa.string()) if decode else None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -190,14 +198,25 @@ def encode_documents(
                 ends = np.cumsum([0, *map(len, data)]) // 4
                 ids = pa.array(np.frombuffer(b"".join(data), np.int32))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], [id_col, "ids"])
+                decoded = {"decoded": _texts(lists, tokens)} if decode else {}
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, *decoded.values()], [id_col, "ids", *decoded])
+
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, ids array<int>" + ", decoded string" * decode)
 
-    return rows.mapInArrow(encode, f"`{id_col}` {kind}, ids array<int>")
+
+def _texts(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
+    """The tokens of each list joined by a blank; NULL for NULL."""
+    one = [pc.binary_join(pa.ListArray.from_arrays([0, len(i)], tokens.take(i.values)), " ")[0].as_py() if i.is_valid else None for i in ids]
+    return pa.array(one, pa.string())
 
 
 def decode_documents(table: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
-    """``table`` with ``decoded``, the text that the token ids of ``ids_col`` stand for."""
+    """``table`` with ``decoded``, the text that the token ids of ``ids_col`` stand for; NULL for NULL.
+
+    A column ``decoded`` of the table is replaced.
+    """
     spec = _broadcast_spec(table, tokenizer_path)
+    table = table.drop("decoded")
     schema = table.withColumn("decoded", F.lit(None).cast("string")).schema
     at_ids = table.columns.index(ids_col)
 
@@ -206,8 +225,6 @@ def decode_documents(table: DataFrame, tokenizer_path: str, ids_col: str = "ids"
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [pc.binary_join(pa.ListArray.from_arrays([0, len(i)], tokens.take(i.values)), " ")[0].as_py()
-                         if i.is_valid else None for i in part.column(at_ids)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(part.column(at_ids), tokens)], schema.names)
 
     return table.mapInArrow(decode, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.bpe import decode_documents, encode_documents
+from basketlens.llm.bpe import encode_documents
 from basketlens.llm.embedding_join import near_duplicate_vectors
 from basketlens.llm.exact_dedup import copy_groups
 from basketlens.llm.hard_negatives import hard_negatives
@@ -94,8 +94,7 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
     ``ids_sha256`` is of the decimal ids joined by a space, ``decoded_sha256``
     of the text decoded from them.
     """
-    path = _tokenizer_file(WORD_BPE)
-    return decode_documents(encode_documents(docs, path), path).select(
+    return encode_documents(docs, _tokenizer_file(WORD_BPE), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "ids",

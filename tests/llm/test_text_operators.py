@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.bpe import BpeTokenizer
+from basketlens.llm.bpe import BpeTokenizer, decode_documents, encode_documents
 from basketlens.llm.exact_dedup import copy_groups, drop_copies
 from basketlens.llm.main_text import extract_main_text, main_text
 from basketlens.llm.quality import quality_report
@@ -29,7 +29,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = [
     None, "", " \n\t", "Hello  world's end", "aaa aaaa aaaaaaaaa", "ΟΔΥΣΣΕΥΣ İstanbul é ﬁ ½", "<|endoftext|> hi<|startoftext|>",
-    "日本語 🎉🎉 a\x00b\x1fc", "ab" * 4000, "it's they'LL '''re 123", "same", "same", "x\x85y ​z",
+    "日本語 🎉🎉 a\x00b\x1fc", "ab" * 4000, "<|ENDOFTEXT|> a <|EndOfText|><|endoftext|>A", "it's they'LL '''re 123", "same", "same", "x\x85y ​z",
 ]
 
 
@@ -52,6 +52,14 @@ def test_bpe_equals_the_reference_library(spark):
         assert [got[i].n_tokens, got[i].ids_sha256, got[i].decoded_sha256] == [len(ids), *digests]
 
 
+def test_ids_decode_alike_in_a_step_of_their_own(spark):
+    docs = table(spark, [*TEXTS, *TEXTS[:3]])
+    both = encode_documents(docs, VOCABULARY, decode=True)
+    again = decode_documents(both, VOCABULARY)
+    assert sorted(map(str, again.collect())) == sorted(map(str, both.collect()))
+    assert encode_corpus(docs.limit(0)).count() == 0
+
+
 def test_one_row_of_equal_texts_stays(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (3, None), (4, ""), (None, "b"), (5, "a ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -31,7 +31,7 @@ from basketlens.llm.tables import materialize, small_batches
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens in a batch and keys in a bucket, about.
-BATCH_TOKENS, BUCKET_KEYS = 2_000_000, 2_000_000
+BATCH_TOKENS, BUCKET_KEYS = 1_500_000, 1_000_000
 #: Ends every text and precedes its first word; no word holds a blank.
 END = b" "
 #: Rows that meet in a batch: its texts, then totals of its words, pairs and first words.
@@ -117,15 +117,16 @@ class _Batch:
 
     def find_pairs(self) -> None:
         """Distinct pairs in the order of their hashes, and the pair of every token."""
-        codes, self.pair = np.unique(self.before.astype(np.int64) * len(self.keys) + self.words, return_inverse=True)
-        first, second = codes // len(self.keys), codes % len(self.keys)
+        codes, pair = np.unique(self.before.astype(np.int64) * len(self.keys) + self.words, return_inverse=True)
+        first, second = (codes // len(self.keys)).astype(np.int32), (codes % len(self.keys)).astype(np.int32)
+        del codes
         hashes = self.keys[first] * np.uint64(0x9E3779B97F4A7C15) ^ (self.keys[second] + (self.keys[first] >> np.uint64(31)))
         hashes *= np.uint64(0xBF58476D1CE4E5B9)
         hashes ^= hashes >> np.uint64(32)
         order = np.argsort(hashes)
-        place = np.empty_like(order)
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        self.pair, self.pair_keys, self.first, self.second = place[self.pair], hashes[order], first[order], second[order]
+        self.pair, self.pair_keys, self.first, self.second = place[pair], hashes[order], first[order], second[order]
 
 
 def _by_batch(texts: DataFrame, *totals: DataFrame) -> DataFrame:

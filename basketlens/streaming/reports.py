@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.plans.sql_common import PAYMENTS_TYPED_SQL as _TX
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
-from basketlens.streaming import jobs
+from basketlens.streaming import carts, jobs
 from basketlens.streaming.sources import BatchLog, run_to_end, table_stream
 from basketlens.sources.workspace import work_path
 
@@ -79,6 +79,22 @@ def stream_fraud_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFram
     return log.latest(spark, ["customer_id", "alert_time"])
 
 
+def stream_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in the cart for 24 hours, neither bought nor removed."""
+    root = work_path(spark, "stream_cart_reminders")
+    tables = carts.reminder_tables(f"{root}/tables")
+    run_to_end(carts.start_cart_reminders(_events(spark, data_dir), tables, f"{root}/checkpoint"))
+    return tables.read(spark)
+
+
+def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the cart event before it and the wait between them."""
+    root = work_path(spark, "stream_cart_to_purchase")
+    tables = carts.wait_tables(f"{root}/tables")
+    run_to_end(carts.start_cart_to_purchase(_events(spark, data_dir), tables, f"{root}/checkpoint"))
+    return tables.read(spark)
+
+
 # DuckDB statements of the final results, over views named like the tables.
 
 STREAM_HOURLY_REVENUE_SQL = f"""
@@ -129,3 +145,22 @@ n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
 FROM n GROUP BY user_id, sid
 """
+
+STREAM_CART_REMINDERS_SQL = f"""
+WITH ev AS (SELECT *, event_type = 'cart' AS carted, contains(event_type, 'purchase') OR contains(event_type, 'remove_from_cart') AS ended
+            FROM ({_EV}) WHERE event_time IS NOT NULL)
+SELECT DISTINCT user_id, product_id, event_time AS cart_time FROM ev c
+WHERE carted AND event_time + INTERVAL 24 HOUR <= (SELECT max(event_time) FROM ev)
+  AND NOT EXISTS (FROM ev n WHERE n.user_id = c.user_id AND n.product_id = c.product_id
+                  AND n.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 24 HOUR
+                  AND (n.ended OR (n.carted AND n.event_time > c.event_time)))
+"""
+
+STREAM_CART_TO_PURCHASE_SQL = f"""
+WITH ev AS (SELECT * FROM ({_EV}) WHERE event_time IS NOT NULL),
+m AS (SELECT p.user_id, p.product_id, p.event_time AS purchase_time, max(c.event_time) AS cart_time
+      FROM ev p LEFT JOIN ev c ON c.event_type = 'cart' AND c.user_id = p.user_id AND c.product_id = p.product_id
+       AND c.event_time BETWEEN p.event_time - INTERVAL 168 HOUR AND p.event_time
+      WHERE contains(p.event_type, 'purchase') GROUP BY ALL)
+SELECT *, date_diff('second', cart_time, purchase_time) AS wait_seconds FROM m
+"""

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.plans import behaviour_reports, fraud_reports, jobs, loading, rfm_state, sales_reports
+from basketlens.plans import behaviour_reports, fraud_reports, jobs, loading, product_reports, purge, rfm_state, sales_reports
 from basketlens.streaming import reports as stream_reports
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
-MODULES = (behaviour_reports, sales_reports, fraud_reports, loading, rfm_state, stream_reports, jobs)
+MODULES = (behaviour_reports, sales_reports, fraud_reports, loading, rfm_state, stream_reports, jobs, product_reports, purge)
 
 CASES = [
     (module, name[: -len("_SQL")].lower())

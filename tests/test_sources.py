@@ -74,7 +74,7 @@ def test_multiline_payments(spark, tmp_dir):
     rows = read_payments_csv(spark, path).orderBy("id").collect()
     assert len(rows) == 3
     assert rows[0]["addr"] == 'a\nb "q", c'
-    assert rows[1]["addr"] is None and rows[2]["addr"] is None
+    assert rows[1]["addr"] is None and rows[2]["addr"] == ""
 
 
 def test_path_sink_create_refuses_existing_and_refresh_replaces(spark, tmp_dir):

@@ -8,14 +8,13 @@ folder and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import prepare, upkeep
 from basketlens.plans import inputs
-from basketlens.plans.merge_log import MERGE_NO, MergeLog
 from basketlens.plans.sql_common import ORDER_LINES_TYPED_SQL as _OL
 from basketlens.plans.sql_common import PAYMENTS_TYPED_SQL as _TX
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
@@ -245,37 +244,37 @@ PAYMENT_CORRECTIONS_SQL = (
 
 
 class KeyedTable:
-    """A table of one current row per key, kept by merging later deliveries.
+    """A table of one current row per key, kept by merging slices of deliveries.
 
-    ``merge`` writes only the batch's newest row per key.  ``read`` takes each
-    key's row from the latest merge that has one, so a read costs one shuffle
-    of the merged rows.  ``compact`` writes the current rows as one merge that
-    stands for all before it; run it when reads get slow.  Merging the latest
-    batch again changes nothing.
+    Every slice is a partition with its newest row per key and the place of
+    that row in the deliveries.  Reading takes the latest delivery of each key,
+    so slices may come in any order, and merging one again replaces its
+    partition and changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.log = MergeLog(spark, path)
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, key: str, order_by: Sequence[str]):
+        self.spark, self.path, self.key, self.order_by = spark, path, key, order_by
 
-    def merge(self, batch: DataFrame, order_by: list[str]) -> None:
-        """Replace or add the last row, in ``order_by`` order, of every key in ``batch``."""
-        self.log.add(upkeep.latest_per_key(batch, self.key, order_by).drop(*order_by))
+    def merge(self, slice_name: str | int, rows: DataFrame) -> None:
+        """Update the keys of ``rows`` and add new ones."""
+        placed = rows.withColumns({c: F.struct(*self.order_by) for c in ("delivered", "_order")}).drop(*self.order_by)
+        upkeep.latest_per_key(placed, self.key, ["_order"]).write.mode("overwrite").parquet(f"{self.path}/slice={slice_name}")
 
     def read(self) -> DataFrame:
-        merged = self.log.read()
-        if merged is None:
-            raise ValueError("no batch has been merged")
-        return upkeep.latest_per_key(merged, self.key, [MERGE_NO])
+        return upkeep.latest_per_key(self.spark.read.parquet(self.path).drop("slice"), self.key, ["delivered"])
 
-    def compact(self) -> None:
-        self.log.add(self.read(), replaces=True)
+
+def in_slices(raw: DataFrame, slices: int = 3) -> list[DataFrame]:
+    """Rows with arrival columns in so many slices, about in stored order."""
+    rows = (raw.agg(F.max("_arrival_row")).first()[0] or 0) + 1
+    return [raw.where(F.floor(F.col("_arrival_row") * slices / rows) == i) for i in range(slices)]
 
 
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per transaction id: the last stored delivery wins."""
-    table = KeyedTable(spark, work_path(spark, "upsert_payments"), "Transaction_ID")
-    table.merge(inputs.raw_table(spark, data_dir, "payments", arrival=True), list(ARRIVAL_COLUMNS))
+    """One current row per transaction id, from slices merged one after the other: the last delivery wins."""
+    table = KeyedTable(spark, work_path(spark, "upsert_payments"), "Transaction_ID", ARRIVAL_COLUMNS)
+    for i, rows in enumerate(in_slices(inputs.raw_table(spark, data_dir, "payments", arrival=True))):
+        table.merge(i, rows)
     return table.read()
 
 

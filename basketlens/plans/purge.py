@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 from basketlens.plans import inputs
 from basketlens.plans.loading import write_shop_events
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
-from basketlens.sources.workspace import work_path
+from basketlens.sources.workspace import is_written, work_path
 
 CRAWLER = 399977123
 
 
-def _finished(spark: SparkSession, table: str) -> bool:
-    """Whether a write of ``table`` came to its end."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
-
-
 def purge_users(spark: SparkSession, table_path: str, quarantine_path: str, user_ids: Iterable[int], run_path: str) -> DataFrame:
     """Remove all rows of ``user_ids`` from the day-partitioned table and the quarantine.
 
@@ -32,20 +26,20 @@ def purge_users(spark: SparkSession, table_path: str, quarantine_path: str, user
     removed_rows and kept_rows of the whole purge.
     """
     counts, kept_days, kept_aside, done = (f"{run_path}/{name}" for name in ("counts", "events", "quarantine", "done"))
-    if _finished(spark, done):
+    if is_written(spark, done):
         return spark.read.parquet(counts)
     # A NULL user is none of those asked for.
     theirs = F.coalesce(F.col("user_id").isin(list(user_ids)), F.lit(False))
-    if not _finished(spark, counts):
+    if not is_written(spark, counts):
         numbers = [F.count_if(theirs).alias("removed_rows"), F.count_if(~theirs).alias("kept_rows")]
         aside = spark.read.parquet(quarantine_path).groupBy(F.lit(None).cast("date").alias("event_date")).agg(*numbers)
         spark.read.parquet(table_path).groupBy("event_date").agg(*numbers).union(aside).write.mode("overwrite").parquet(counts)
     affected = spark.read.parquet(counts).where("removed_rows > 0").select("event_date", "kept_rows").collect()
     days = [row.event_date for row in affected if row.event_date]
-    if not _finished(spark, kept_days):
+    if not is_written(spark, kept_days):
         kept = spark.read.parquet(table_path).where(F.col("event_date").isin(days) & ~theirs)
         kept.write.mode("overwrite").partitionBy("event_date").parquet(kept_days)
-    if not _finished(spark, kept_aside):
+    if not is_written(spark, kept_aside):
         spark.read.parquet(quarantine_path).where(~theirs).write.mode("overwrite").parquet(kept_aside)
     schema = spark.read.parquet(table_path).schema
     replace_days(spark.read.schema(schema).parquet(kept_days), table_path)

@@ -6,8 +6,8 @@ Reading combines the totals of all slices by max, sum and sum and derives
 scores and tiers, so they always equal a full recomputation over every merged
 event.
 
-The merge log names the sources of each slice.  A merge that stops half-way
-leaves the table as it was, and a rerun neither skips nor doubles a source.
+Each slice is a partition of its own.  One that is complete is skipped by a
+rerun, one that a merge left unfinished is replaced.
 """
 
 from __future__ import annotations
@@ -20,53 +20,40 @@ from pyspark.sql import functions as F
 from basketlens.operators import behaviour
 from basketlens.plans import inputs
 from basketlens.plans.behaviour_reports import RFM_SCORES_SQL
-from basketlens.plans.merge_log import MergeLog
-from basketlens.sources.workspace import work_path
+from basketlens.plans.loading import in_slices
+from basketlens.sources.workspace import is_written, work_path
 
 
 class RfmTable:
-    """RFM totals per user and merged slice under ``root``."""
+    """RFM totals per user and merged slice under ``path``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.log = MergeLog(spark, root)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-    def merge(self, source: str, events: DataFrame) -> bool:
-        """Merge the typed events of ``source``; False if it was merged before."""
-        if source in self.log.sources():
+    def merge(self, slice_name: str | int, events: DataFrame) -> bool:
+        """Merge the typed events of a slice; False if it was merged before."""
+        part = f"{self.path}/slice={slice_name}"
+        if is_written(self.spark, part):
             return False
-        self.log.add(behaviour.rfm_totals(events), [source])
+        behaviour.rfm_totals(events).write.mode("overwrite").parquet(part)
         return True
 
-    def merge_files(self, paths: list[str]) -> list[str]:
-        """Merge those Parquet files of raw events that are new, as one slice; return them."""
-        new = sorted(set(paths) - self.log.sources())
-        if new:
-            self.log.add(behaviour.rfm_totals(inputs.type_shop_events(self.spark.read.parquet(*new))), new)
-        return new
-
     def totals(self) -> DataFrame:
-        merged = self.log.read()
-        if merged is None:
-            raise ValueError("no slice has been merged")
-        return merged.groupBy("user_id").agg(
+        return self.spark.read.parquet(self.path).groupBy("user_id").agg(
             F.max("last_date").alias("last_date"),
             F.sum("frequency").alias("frequency"),
             F.sum("spend").alias("spend"),
         )
 
-    def compact(self) -> None:
-        """Write the totals as one slice that stands for all before it."""
-        self.log.add(self.totals(), replaces=True)
-
     def scores(self, as_of: str | dt.date = "2019-12-01") -> DataFrame:
         return behaviour.rfm_from_totals(self.totals(), as_of)
 
 
 def rfm_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores read from a table into which the stored clickstream files were merged."""
+    """RFM scores read from a table into which the clickstream was merged slice by slice."""
     table = RfmTable(spark, work_path(spark, "rfm_scores_upsert"))
-    table.merge_files(inputs.read_table(spark, data_dir, "shop_events").inputFiles())
+    for i, rows in enumerate(in_slices(inputs.raw_table(spark, data_dir, "shop_events", arrival=True))):
+        table.merge(i, inputs.type_shop_events(rows))
     return table.scores()
 
 

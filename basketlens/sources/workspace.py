@@ -39,6 +39,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/basketlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_written(spark: SparkSession, table: str) -> bool:
+    """Whether a write of the files of ``table`` came to its end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 @contextmanager
 def work_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder path for intermediate tables of one run, deleted when the run ends."""

@@ -33,44 +33,32 @@ def _latest(raw):
     return raw.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth", *ARRIVAL_COLUMNS)
 
 
-def test_upsert_in_slices_equals_one_load_and_is_idempotent(spark, tmp_dir):
+def test_upsert_in_slices_equals_one_load(spark, tmp_dir):
     raw = inputs.raw_table(spark, data_dir("odd"), "payments", arrival=True)
-    order = list(ARRIVAL_COLUMNS)
-    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID")
-    for i, part in enumerate(_slices(raw, 3)):
-        table.merge(part, order)
-        table.merge(part, order)  # merging twice changes nothing
-        if i == 1:
-            table.compact()
+    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID", ARRIVAL_COLUMNS)
+    parts = _slices(raw, 3)
+    # An old slice that comes again, later or twice, brings no old row back.
+    for i in (0, 1, 0, 2, 1, 1):
+        table.merge(i, parts[i])
     assert_same_rows(table.read().collect(), _latest(raw).collect())
     assert table.read().count() == raw.select("Transaction_ID").distinct().count()
 
 
-def test_merge_writes_only_its_batch(spark, tmp_dir):
+def test_merge_writes_only_its_slice(spark, tmp_dir):
     raw = inputs.raw_table(spark, data_dir("sf0.001"), "payments", arrival=True)
-    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID")
-    table.merge(raw, list(ARRIVAL_COLUMNS))
-    table.merge(raw.limit(3), list(ARRIVAL_COLUMNS))
-    newest = table.log.entries()[-1]["folder"]
-    assert spark.read.parquet(os.path.join(tmp_dir, "payments", newest)).count() <= 3
+    table = loading.KeyedTable(spark, os.path.join(tmp_dir, "payments"), "Transaction_ID", ARRIVAL_COLUMNS)
+    table.merge("all", raw)
+    table.merge("few", raw.limit(3))
+    assert spark.read.parquet(os.path.join(tmp_dir, "payments", "slice=few")).count() <= 3
 
 
-def test_merge_stopped_before_its_log_entry_can_run_again(spark, tmp_dir):
-    raw = inputs.raw_table(spark, data_dir("sf0.001"), "shop_events")
-    events = inputs.type_shop_events(raw)
+def test_stopped_merge_runs_again(spark, tmp_dir):
+    events = inputs.shop_events(spark, data_dir("sf0.001"))
     table = RfmTable(spark, os.path.join(tmp_dir, "rfm"))
-    # Left behind by merges that stopped: files without an entry, and half an entry.
-    behaviour.rfm_totals(events).write.parquet(os.path.join(tmp_dir, "rfm", "merge-000001-stopped"))
-    os.makedirs(os.path.join(tmp_dir, "rfm", "log"))
-    with open(os.path.join(tmp_dir, "rfm", "log", "merge-000001-stopped.json"), "w", encoding="utf-8") as f:
-        f.write('{"no": 1, "fol')
-    with pytest.raises(ValueError):
-        table.scores()
-    files = raw.inputFiles()
-    assert table.merge_files(files) == sorted(files)
-    assert table.merge_files(files) == []
-    table.compact()
-    assert table.merge_files(files) == []
+    # Left behind by a merge that stopped: files without the mark of a finished write.
+    behaviour.rfm_totals(events).write.parquet(os.path.join(tmp_dir, "rfm", "slice=1"))
+    os.rename(os.path.join(tmp_dir, "rfm", "slice=1", "_SUCCESS"), os.path.join(tmp_dir, "unfinished"))
+    assert table.merge(1, events) and not table.merge(1, events)
     assert_same_rows(table.scores().collect(), behaviour.rfm_scores(events).collect())
 
 

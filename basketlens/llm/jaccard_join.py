@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def most_different(both: int, percent: int) -> int:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one sorted set, for its own band and, near its end, the next.
+    """Signatures of one sorted set, for its own band and those that a similar larger set can be in.
 
     A similar pair belongs to the band of its larger set.  Partitions without
     a shingle give no signature, except for the rare sets with so many that a
@@ -74,7 +75,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     while band_plan(band, percent)[0] > size:
         band -= 1
     out = []
-    for b in (band, band + 1):
+    for b in count(band):
         first, last, parts = band_plan(b, percent)
         if b > band and 100 * size < percent * first:
             break

@@ -50,9 +50,22 @@ def edited_texts(seed=1):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_text_components_equal_brute_force(spark, words, percent):
-    rows = edited_texts()
+def shortened_texts():
+    """Made-up texts of which others hold only a part, down to two fifths of the words."""
+    draw = random.Random(4)
+    texts = []
+    for size in [20, 60, 150, 400] * 15:
+        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        texts += [" ".join(base), " ".join(base[: int(size * draw.uniform(0.4, 1))])]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    ("texts", "words", "percent"),
+    [(edited_texts, 3, 90), (edited_texts, 5, 80), (shortened_texts, 3, 70), (shortened_texts, 3, 60), (shortened_texts, 3, 50)],
+)
+def test_text_components_equal_brute_force(spark, texts, words, percent):
+    rows = texts()
     sets = {i: shingles(t, words) for i, t in rows}
     links = [
         (a, b) for a in sets for b in sets

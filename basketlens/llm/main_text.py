@@ -1,9 +1,11 @@
 """Main-text extraction from web pages by scoring the element tree.
 
 Paragraphs pass points for length and commas to the elements around them,
-discounted by link density.  The best container leads to the article around
-it, which is kept whole; menus, notices, forms, comments and the like are cut
-out by tag and by class name.
+discounted by link density.  The best container leads to the article element
+around it, which is kept whole.  On a page without one, the elements beside the
+container stay if they hold text like an article's, and as long as all of them
+do, those around it as well.  Menus, notices, forms, comments and the like are
+cut out by tag and by class name.
 """
 
 from __future__ import annotations
@@ -27,17 +29,21 @@ MARKUP = re.compile(
 CUT_TAGS = frozenset("nav footer aside form button select menu dialog head object canvas audio video".split())
 #: Names in class, id or role that mark parts around the article.  A whole name counts, made of these words and of
 #: words for places and boxes: "site-footer" does, "has-sidebar" and "related-work" don't.
-_PLACES = (
-    r"(?:[a-z]|js|wp|\d+(?:x\d+)?|site|page|main|global|primary|secondary|top|bottom|left|right|header|inner|outer|post|"
+PLACES = re.compile(
+    r"[a-z]|js|wp|\d+(?:x\d+)?|site|page|main|global|primary|secondary|top|bottom|left|right|header|inner|outer|post|"
     r"article|entry|user|area|bar|box|block|button|buttons|container|content|form|icons?|inline|items?|links?|lists?|"
-    r"message|module|panel|section|slot|text|unit|widgets?|wrap|wrapper|posts|articles|stories|media)"
+    r"message|module|panel|section|slot|text|unit|widgets?|wrap|wrapper|posts|articles|stories|media",
+    re.I,
 )
-_AROUND = (
-    r"(?:ads?|advert\w*?|sponsor\w*?|promo\w*?|banner|cookies?|consent|notices?|popup|modal|nav\w*?|menu|breadcrumbs?|"
-    r"sidebar|footer|masthead|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|complementary|"
-    r"contentinfo|navigation|search)"
+AROUND = re.compile(
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promos?|promoted|banner|cookies?|consent|notices?|popup|modal|nav[a-z]*|menu|"
+    r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|"
+    r"complementary|contentinfo|search",
+    re.I,
 )
-CUT_NAMES = re.compile(rf"(?<!\S)(?:{_PLACES}[_-]+)*{_AROUND}(?:[_-]+(?:{_AROUND}|{_PLACES}))*(?!\S)", re.I)
+#: An unlinked stretch of so many characters reads like article text.
+PARAGRAPH = 80
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 INLINE_TAGS = frozenset(
@@ -51,31 +57,42 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 CONTAINERS = frozenset("article main section div td table ul ol dl body blockquote".split())
 
 
+def _names_a_part(names: str) -> bool:
+    """Whether one of these names marks a part around the article."""
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        around = [bool(AROUND.fullmatch(w)) for w in words]
+        if any(around) and all(a or PLACES.fullmatch(w) for a, w in zip(around, words, strict=True)):
+            return True
+    return False
+
+
 class Element:
-    __slots__ = ("tag", "parent", "cut", "named", "score", "chars", "link_chars", "order")
+    __slots__ = ("tag", "parent", "cut", "named", "score", "chars", "link_chars", "order", "last", "article", "container", "longest")
 
     def __init__(self, tag: str, parent: Element | None, cut: bool, order: int):
-        self.tag, self.parent, self.cut, self.order = tag, parent, cut, order
+        self.tag, self.parent, self.cut = tag, parent, cut
+        #: Place in the page, and that of the last element inside this one.
+        self.order = self.last = order
         #: The innermost element from here upwards whose name marks it as beside the article.
         self.named: Element | None = parent.named if parent is not None else None
-        self.score = 25.0 if tag in ("article", "main") else 0.0
-        self.chars = self.link_chars = 0
+        #: The innermost article or main and the innermost container from here upwards.
+        self.article: Element | None = self if tag in ("article", "main") else parent and parent.article
+        self.container: Element | None = self if tag in CONTAINERS else parent and parent.container
+        self.score = 25.0 if self.article is self else 0.0
+        self.chars = self.link_chars = self.longest = 0
 
     def reads_like_text(self) -> bool:
         return self.link_chars * 2 <= self.chars
 
     def within(self, other: Element) -> bool:
-        node: Element | None = self
-        while node is not None and node.order >= other.order:
-            if node is other:
-                return True
-            node = node.parent
-        return False
+        return other.order <= self.order <= other.last
 
 
-def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
-    """The root and, in page order, each block's element, text and linked characters."""
-    root = node = Element("", None, False, 0)
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """All elements and, in page order, each block's element, text and linked characters."""
+    node = Element("", None, False, 0)
+    elements = [node]
     blocks: list[tuple[Element, str, int]] = []
     names: list[Element | None] = []
     pieces: list[str] = []
@@ -131,27 +148,34 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
         if tag in VOID_TAGS:
             continue
         attributes = m[4] or ""
-        cut = node.cut or tag in CUT_TAGS or (tag == "header" and not _in_article(node))
+        cut = node.cut or tag in CUT_TAGS or (tag == "header" and node.article is None)
         named = False
         if not cut and attributes and tag not in ("html", "body", "article", "main"):
             cut = bool(HIDDEN.search(attributes))
-            named = not cut and bool(CUT_NAMES.search(" ".join(a or b or c for a, b, c in NAMING.findall(attributes))))
+            named = not cut and _names_a_part(" ".join(a or b or c for a, b, c in NAMING.findall(attributes)))
             if (cut or named) and tag in INLINE_TAGS:
                 flush()
         order += 1
         node = Element(tag, node, cut, order)
+        elements.append(node)
         if named:
             node.named = node
         links += tag == "a"
     pieces.append(page[at:])
     flush()
+    for element in reversed(elements[1:]):
+        element.parent.last = max(element.parent.last, element.last)
     if any(names):
-        spared = _around_the_text(blocks, names)
-        blocks = [b for b, name in zip(blocks, names, strict=True) if not _cut_by_name(name, spared)]
-    return root, blocks
+        spared = _around_the_text(elements, blocks, names)
+        cut = {None: False}
+        for element in elements:
+            if element.named is element:
+                cut[element] = element.order not in spared or cut[element.parent.named]
+        blocks = [b for b, name in zip(blocks, names, strict=True) if not cut[name]]
+    return elements, blocks
 
 
-def _around_the_text(blocks: list[tuple[Element, str, int]], names: list[Element | None]) -> set[int]:
+def _around_the_text(elements: list[Element], blocks: list[tuple[Element, str, int]], names: list[Element | None]) -> set[int]:
     """Elements that no name cuts, as the page's text would go with them.
 
     If an article without such a name holds a quarter of the unlinked text,
@@ -164,15 +188,14 @@ def _around_the_text(blocks: list[tuple[Element, str, int]], names: list[Element
     for (element, text, linked), name in zip(blocks, names, strict=True):
         size = len(text) - linked
         total += size
-        unnamed += 0 if name else size
-        node: Element | None = element
-        nearest = name is None
-        while node is not None:
-            plain[node] = plain.get(node, 0) + size
-            if nearest and node.tag in ("article", "main"):
-                free[node] = free.get(node, 0) + size
-                nearest = False
-            node = node.parent
+        plain[element] = plain.get(element, 0) + size
+        if name is None:
+            unnamed += size
+            if element.article is not None:
+                free[element.article] = free.get(element.article, 0) + size
+    for element in reversed(elements[1:]):
+        if element in plain:
+            plain[element.parent] = plain.get(element.parent, 0) + plain[element]
     article = max(free, key=free.__getitem__, default=None)
     if article is not None and free[article] * 4 >= total:
         return {e.order for e, n in plain.items() if n * 2 > plain[article] and e.within(article)}
@@ -185,64 +208,71 @@ def _around_the_text(blocks: list[tuple[Element, str, int]], names: list[Element
     return spared
 
 
-def _cut_by_name(name: Element | None, spared: set[int]) -> bool:
-    while name is not None:
-        if name.order not in spared:
-            return True
-        name = name.parent.named if name.parent is not None else None
-    return False
-
-
-def _in_article(node: Element | None) -> bool:
-    while node is not None:
-        if node.tag in ("article", "main"):
-            return True
-        node = node.parent
-    return False
-
-
 def main_text(page: str) -> str:
     """The main text of one page; empty if it has none."""
-    root, blocks = text_blocks(page)
+    elements, blocks = text_blocks(page)
     scored: dict[int, Element] = {}
     for element, text, linked in blocks:
         points = (1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        node, share = element, 1.0
-        while node is not None:
-            node.chars += len(text)
-            node.link_chars += linked
-            if node.tag in CONTAINERS and share > 0.05:
-                node.score += points * share
-                share /= 2
-                scored[node.order] = node
-            node = node.parent
+        element.chars += len(text)
+        element.link_chars += linked
+        if linked * 4 < len(text):
+            # A heading belongs to the text beside it, however short.
+            element.longest = max(element.longest, PARAGRAPH if element.tag in HEADINGS else len(text))
+        node, share = element.container, 1.0
+        while node is not None and share > 0.05:
+            node.score += points * share
+            share /= 2
+            scored[node.order] = node
+            node = node.parent and node.parent.container
+    for element in reversed(elements[1:]):
+        above = element.parent
+        above.chars += element.chars
+        above.link_chars += element.link_chars
+        above.longest = max(above.longest, element.longest)
     if not scored:
         return " ".join(text for _, text, _ in blocks)
     rate = {k: e.score * (1 - e.link_chars / max(e.chars, 1)) for k, e in scored.items()}
-    top = _whole_article(scored[max(rate, key=lambda k: (rate[k], -k))])
-    keep, beside = [top], set()
-    if top.parent is not None and top.tag not in ("body", "main"):
-        floor = max(10.0, rate.get(top.order, 0.0) / 5)
-        keep += [e for k, e in scored.items() if e is not top and e.parent is top.parent
-                 and (rate[k] >= floor or e.tag == "article" and e.reads_like_text())]
-        beside = {id(e) for e, text, linked in blocks
-                  if e.tag == "p" and e.parent is top.parent and len(text) > 80 and linked * 4 < len(text)}
-    return " ".join(t for e, t, _ in blocks if id(e) in beside or any(e.within(k) for k in keep))
+    best = scored[max(rate, key=lambda k: (rate[k], -k))]
+    inside: dict[Element | None, list[Element]] = {}
+    for element in elements:
+        if element.chars:
+            inside.setdefault(element.parent, []).append(element)
+    keep = _article_around(best, inside) if best.article is not None else _text_around(best, inside)
+    return " ".join(t for e, t, _ in blocks if any(e.within(k) for k in keep))
+
+
+def _article_around(best: Element, inside: dict[Element | None, list[Element]]) -> list[Element]:
+    """The outermost article or main around ``best`` that is mostly unlinked text, and articles and paragraphs beside it."""
+    articles, node = [best.article], best.article
+    while node.parent is not None and node.parent.article is not None:
+        node = node.parent.article
+        articles.append(node)
+    top = next((e for e in reversed(articles) if e.reads_like_text()), articles[0])
+    if top.tag == "main":
+        return [top]
+    beside = [e for e in inside[top.parent] if e is not top and e.reads_like_text()
+              and (e.tag == "article" or e.longest > PARAGRAPH and e.tag not in HEADINGS)]
+    return [top, *beside]
 
 
-def _whole_article(best: Element) -> Element:
-    """The outermost article or main around ``best``, or else the outermost element, that is mostly unlinked text."""
-    around = [best]
-    while around[-1].parent is not None:
-        around.append(around[-1].parent)
-    articles = [e for e in around if e.tag in ("article", "main")]
-    return next((e for e in reversed(articles or around) if e.reads_like_text()), (articles or around)[0])
+def _text_around(best: Element, inside: dict[Element | None, list[Element]]) -> list[Element]:
+    """``best`` and the elements beside it that read like article text; if all do, those around them as well."""
+    while best.parent is not None:
+        beside = [e for e in inside[best.parent] if e is not best]
+        alike = [e for e in beside if e.longest >= PARAGRAPH and e.reads_like_text()]
+        if len(alike) < len(beside):
+            return [best, *alike]
+        best = best.parent
+    return [best]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """``keep`` columns, ``text`` and ``n_chars`` (code points) of every page.
 
     A NULL or empty page, or one without main text, gives an empty text.
+    Repeated rows give a row each, an empty table none.  Pages are read whole,
+    in time that grows with their length however deep their elements lie.
     """
     rows = pages.select(*keep, F.coalesce(html_col, F.lit("")).alias("_page"))
     schema = rows.select(*keep, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema

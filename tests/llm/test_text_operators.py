@@ -9,6 +9,7 @@ import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -140,6 +141,27 @@ def test_main_text_without_its_surroundings(spark):
     assert got[1] == (want, len(want)) and got[2] == ("", 0) and got[3][0] == "plain, text <" and got[4][0] == "deep"
 
 
+def test_plain_boxes_around_the_text_go():
+    # Made-up page without an article element or any names.
+    story = "".join(f"<p>Paragraph {i} of the story, which goes on for a while, as such paragraphs often tend to do.</p>" for i in range(4))
+    short = "<div><h2>Later</h2><p>A short section of the same story, still long enough to read like a part of it.</p></div>"
+    page = (
+        "<body><div>Home News Sport</div><div><a href=/a>One</a> <a href=/b>Two</a></div>"
+        f"<div><h1>Title</h1><div>{story}</div>{short}</div><div>Win a prize today!</div><div>About us Terms</div></body>"
+    )
+    text = main_text(page)
+    assert text.startswith("Title Paragraph 0") and text.endswith("a part of it.")
+
+
+def test_names_are_read_word_by_word():
+    chess = "<div class='promotion'><p>A pawn that reaches the last rank is promoted, most often to a queen, sometimes to a knight.</p></div>"
+    assert "pawn" in main_text(f"<article><p>{'Chess, as it is played. ' * 9}</p>{chess}</article>")
+    start = time.perf_counter()
+    main_text(f"<div class='{'-'.join(['nav'] * 40)}!'>a</div>" + "<div>" * 8000 + "<p>deep" * 2000)
+    assert time.perf_counter() - start < 3
+
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_short_sections_beside_a_long_one_stay(tag):
     """A made-up page with one section of twenty paragraphs and four of two."""

@@ -274,36 +274,6 @@ def normalize_brand_names(sales: DataFrame) -> DataFrame:
     return per_raw.select("raw_brand", canonical.alias("canonical_brand"), "lines")
 
 
-def brand_entity_resolution(events: DataFrame, sales: DataFrame) -> DataFrame:
-    """Link clickstream brands to the sales brand spellings of the same maker.
-
-    Sales brands are Chinese names with an optional Latin name in brackets
-    (full- or half-width, sometimes with stray blanks); clickstream brands
-    are Latin names, mostly lower case.  Both sides are reduced to a key —
-    the NFKC-normalized Latin name in lower case — after aggregating each
-    side to its distinct spellings, so the join moves one row per spelling.
-    One row per (clickstream brand, sales spelling) pair with equal keys:
-    brand, sales_brand, canonical_brand, match_key, events, lines.
-    """
-    click = (
-        events.where(F.col("brand").isNotNull())
-        .groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .withColumn("match_key", F.lower(F.trim(F.col("brand"))))
-    )
-    spellings = normalize_brand_names(sales)
-    latin = F.lower(F.trim(F.regexp_extract(F.col("canonical_brand"), r"\(([^)]*)\)", 1)))
-    keyed = spellings.select(
-        F.col("raw_brand").alias("sales_brand"),
-        "canonical_brand",
-        F.col("lines"),
-        latin.alias("match_key"),
-    ).where(F.col("match_key") != "")
-    return click.join(keyed, "match_key").select(
-        "brand", "sales_brand", "canonical_brand", "match_key", "events", "lines"
-    )
-
-
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
     """Orders by number of lines: how many orders have 1, 2, ... lines.
 

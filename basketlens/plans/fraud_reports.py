@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import fraud
+from basketlens.operators import fraud, release, rings
 from basketlens.plans import inputs
 from basketlens.plans.sql_common import PAYMENTS_TYPED_SQL as _TX
+from basketlens.sources.workspace import work_folder, work_path
 
 _FRAUD = "coalesce(is_fraudulent = 1, false)"
 
@@ -184,3 +185,45 @@ GROUP BY a.transaction_id, a.customer_id, a.transaction_date, a.transaction_amou
          a.payment_method, a.product_category, a.quantity, a.customer_age, a.customer_location, a.device_used,
          a.ip_address, a.billing_address, a.is_fraudulent, a.account_age_days, a.transaction_hour
 """
+
+
+def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers connected through shared postal or IP addresses, with the frauds in each ring."""
+    result = work_path(spark, "payment_rings")
+    with work_folder(spark, "payment_rings_steps") as steps:
+        rings.payment_rings(inputs.payments(spark, data_dir), steps).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+PAYMENT_RINGS_SQL = rf"""
+WITH RECURSIVE t AS MATERIALIZED ({_TX}),
+a AS (SELECT customer_id, 'postal ' || lower(trim(regexp_replace(unnest([shipping_address, billing_address]), '\s+', ' ', 'g'))) AS address FROM t
+      UNION SELECT customer_id, 'ip ' || date_trunc('week', transaction_date)::VARCHAR || ' ' || nullif(ip_address, '') FROM t),
+f AS MATERIALIZED (SELECT DISTINCT customer_id, min(customer_id) OVER (PARTITION BY address) AS first FROM a WHERE address <> 'postal '),
+l AS MATERIALIZED (SELECT customer_id AS x, first AS y FROM f WHERE x <> y UNION SELECT first, customer_id FROM f WHERE first <> customer_id),
+reach AS (SELECT DISTINCT x AS customer_id, x AS other FROM l UNION SELECT reach.customer_id, l.y FROM reach JOIN l ON l.x = reach.other),
+m AS (SELECT customer_id, min(other) AS ring_id FROM reach GROUP BY 1)
+SELECT customer_id, ring_id, ring_customers, ring_payments, ring_frauds
+FROM m JOIN (SELECT ring_id, count(DISTINCT customer_id) AS ring_customers, count(DISTINCT transaction_id) AS ring_payments,
+                    count(DISTINCT transaction_id) FILTER (WHERE {_FRAUD}) AS ring_frauds
+             FROM m JOIN t USING (customer_id) GROUP BY 1) USING (ring_id)
+"""
+
+
+def anonymous_payments_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments for sharing outside the shop, in which no fewer than ten customers share their traits."""
+    return release.anonymous_payments(inputs.payments(spark, data_dir, distinct=True))
+
+
+ANONYMOUS_PAYMENTS_RELEASE_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN customer_age BETWEEN 0 AND 18 THEN '0-18' WHEN customer_age BETWEEN 19 AND 35 THEN '19-35'
+                          WHEN customer_age BETWEEN 36 AND 51 THEN '36-51' WHEN customer_age BETWEEN 52 AND 100 THEN '52-100' END AS age_range
+           FROM ({_TX.replace('FROM payments', 'FROM (SELECT DISTINCT * FROM payments)')})),
+r AS (SELECT * REPLACE (CASE WHEN (count(DISTINCT customer_id) OVER (PARTITION BY age_range, customer_location, device_used)) >= 10
+                             THEN customer_location END AS customer_location) FROM t)
+SELECT age_range, customer_location, device_used, payment_method, product_category,
+       CASE WHEN transaction_amount <= 100 THEN '0-100' WHEN transaction_amount <= 500 THEN '101-500'
+            WHEN transaction_amount <= 1000 THEN '501-1000' ELSE '1000up' END AS amount_range,
+       is_fraudulent
+FROM r QUALIFY (count(DISTINCT customer_id) OVER (PARTITION BY age_range, customer_location, device_used)) >= 10
+"""

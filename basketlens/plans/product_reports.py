@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import products
+from basketlens.operators import credit, products
 from basketlens.operators.sales import normalize_brand_names
 from basketlens.plans import inputs
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
@@ -32,6 +32,11 @@ FROM p JOIN s ON s.product_id = other QUALIFY other_rank <= 10
 """
 
 
+def category_purchase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchases each product category deserves credit for, by what would be lost without it."""
+    return credit.category_purchase_credit(inputs.shop_events(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each product kept its price, with the purchases in each."""
     return products.product_price_history(inputs.shop_events(spark, data_dir, distinct=True))

@@ -222,13 +222,6 @@ def drop_first_row_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.drop_first_row_copies(raw, order).drop(*order)
 
 
-def brand_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clickstream brands linked to the sales brand spellings of the same maker."""
-    return sales.brand_entity_resolution(
-        inputs.shop_events(spark, data_dir), inputs.order_lines(spark, data_dir)
-    )
-
-
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that customers buy in the same order, for cross-selling."""
     return sales.bought_together(inputs.order_lines(spark, data_dir))

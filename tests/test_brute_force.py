@@ -133,14 +133,6 @@ def test_normalized_brand_names_follow_nfkc(spark, duck):
     assert full and all("(" in got[r][0] for r in full)
 
 
-def test_brand_links_share_the_latin_name(spark):
-    rows = sales_reports.brand_entity_resolution(spark, data_dir("sf0.01")).collect()
-    assert rows
-    for r in rows:
-        assert r["brand"].strip().lower() == r["match_key"]
-        assert f"({r['match_key']})" in r["canonical_brand"].lower()
-
-
 def test_session_chunk_size_does_not_change_sessions(spark):
     from basketlens.plans import inputs
 

@@ -113,7 +113,7 @@ def test_no_cross_joins(spark, query):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-PYTHON_ALLOWED = {"normalize_brand_names", "brand_entity_resolution"}  # Unicode NFKC per distinct spelling
+PYTHON_ALLOWED = {"normalize_brand_names"}  # Unicode NFKC per distinct spelling
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ Queries resume from their checkpoint folder after a stop.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -253,118 +253,49 @@ def start_fraud_velocity_alerts(
     return _writer(alerts, checkpoint, trigger).outputMode("append").foreachBatch(log.write).start()
 
 
-SESSION_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("session_start", TimestampNTZType()),
-        StructField("session_end", TimestampNTZType()),
-        StructField("events", LongType()),
-    ]
-)
-OPEN_SESSIONS_STATE = StructType(
-    [
-        StructField("starts", StringType()),
-        StructField("ends", StringType()),
-        StructField("counts", StringType()),
-    ]
-)
-
-
-def _sessions(gap_seconds: int):
-    """Per-user state function: open sessions merged with newly arrived events.
-
-    Emits every session that is new or changed in this batch, and an empty
-    row (events = 0) for a session start that a late event merged away, so
-    the newest row per (user, session_start) is always the current session.
-    Sessions whose end plus the gap is below the watermark can no longer
-    grow; they leave the state.
-    """
-    gap = gap_seconds * 1_000_000_000
-    sep = ","
-
-    def ints(text: str) -> list[int]:
-        return [int(v) for v in text.split(sep)] if text else []
-
-    def step(key, batches, state: GroupState):
-        user = key[0]
-        old: list[tuple[int, int, int]] = []
-        if state.exists:
-            starts, ends, counts = state.get
-            old = list(zip(ints(starts), ints(ends), ints(counts)))
-        if state.hasTimedOut:
-            pieces = old
-        else:
-            times = pd.concat([pdf["event_time"] for pdf in batches], ignore_index=True)
-            new = times.to_numpy(dtype="datetime64[ns]").astype("int64").tolist()
-            pieces = old + [(t, t, 1) for t in new]
-        pieces.sort()
-        merged: list[list[int]] = []
-        for start, end, count in pieces:
-            if merged and start - merged[-1][1] <= gap:
-                merged[-1][1] = max(merged[-1][1], end)
-                merged[-1][2] += count
-            else:
-                merged.append([start, end, count])
-        before = {s: (e, c) for s, e, c in old}
-        now = {s: (e, c) for s, e, c in merged}
-        out = [(user, pd.Timestamp(s), pd.Timestamp(e), c) for s, (e, c) in now.items() if before.get(s) != (e, c)]
-        out += [(user, pd.Timestamp(s), None, 0) for s in before if s not in now]
-        watermark_ns = max(state.getCurrentWatermarkMs(), 0) * 1_000_000
-        still_open = [m for m in merged if m[1] + gap >= watermark_ns]
-        if still_open:
-            state.update(
-                (
-                    sep.join(str(m[0]) for m in still_open),
-                    sep.join(str(m[1]) for m in still_open),
-                    sep.join(str(m[2]) for m in still_open),
-                )
-            )
-            state.setTimeoutTimestamp(min(m[1] for m in still_open) // 1_000_000 + gap_seconds * 1000 + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["user_id", "session_start", "session_end", "events"])
-
-    return step
+SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, events bigint"
 
 
 def start_session_windows(
     raw: DataFrame,
-    log: BatchLog,
+    closed: str,
     checkpoint: str,
     gap_minutes: int = 30,
     lateness_hours: int = 72,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-user sessions (gap of at most ``gap_minutes``), late rows included.
+    """Append per-user sessions (gap of at most ``gap_minutes``) to the table ``closed`` as they close.
 
-    Re-sent copies are dropped first (exact rows, within the lateness
-    window); then a per-user state holds the sessions that a row arriving up
-    to ``lateness_hours`` late could still extend.  The newest row per
-    (user_id, session_start) in ``log`` with events > 0 is the session.
+    A session closes, and is written once, when no row that is up to
+    ``lateness_hours`` late could still extend it.  Re-sent copies are dropped
+    first.  Until then it is in the stream's state; see ``open_sessions``.
     """
     good = raw.where(upkeep.shop_event_is_good(raw))
-    rows = good.select(
-        *SHOP_EVENT_COLUMNS,
-        wall_clock_instant(event_timestamp("event_time")).alias("instant"),
-    )
-    deduped = rows.withWatermark("instant", _delay(lateness_hours)).dropDuplicatesWithinWatermark(
-        list(SHOP_EVENT_COLUMNS)
+    rows = good.select(*SHOP_EVENT_COLUMNS, wall_clock_instant(event_timestamp("event_time")).alias("instant"))
+    distinct = rows.withWatermark("instant", _delay(lateness_hours)).dropDuplicatesWithinWatermark(list(SHOP_EVENT_COLUMNS))
+    events = distinct.select(F.col("user_id").cast("bigint").alias("user_id"), "instant")
+    # Sessions are open at their end; a millisecond more lets in an event exactly one gap later.
+    gap = f"{gap_minutes * 60_000 + 1} milliseconds"
+    sessions = events.groupBy("user_id", F.session_window("instant", gap).alias("session")).agg(
+        F.max("instant").alias("last"), F.count(F.lit(1)).alias("events")
     )
-    events = deduped.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        instant_wall_clock("instant").alias("event_time"),
-        "instant",
+    rows = sessions.select(
+        "user_id",
+        instant_wall_clock("session.start").alias("session_start"),
+        instant_wall_clock("last").alias("session_end"),
+        "events",
     )
-    sessions = events.groupBy("user_id").applyInPandasWithState(
-        _sessions(gap_minutes * 60),
-        SESSION_SCHEMA,
-        OPEN_SESSIONS_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+    return _writer(rows, checkpoint, trigger).outputMode("append").format("parquet").start(closed)
+
+
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions that ``start_session_windows`` still holds open after its last batch, as they stand."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    operator = operators.where(F.col("operatorName").startswith("sessionWindow")).first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    return state.select(
+        "value.user_id",
+        instant_wall_clock("value.session_window.start").alias("session_start"),
+        instant_wall_clock("value.max").alias("session_end"),
+        F.col("value.count").alias("events"),
     )
-    return _writer(sessions, checkpoint, trigger).outputMode("update").foreachBatch(log.write).start()
-
-
-def sessions_from_log(log_rows: DataFrame) -> DataFrame:
-    """Current sessions from the newest row per key of a session log."""
-    return log_rows.where(F.col("events") > 0).select("user_id", "session_start", "session_end", "events")

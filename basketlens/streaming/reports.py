@@ -63,11 +63,12 @@ def stream_event_archive_restart(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user sessions (30-minute gap) kept by a stream, late rows included."""
+    """Per-user sessions (30-minute gap): those that the stream closed, and those open at its end from a table of their own."""
     root = work_path(spark, "stream_session_windows")
-    log = BatchLog(f"{root}/sessions")
-    run_to_end(jobs.start_session_windows(_events(spark, data_dir), log, f"{root}/checkpoint"))
-    return jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
+    run_to_end(jobs.start_session_windows(_events(spark, data_dir), f"{root}/closed", f"{root}/checkpoint"))
+    jobs.open_sessions(spark, f"{root}/checkpoint").write.mode("overwrite").parquet(f"{root}/open")
+    closed, still_open = (spark.read.schema(jobs.SESSION_SCHEMA).parquet(f"{root}/{name}") for name in ("closed", "open"))
+    return closed.union(still_open)
 
 
 def stream_fraud_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from basketlens.operators.prepare import SHOP_EVENT_COLUMNS, cast_columns
 from basketlens.plans.loading import load_event_days
 from basketlens.sources.sinks import PathSink
 from basketlens.streaming import jobs
-from basketlens.streaming.sources import BatchLog, run_to_end, table_stream
+from basketlens.streaming.sources import run_to_end, table_stream
 
 EVENT_SCHEMA = ", ".join(f"{c} string" for c in SHOP_EVENT_COLUMNS)
 
@@ -74,15 +74,34 @@ def test_copies_after_a_stop_and_rows_exactly_at_the_limit(spark, tmp_dir):
     def run():
         stream = table_stream(spark, f"{tmp_dir}/in", 1)
         run_to_end(jobs.start_dedupe_events(stream, f"{tmp_dir}/out", f"{tmp_dir}/c1"))
-        run_to_end(jobs.start_session_windows(table_stream(spark, f"{tmp_dir}/in", 1), log, f"{tmp_dir}/c2"))
+        run_to_end(jobs.start_session_windows(table_stream(spark, f"{tmp_dir}/in", 1), f"{tmp_dir}/closed", f"{tmp_dir}/c2"))
 
-    log = BatchLog(f"{tmp_dir}/sessions")
     for batch in batches:
         events(spark, *batch).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
         run()
     assert sorted(r.user_id for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == ["1", "2", "3", "9"]
-    sessions = jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
-    assert sorted((r.user_id, r.events) for r in sessions.collect()) == [(1, 1), (2, 1), (3, 1)]
+    closed = spark.read.schema(jobs.SESSION_SCHEMA).parquet(f"{tmp_dir}/closed").collect()
+    assert sorted((r.user_id, r.events) for r in closed + jobs.open_sessions(spark, f"{tmp_dir}/c2").collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_sessions_are_written_once_when_no_late_row_can_extend_them(spark, tmp_dir):
+    """Each file is a batch of its own, with a restart before it; users 1 and 2 come back after exactly 30 minutes and later."""
+    day = "2019-10-0"
+    batches = [
+        [(f"{day}1 10:00:00", "1"), (f"{day}1 11:00:01", "1"), (f"{day}1 10:00:00", "2")],
+        [(f"{day}4 10:29:00", "3"), (f"{day}1 10:30:00", "1")],
+        [(f"{day}4 12:00:00", "3"), (f"{day}1 10:30:00", "2")],
+        [(f"{day}9 12:00:00", "3")],
+    ]
+    closed = []
+    for batch in batches:
+        events(spark, *batch).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        run_to_end(jobs.start_session_windows(table_stream(spark, f"{tmp_dir}/in", 1), f"{tmp_dir}/closed", f"{tmp_dir}/c"))
+        rows = spark.read.schema(jobs.SESSION_SCHEMA).parquet(f"{tmp_dir}/closed").collect()
+        closed.append(sorted((r.user_id, r.session_start.strftime("%d %H:%M"), r.session_end.strftime("%d %H:%M"), r.events) for r in rows))
+    early = [(1, "01 10:00", "01 10:30", 2), (1, "01 11:00", "01 11:00", 1), (2, "01 10:00", "01 10:30", 2)]
+    assert closed == [[], [], early, [*early, (3, "04 10:29", "04 10:29", 1), (3, "04 12:00", "04 12:00", 1)]]
+    assert [(r.user_id, r.events) for r in jobs.open_sessions(spark, f"{tmp_dir}/c").collect()] == [(3, 1)]
 
 
 def test_rows_far_behind_the_latest_event_are_passed_on(spark, tmp_dir):

@@ -122,11 +122,12 @@ def test_velocity_alerts_on_made_up_bursts(spark, tmp_dir):
 def test_session_windows_equal_batch_sessions(spark, delivered, tmp_dir):
     from basketlens.operators import sessions
 
-    log = BatchLog(f"{tmp_dir}/log")
-    run_to_end(jobs.start_session_windows(table_stream(spark, delivered, 1), log, f"{tmp_dir}/c"))
-    got = jobs.sessions_from_log(log.latest(spark, ["user_id", "session_start"]))
+    run_to_end(jobs.start_session_windows(table_stream(spark, delivered, 1), f"{tmp_dir}/closed", f"{tmp_dir}/c"))
+    closed = spark.read.parquet(f"{tmp_dir}/closed").collect()
+    still_open = jobs.open_sessions(spark, f"{tmp_dir}/c").collect()
+    assert closed and still_open
     batch = sessions.sessionize(inputs.type_shop_events(spark.read.parquet(delivered).distinct())).drop("purchases")
-    assert_same_rows(got.collect(), batch.collect())
+    assert_same_rows(closed + still_open, batch.collect())
 
 
 def test_hourly_revenue_resumes_after_stop(spark, delivered, tmp_dir):

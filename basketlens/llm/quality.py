@@ -34,6 +34,27 @@ CODES = byte_codes()
 WIDTH = STEP * CODES.shape[1]
 
 
+def segments(texts: Sequence[bytes]) -> Iterator[list[tuple[int, bytes]]]:
+    """Groups of (text number, segment) of about ``SEGMENT`` bytes.
+
+    Texts are filled up to whole steps and one more.  The segments of a text
+    overlap by one step, so each two neighbouring steps are together in one.
+    """
+    group: list[tuple[int, bytes]] = []
+    size = 0
+    for i, text in enumerate(texts):
+        filled = text + bytes(-len(text) % STEP + STEP) if text else bytes(2 * STEP)
+        for at in range(0, len(filled) - STEP, SEGMENT):
+            piece = filled[at : at + SEGMENT + STEP]
+            group.append((i, piece))
+            size += len(piece)
+            if size >= SEGMENT:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 class ByteConvNet:
     """Filters over two neighbouring steps, max-pooled, then a logistic layer."""
 
@@ -45,37 +66,35 @@ class ByteConvNet:
         self.top = draw(0, 0.1, filters).astype(np.float32)
         self.base = np.zeros(1, np.float32)
 
-    def pooled(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Strongest response per text and filter, its step, and the steps' inputs."""
-        padded = [t + bytes(-len(t) % STEP + STEP) if len(t) else bytes(2 * STEP) for t in texts]
-        steps = CODES[np.frombuffer(b"".join(padded), np.uint8)].reshape(-1, WIDTH)
-        ends = np.cumsum([len(p) // STEP for p in padded])
+    def responses(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Response of every filter at every step, the first step of each piece, and the steps' inputs."""
+        steps = CODES[np.frombuffer(b"".join(pieces), np.uint8)].reshape(-1, WIDTH)
+        ends = np.cumsum([len(p) // STEP for p in pieces])
         response = steps @ self.first
         response[:-1] += (steps @ self.second)[1:]
         response[ends - 1] = -np.inf
-        starts = np.r_[0, ends[:-1]]
-        best = np.maximum.reduceat(response, starts)
-        return best + self.bias, response, steps
+        return response, np.r_[0, ends[:-1]], steps
+
+    def strongest(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response per text and filter, and the inputs of the two steps that gave it."""
+        best = np.full((len(texts), len(self.bias)), -np.inf, np.float32)
+        inputs = np.zeros((2, *best.shape, WIDTH), np.float32)
+        for group in segments(texts):
+            response, starts, steps = self.responses([piece for _, piece in group])
+            for (i, _), part, start in zip(group, np.split(response, starts[1:]), starts, strict=True):
+                at = part.argmax(0)
+                peak = part[at, np.arange(len(at))]
+                better = peak > best[i]
+                best[i, better] = peak[better]
+                inputs[:, i, better] = steps[start + at[better]], steps[start + at[better] + 1]
+        return best + self.bias, inputs
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """Probability of label 1 for each whole text."""
         best = np.full((len(texts), len(self.bias)), -np.inf, np.float32)
-        group: list[tuple[int, bytes]] = []
-        size = 0
-
-        def flush() -> None:
-            if group:
-                np.maximum.at(best, [i for i, _ in group], self.pooled([t for _, t in group])[0])
-
-        for i, text in enumerate(texts):
-            for at in range(0, max(len(text), 1), SEGMENT):
-                piece = text[at : at + SEGMENT + STEP]
-                group.append((i, piece))
-                size += len(piece)
-                if size >= SEGMENT:
-                    flush()
-                    group, size = [], 0
-        flush()
+        for group in segments(texts):
+            response, starts, _ = self.responses([piece for _, piece in group])
+            np.maximum.at(best, [i for i, _ in group], np.maximum.reduceat(response, starts) + self.bias)
         z = np.maximum(best, 0) @ self.top + self.base
         return 1 / (1 + np.exp(-np.clip(z.astype(np.float64), -30, 30)))
 
@@ -90,17 +109,14 @@ class ByteConvNet:
         self.base[:] = np.log(share / (1 - share))
         for turn in range(passes):
             for rows in np.array_split(order.permutation(len(texts)), max(1, len(texts) // batch)):
-                chosen = [texts[i] for i in rows]
-                best, response, steps = self.pooled(chosen)
-                ends = np.cumsum([(len(t) + -len(t) % STEP + STEP) // STEP if len(t) else 2 for t in chosen])
-                at = np.stack([s + response[s:e].argmax(0) for s, e in zip(np.r_[0, ends[:-1]], ends, strict=True)])
+                best, inputs = self.strongest([texts[i] for i in rows])
                 hidden = np.maximum(best, 0)
                 z = np.clip(hidden @ self.top + self.base, -30, 30)
                 error = (1 / (1 + np.exp(-z)) - labels[rows]) / len(rows)
                 back = error[:, None] * self.top * (best > 0)
                 slopes = [
-                    np.einsum("nf,nfw->wf", back, steps[at]),
-                    np.einsum("nf,nfw->wf", back, steps[at + 1]),
+                    np.einsum("nf,nfw->wf", back, inputs[0]),
+                    np.einsum("nf,nfw->wf", back, inputs[1]),
                     back.sum(0), hidden.T @ error, error.sum(keepdims=True),
                 ]
                 done += 1
@@ -114,11 +130,16 @@ class ByteConvNet:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, max_docs: int = 3000
 ) -> ByteConvNet:
-    """Fit the network, in one task, on at most about ``max_docs`` labelled documents."""
+    """Fit the network, in one task, on at most about ``max_docs`` labelled documents.
+
+    Without any, it gives every text a score of 0.5.
+    """
     sample = training_sample(docs, labels, "quality", folds, held_out, max_docs)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True)]
+        if not rows:
+            return
         rows.sort()
         net = ByteConvNet()
         net.fit([t.encode() for _, t, _ in rows], np.array([y for _, _, y in rows], np.float32))
@@ -127,7 +148,11 @@ def fit_quality(
 
     rows = sample.select("doc_id", "text", F.col("label").cast("int")).repartition(1).mapInArrow(fit, "part binary")
     net = ByteConvNet()
-    for name, row in zip(("first", "second", "bias", "top", "base"), rows.collect(), strict=True):
+    parts = rows.collect()
+    if not parts:
+        net.top[:] = 0
+        return net
+    for name, row in zip(("first", "second", "bias", "top", "base"), parts, strict=True):
         setattr(net, name, np.frombuffer(bytes(row["part"]), np.float32).reshape(getattr(net, name).shape))
     return net
 
@@ -146,7 +171,11 @@ def score_quality(docs: DataFrame, net: ByteConvNet, id_col: str = "doc_id", tex
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, threshold: float = 0.7) -> DataFrame:
-    """Score and decision for every document, with the fold kept from learning."""
+    """Score and decision for every document, with the fold kept from learning.
+
+    Long texts are learned from and scored in segments.  Repeated rows are each
+    scored; an empty table gives an empty report.
+    """
     scored = score_quality(docs, fit_quality(docs, labels, folds, held_out))
     return scored.select(
         "doc_id", in_fold("doc_id", folds, held_out).alias("held_out"), "score",

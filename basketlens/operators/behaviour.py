@@ -439,33 +439,34 @@ def brand_rolling_revenue(events: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def crawler_traffic_share(events: DataFrame, threshold: float = 0.02) -> DataFrame:
+def user_day_counts(events: DataFrame) -> DataFrame:
+    """Rows and views of every user on every event date (NULL: no readable time)."""
+    return events.groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "view").alias("views")
+    )
+
+
+def crawler_traffic_share(counts: DataFrame, threshold: float = 0.02) -> DataFrame:
     """Users holding more than ``threshold`` of all rows, and their daily share.
 
-    The user totals and the table total come from one aggregation; the heavy
-    users (at most 1/threshold of them) are broadcast into the daily counts.
+    ``counts`` are the rows of ``user_day_counts``.  Store them first: they are
+    read for the total, the users, the days and the result, and are far fewer
+    than the events.  Heavy users, at most ``1 / threshold``, are broadcast.
     """
-    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = events.select(F.count(F.lit(1))).scalar()
-    heavy = per_user.where(
-        F.col("user_id").isNotNull() & (F.col("n") > F.lit(threshold) * total)
-    ).select("user_id")
-    dated = events.where(F.col("event_date").isNotNull())
-    day_totals = dated.groupBy("event_date").agg(F.count(F.lit(1)).alias("day_rows"))
-    heavy_days = (
-        dated.join(F.broadcast(heavy), "user_id")
-        .groupBy("user_id", "event_date")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_type") == "view").alias("views"),
-        )
+    total = counts.select(F.sum("events")).scalar()
+    heavy = (
+        counts.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.sum("events").alias("n"))
+        .where(F.col("n") > F.lit(threshold) * total)
+        .select("user_id")
     )
-    return heavy_days.join(day_totals, "event_date").select(
-        "user_id",
-        "event_date",
-        "events",
-        (F.col("events") / F.col("day_rows")).alias("day_share"),
-        "views",
+    dated = counts.where(F.col("event_date").isNotNull())
+    day_totals = dated.groupBy("event_date").agg(F.sum("events").alias("day_rows"))
+    return (
+        dated.join(F.broadcast(heavy), "user_id")
+        .join(day_totals, "event_date")
+        .select("user_id", "event_date", "events", (F.col("events") / F.col("day_rows")).alias("day_share"), "views")
     )
 
 

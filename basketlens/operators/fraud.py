@@ -212,11 +212,12 @@ def customer_payment_velocity(tx: DataFrame, window_hours: int = 24) -> DataFram
     so running sums give each window's content in time linear in the rows.
     Rows are cut into (customer, day) chunks: each chunk gets its own rows
     plus, as context only, the customer's rows of the previous day — enough
-    to cover any window of at most a day.  Amounts are summed as decimals.
+    to cover any window of at most a day.  Amounts are summed as decimals;
+    one of 10^22 or more is no real amount and adds nothing.
     """
     if window_hours > 24:
         raise ValueError("chunks cover one previous day; window_hours must be <= 24")
-    amount = F.coalesce(F.col("transaction_amount").cast("decimal(20,6)"), F.lit(0).cast("decimal(20,6)"))
+    amount = F.coalesce(F.col("transaction_amount").try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
     t = wall_clock_micros("transaction_date")
     rows = tx.where(F.col("transaction_date").isNotNull()).select(
         "transaction_id",

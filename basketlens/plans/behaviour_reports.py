@@ -8,6 +8,7 @@ from basketlens.operators import behaviour, sessions
 from basketlens.operators.prepare import type_shop_events
 from basketlens.plans import inputs
 from basketlens.plans.sql_common import SHOP_EVENTS_TYPED_SQL as _EV
+from basketlens.sources.workspace import work_path
 
 _PURCHASE = "coalesce(contains(event_type, 'purchase'), false)"
 
@@ -239,7 +240,10 @@ GROUP BY a.brand, a.event_date, a.revenue
 
 def crawler_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with over 2% of all rows and their share of each day's rows."""
-    return behaviour.crawler_traffic_share(inputs.shop_events(spark, data_dir))
+    counts = behaviour.user_day_counts(inputs.shop_events(spark, data_dir))
+    path = work_path(spark, "user_day_counts")
+    counts.write.parquet(path)
+    return behaviour.crawler_traffic_share(spark.read.schema(counts.schema).parquet(path))
 
 
 CRAWLER_TRAFFIC_SHARE_SQL = f"""

@@ -36,6 +36,14 @@ def test_payment_velocity_leaves_no_rounding_residue(spark):
         assert got[key].prior_amount_24h == round(sum(r[3] for r in near), 2)
 
 
+def test_payment_velocity_with_huge_amounts(spark):
+    """Made-up amounts: 10^15 is summed, 10^30 adds nothing."""
+    rows = [(str(i), "c", dt.datetime(2024, 1, 2, i), amount) for i, amount in enumerate((1e15, 1e30, None, 2.5))]
+    tx = spark.createDataFrame(rows, "transaction_id string, customer_id string, transaction_date timestamp_ntz, transaction_amount double")
+    got = {r.transaction_id: (r.payments_24h, r.prior_amount_24h) for r in fraud.customer_payment_velocity(tx).collect()}
+    assert got == {"0": (1, 0.0), "1": (2, 1e15), "2": (3, 1e15), "3": (4, 1e15)}
+
+
 def test_whole_number_casts_keep_the_integer_part(spark):
     df = spark.createDataFrame([("12.7", "x"), ("-3", "4.5")], "a string, b string")
     assert [tuple(r) for r in cast_columns(df, {"a": "int", "b": "double"}).collect()] == [(12, None), (-3, 4.5)]

@@ -8,18 +8,16 @@ Queries resume from their checkpoint folder after a stop.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from basketlens.functions.parsing import (
     event_timestamp,
     instant_wall_clock,
     round_half_up,
     wall_clock_instant,
+    wall_clock_micros,
 )
 from basketlens.operators import upkeep
 from basketlens.operators.behaviour import is_purchase
@@ -152,64 +150,38 @@ def start_event_archive(
     return archive, aside
 
 
-ALERT_SCHEMA = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("alert_time", TimestampNTZType()),
-        StructField("payments_in_window", LongType()),
-    ]
-)
-VELOCITY_STATE = StructType(
-    [
-        StructField("times", StringType()),
-        StructField("ids", StringType()),
-    ]
-)
+PAYMENT_TIMES = "customer_id string, transaction_id string, transaction_time timestamp_ntz, at long"
 
 
-def _velocity(window_seconds: int, min_payments: int, horizon_seconds: int):
-    """Per-customer state function: recent payments and the alerts they raise."""
-    sep = "\x1f"
-
-    def step(key, batches, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame(columns=["customer_id", "alert_time", "payments_in_window"])
-            return
-        new = pd.concat([pdf[["transaction_id", "transaction_time"]] for pdf in batches], ignore_index=True)
-        if state.exists:
-            times, ids = state.get
-            old = pd.DataFrame(
-                {
-                    "transaction_id": ids.split(sep) if ids else [],
-                    "transaction_time": pd.to_datetime(times.split(sep) if times else []),
-                }
-            )
-            rows = pd.concat([old, new], ignore_index=True)
-        else:
-            rows = new
-        rows = rows.drop_duplicates().sort_values("transaction_time", kind="stable").reset_index(drop=True)
-        t = rows["transaction_time"].to_numpy(dtype="datetime64[ns]").astype("int64")
-        ids = rows["transaction_id"].to_numpy()
-        span = window_seconds * 1_000_000_000
-        # Payments whose trailing window a new payment falls into.
-        affected: set[int] = set()
-        for nt in new["transaction_time"].to_numpy(dtype="datetime64[ns]").astype("int64"):
-            lo, hi = t.searchsorted(nt, "left"), t.searchsorted(nt + span, "right")
-            affected.update(t[lo:hi].tolist())
-        out = []
-        for at in sorted(affected):
-            lo, hi = t.searchsorted(at - span, "left"), t.searchsorted(at, "right")
-            n = len(set(ids[lo:hi]))
-            if n >= min_payments:
-                out.append((key[0], pd.Timestamp(at).to_pydatetime(), n))
-        newest = rows["transaction_time"].max()
-        keep = rows.loc[rows["transaction_time"] >= newest - pd.Timedelta(seconds=horizon_seconds)]
-        state.update((sep.join(keep["transaction_time"].astype(str)), sep.join(keep["transaction_id"].astype(str))))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 0) + horizon_seconds * 1000)
-        yield pd.DataFrame(out, columns=["customer_id", "alert_time", "payments_in_window"])
-
-    return step
+def velocity_alerts(payments: DataFrame, batch_id: int, window_minutes: int = 10, min_payments: int = 3) -> DataFrame:
+    """Alerts that the payments of batch ``batch_id`` raise or change.
+
+    ``payments`` are rows of customer_id, transaction_id, transaction_time, its
+    microseconds ``at`` and batch_id.  Time is cut into slots as long as the
+    window, so a window touches its last payment's slot and the one before;
+    every payment goes to both slots that it can matter to, and no task has to
+    take all payments of a customer.
+    """
+    span = window_minutes * 60_000_000
+    slot = F.floor(F.col("at") / span)
+    group = Window.partitionBy("customer_id", "slot")
+    busy = (
+        payments.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .withColumns({"payments": F.count(F.lit(1)).over(group), "newest": F.max("batch_id").over(group)})
+        .where((F.col("payments") >= min_payments) & (F.col("newest") == batch_id))
+    )
+    # A payment counts until its window ends or its id comes again.
+    again = F.lead("at").over(Window.partitionBy("customer_id", "slot", "transaction_id").orderBy("at"))
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("by"))
+    changes = busy.withColumn("end", F.least(F.col("at") + span + 1, again)).select(
+        "customer_id", "slot", "transaction_time", F.inline(F.array(change(F.col("at"), 1), change(F.col("end"), -1)))
+    )
+    counted = changes.withColumn("payments_in_window", F.sum("by").over(group.orderBy("at")))
+    return (
+        counted.where((F.col("by") == 1) & (slot == F.col("slot")) & (F.col("payments_in_window") >= min_payments))
+        .select("customer_id", F.col("transaction_time").alias("alert_time"), "payments_in_window")
+        .distinct()
+    )
 
 
 def start_fraud_velocity_alerts(
@@ -218,15 +190,15 @@ def start_fraud_velocity_alerts(
     checkpoint: str,
     window_minutes: int = 10,
     min_payments: int = 3,
-    lateness_hours: int = 120,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Alert on customers with ``min_payments`` distinct payments in a window.
 
-    State per customer holds its payments of the last ``lateness_hours``
-    plus one window, so a payment arriving up to ``lateness_hours`` late still raises or
-    raises again the alerts it belongs to.  Alerts of a (customer, time)
-    only grow, so the newest row per key in ``log`` is the final alert.
+    The customers' payments are kept in a table beside the checkpoint, so a
+    payment that arrives late, however late, still raises or raises again the
+    alerts it belongs to.  A batch reads only those near its own in time.
+    Alerts of a (customer, time) only grow, so the newest row per key in
+    ``log`` is the final alert.
     """
     tx = (
         type_payments(raw)
@@ -235,22 +207,22 @@ def start_fraud_velocity_alerts(
             "customer_id",
             "transaction_id",
             F.col("transaction_date").alias("transaction_time"),
-            wall_clock_instant("transaction_date").alias("instant"),
-        )
-    )
-    horizon = lateness_hours * 3600 + window_minutes * 60
-    alerts = (
-        tx.withWatermark("instant", _delay(lateness_hours))
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            _velocity(window_minutes * 60, min_payments, horizon),
-            ALERT_SCHEMA,
-            VELOCITY_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+            wall_clock_micros("transaction_date").alias("at"),
         )
     )
-    return _writer(alerts, checkpoint, trigger).outputMode("append").foreachBatch(log.write).start()
+    kept = f"{checkpoint}/payments"
+    reach = 2 * window_minutes * 60_000_000
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+        payments = spark.read.schema(f"{PAYMENT_TIMES}, batch_id int").parquet(kept)
+        own = payments.where(F.col("batch_id") == batch_id)
+        first, last = own.agg(F.min("at") - reach, F.max("at") + reach).first()
+        near = payments.where((F.col("batch_id") <= batch_id) & F.col("at").between(F.lit(first), F.lit(last)))
+        log.write(velocity_alerts(near, batch_id, window_minutes, min_payments), batch_id)
+
+    return _writer(tx, f"{checkpoint}/stream", trigger).foreachBatch(alert).start()
 
 
 SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, events bigint"

@@ -119,6 +119,34 @@ def test_velocity_alerts_on_made_up_bursts(spark, tmp_dir):
     assert got == [("a", "10:10", 3), ("a", "10:11", 3), ("b", "09:05", 3)]
 
 
+def test_velocity_alerts_equal_a_count_over_all_payments(spark, tmp_dir):
+    import datetime as dt
+    import random
+
+    from basketlens.operators.prepare import PAYMENT_COLUMNS
+
+    # Made-up payments: ids that come again at other times, copies, windows that
+    # end on a payment, and rows that arrive a week after later ones.
+    rng, start = random.Random(5), dt.datetime(2024, 3, 1)
+    times = [start + dt.timedelta(days=8 * rng.randrange(2), seconds=300 * rng.randrange(24)) for _ in range(240)]
+    rows = [(f"t{rng.randrange(90)}", rng.choice("abc"), t) for t in times]
+    rows += rows[:20]
+    rows.sort(key=lambda r: (r[2].day < 5) == (r[1] == "a"))
+    schema = ", ".join(f"{c} string" for c in PAYMENT_COLUMNS)
+    for i in range(4):
+        part = [(t, c, "10", str(at)) + (None,) * 12 for t, c, at in rows[i * 65 : i * 65 + 65]]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{tmp_dir}/in/f{i}")
+        log = BatchLog(f"{tmp_dir}/alerts")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{tmp_dir}/in")
+        run_to_end(jobs.start_fraud_velocity_alerts(stream, log, f"{tmp_dir}/c"))
+    expected = []
+    for c, at in {(c, at) for _, c, at in rows}:
+        paid = {t for t, who, when in rows if who == c and at - dt.timedelta(minutes=10) <= when <= at}
+        expected += [(c, at, len(paid))] * (len(paid) >= 3)
+    assert expected
+    assert_same_rows(log.latest(spark, ["customer_id", "alert_time"]).collect(), expected)
+
+
 def test_session_windows_equal_batch_sessions(spark, delivered, tmp_dir):
     from basketlens.operators import sessions
 

@@ -5,6 +5,7 @@ latest-row-per-key merges and per-column quality counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from basketlens.functions.parsing import (
 )
 from basketlens.operators.prepare import type_shop_events
 
+#: Yes-or-no marks of a row that one long holds.
+FAULTS = 62
+
 
 def shop_event_is_good(raw: DataFrame) -> Column:
     """A raw clickstream row is loadable if its time and its user id can be read."""
@@ -93,21 +97,27 @@ def parse_fails(kind: str, c: str) -> Column:
 def column_quality(df: DataFrame, table_name: str, kinds: dict[str, str]) -> DataFrame:
     """Per column: rows, NULLs, unparsable values and the table's repeated rows.
 
-    The table is read once and grouped to its distinct rows with their number
-    of repeats; all counts are sums over those.  The wide result is unpivoted
-    into one row per column.
+    The table is read once.  A row counts by a 128-bit hash of its values and
+    by one bit for each NULL and each unparsable value, so tasks never hold
+    whole rows; equal rows agree in both.  The wide result is unpivoted into
+    one row per column.
     """
     cols = df.columns
-    repeats = F.col("_repeats")
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, repeats)), F.lit(0))
-
-    aggs = [rows_where(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(rows_where(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(rows_where(parse_fails(kinds.get(c, "text"), c)).alias(f"u{i}"))
-    wide = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_repeats")).agg(*aggs)
+    faults = [f for c in cols for f in (F.col(c).isNull(), parse_fails(kinds.get(c, "text"), c))]
+    # A hash skips NULLs, whose places are in the bits.
+    keys = {f"_hash{i}": F.xxhash64(F.lit(i), *cols) for i in range(2)}
+    for at in range(0, len(faults), FAULTS):
+        bits = [F.when(f, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, f in enumerate(faults[at : at + FAULTS])]
+        keys[f"_faults{at // FAULTS}"] = reduce(Column.bitwiseOR, bits)
+
+    def rows_with(fault: int) -> Column:
+        has = F.col(f"_faults{fault // FAULTS}").bitwiseAND(F.lit(1 << fault % FAULTS)) != 0
+        return F.coalesce(F.sum(F.when(has, F.col("_repeats"))), F.lit(0))
+
+    aggs = [F.coalesce(F.sum("_repeats"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
+    for i in range(len(cols)):
+        aggs += [rows_with(2 * i).alias(f"n{i}"), rows_with(2 * i + 1).alias(f"u{i}")]
+    wide = df.select(*[k.alias(name) for name, k in keys.items()]).groupBy(*keys).agg(F.count(F.lit(1)).alias("_repeats")).agg(*aggs)
     per_col = F.explode(
         F.array(
             *[

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from basketlens.operators import upkeep
 from basketlens.plans import approx_reports, behaviour_reports, fraud_reports, loading, sales_reports
 from tests.conftest import data_dir
 
@@ -140,3 +141,15 @@ def test_reports_stay_in_the_jvm(spark, query):
 def test_reports_read_each_table_once(spark, query, tables):
     plan = plan_of(query(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == tables
+
+
+def test_quality_counts_hold_no_whole_rows(spark):
+    columns = [f"c{i}" for i in range(40)]
+    rows = [(None, "1", *["x"] * 38), ("1", None, *["x"] * 38), ("1", None, *["x"] * 38), ("1", "1", *["x"] * 37, "2")]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    quality = upkeep.column_quality(table, "made_up", {"c39": "decimal"})
+    plan = plan_of(quality)
+    assert "HashAggregate" in plan and not re.search(r"HashAggregate\(keys=\[[^]]*\bc\d+#", plan)
+    counts = {r.column_name: (r.rows, r.nulls, r.unparsable, r.repeated_rows) for r in quality.collect()}
+    changed = {"c0": (4, 1, 0, 1), "c1": (4, 2, 0, 1), "c39": (4, 0, 3, 1)}
+    assert counts == {c: (4, 0, 0, 1) for c in columns} | changed

@@ -34,7 +34,9 @@ from basketlens.operators.prepare import checked_broadcast
 #: Each size band ends at this multiple of its start.
 BAND = 1.4
 #: Buckets of the histograms that rule out pairs, and a finer number for sets of at least LONG shingles.
-BUCKETS, FINE, LONG = 128, 2048, 700
+BUCKETS, FINE, LONG = 128, 2048, 200
+#: Highest count of a bucket.
+MOST = 15
 #: Sets compared with each other in one go; larger signature groups are split into pairs of parts.
 GROUP = 1500
 
@@ -229,11 +231,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(check, "a long, b long")
 
 
+def _coarse(counts: np.ndarray) -> np.ndarray:
+    """Histograms of ``BUCKETS`` buckets from such of ``FINE``, one in a row."""
+    return np.minimum(counts.reshape(len(counts), counts.shape[1] // BUCKETS, BUCKETS).sum(1, dtype=np.int64), MOST).astype(np.int8)
+
+
 def _least_apart(a: bytes, b: bytes) -> int:
-    """Shingles that two sets hold alone at least, by their histograms; 0 if these are of different fineness."""
+    """Shingles that two sets hold alone at least, by their histograms."""
+    x, y = (np.frombuffer(c, np.int8).reshape(1, -1) for c in (a, b))
     if len(a) != len(b):
-        return 0
-    return int(np.abs(np.frombuffer(a, np.int8) - np.frombuffer(b, np.int8)).sum(dtype=np.int64))
+        x, y = _coarse(x), _coarse(y)
+    return int(np.abs(x - y).sum(dtype=np.int64))
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +268,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
             counts = []
             for s in sets:
                 n = BUCKETS if len(s) < LONG else FINE
-                counts.append(np.minimum(np.bincount((s & np.uint64(n - 1)).astype(np.int64), minlength=n), 15).astype(np.int8).tobytes())
+                counts.append(np.minimum(np.bincount((s & np.uint64(n - 1)).astype(np.int64), minlength=n), MOST).astype(np.int8).tobytes())
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "size", "counts"])
 
@@ -329,8 +337,11 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
     task, ids, part, size = (rows.column(i).to_numpy() for i in range(4))
     sketches = rows.column(4).to_pylist()
     fine = np.array([len(c) == FINE for c in sketches])
-    place = np.where(fine, np.cumsum(fine), np.cumsum(~fine)) - 1
-    counts = [np.frombuffer(b"".join(c for c in sketches if len(c) == n), np.int8).reshape(-1, n) for n in (BUCKETS, FINE)]
+    place = np.cumsum(fine) - 1
+    finer = np.frombuffer(b"".join(c for c in sketches if len(c) == FINE), np.int8).reshape(-1, FINE)
+    coarse = np.zeros((len(task), BUCKETS), np.int8)
+    coarse[fine] = _coarse(finer)
+    coarse[~fine] = np.frombuffer(b"".join(c for c in sketches if len(c) != FINE), np.int8).reshape(-1, BUCKETS)
     found = [np.zeros((0, 3), np.int64)]
     left = np.arange(len(task))
     step = 1
@@ -347,10 +358,9 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
         a, b, allowed = left[near], right[near], allowed[near]
         for at in range(0, len(a), 5000):
             x, y = a[at : at + 5000], b[at : at + 5000]
-            apart = np.zeros(len(x), np.int64)
-            for kind in (0, 1):
-                same = (fine[x] == kind) & (fine[y] == kind)
-                apart[same] = np.abs(counts[kind][place[x[same]]] - counts[kind][place[y[same]]]).sum(1, dtype=np.int64)
-            x, y, apart = (v[apart <= allowed[at : at + 5000]] for v in (x, y, apart))
+            apart, limit = np.abs(coarse[x] - coarse[y]).sum(1, dtype=np.int64), allowed[at : at + 5000]
+            sharp = np.flatnonzero(fine[x] & fine[y] & (apart <= limit))
+            apart[sharp] = np.abs(finer[place[x[sharp]]] - finer[place[y[sharp]]]).sum(1, dtype=np.int64)
+            x, y, apart = (v[apart <= limit] for v in (x, y, apart))
             found.append(np.stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), apart], 1))
     return np.concatenate(found)

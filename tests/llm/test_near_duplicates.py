@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.llm import jaccard_join
 from basketlens.llm.components import connected_components
 from basketlens.llm.embedding_join import near_duplicate_vectors
 from basketlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_texts, signatures
@@ -119,3 +121,15 @@ def test_vector_components_equal_brute_force(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 401)}
+
+
+def test_histograms_of_different_fineness_rule_out_a_pair():
+    sets = [np.arange(i * 10_000, i * 10_000 + n, dtype=np.uint64) * np.uint64(2_654_435_761) for i, n in enumerate((jaccard_join.LONG - 5, jaccard_join.LONG + 5))]
+    counts = []
+    for s, n in zip(sets, (jaccard_join.BUCKETS, jaccard_join.FINE), strict=True):
+        counts.append(np.bincount((s & np.uint64(n - 1)).astype(np.int64), minlength=n).astype(np.int8).tobytes())
+    coarse = [np.bincount((s & np.uint64(jaccard_join.BUCKETS - 1)).astype(np.int64), minlength=jaccard_join.BUCKETS) for s in sets]
+    apart = int(np.abs(coarse[0] - coarse[1]).sum())
+    assert jaccard_join._least_apart(*counts) == apart > 0
+    rows = pa.table({"task": [1, 1], "id": [1, 2], "part": [1, 2], "size": [len(s) for s in sets], "counts": counts})
+    assert len(jaccard_join._near_pairs(rows, 100)) == 0

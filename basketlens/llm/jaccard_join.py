@@ -11,6 +11,7 @@ is first compared with only two others, which joins groups of near copies at
 a cost linear in their size.  Histograms of the shingles then rule out pairs
 that are too different.  Of the other pairs in different components, each set
 is compared with its closest partner, and at last all that still lie apart.
+Near copies share many signatures; a pair counts only in the first of these.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ from basketlens.operators.prepare import checked_broadcast
 #: Each size band ends at this multiple of its start.
 BAND = 1.4
 #: Buckets of the histograms that rule out pairs, and a finer number for sets of at least LONG shingles.
-BUCKETS, FINE, LONG = 128, 2048, 200
+BUCKETS, FINE, LONG = 128, 2048, 60
 #: Highest count of a bucket.
 MOST = 15
 #: Sets compared with each other in one go; larger signature groups are split into pairs of parts.
 GROUP = 1500
+#: Lowest signatures of a set that tell whether a pair has met in an earlier one.
+LOWEST = 16
 
 
 @lru_cache(maxsize=10_000)
@@ -198,7 +201,8 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         mixed = members.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"), *same)
         mixed = mixed.where("low < high").groupBy("n", "same0", "same1").agg(F.min("sig").alias("sig"))
         mixed = materialize(mixed.select("sig", "n"), "mixed-signatures")
-        pairs = _open_pairs(members.join(mixed, "sig"), sketches, percent, closest)
+        members = materialize(members.join(mixed, "sig"), "mixed-members")
+        pairs = _open_pairs(members, sketches, percent, closest)
         links = links.union(materialize(_confirm(pairs, texts, words, percent), "near-links"))
     return links
 
@@ -284,11 +288,15 @@ def _open_pairs(members: DataFrame, sketches: DataFrame, percent: int, closest:
     parts = F.ceil(F.col("n") / GROUP).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), parts - 1))
+    lowest = members.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("sig")), 1, LOWEST).alias("lowest"))
     dealt = (
         members.withColumn("own", own).withColumn("other", other)
-        .select(F.xxhash64("sig", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "id", "part")
-        .join(sketches, "id")
-        .select("task", "id", "part", "size", "counts")
+        .select(
+            F.xxhash64("sig", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "id", "part",
+            "sig", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+        )
+        .join(sketches.join(lowest, "id"), "id")
+        .select("task", "id", "part", "size", "counts", "sig", "side", "lowest")
     )
     dealt = dealt.repartition("task").sortWithinPartitions("task")
 
@@ -303,13 +311,13 @@ def _open_pairs(members: DataFrame, sketches: DataFrame, percent: int, closest:
             tasks = held.column(0).to_numpy()
             whole = int(np.searchsorted(tasks, tasks[-1]))
             if whole:
-                seen = _merged(seen, _near_pairs(held.slice(0, whole), percent), closest)
+                seen = _merged(seen, _first_met(held.slice(0, whole), percent), closest)
                 held = held.slice(whole)
             if len(seen) > 500_000:
                 yield _pairs(seen[:, 0], seen[:, 1], "a", "b")
                 seen = seen[:0]
         if held is not None:
-            seen = _merged(seen, _near_pairs(held, percent), closest)
+            seen = _merged(seen, _first_met(held, percent), closest)
         yield _pairs(seen[:, 0], seen[:, 1], "a", "b")
 
     return dealt.mapInArrow(compare, "a long, b long").distinct()
@@ -328,13 +336,36 @@ def _merged(seen: np.ndarray, more: np.ndarray, closest: bool) -> np.ndarray:
     return rows[np.unique(np.concatenate(best))]
 
 
+def _first_met(rows: pa.Table, percent: int) -> np.ndarray:
+    """(a, b, differences) of the near pairs, without those that also meet in another task.
+
+    Two sets of one part meet in every task of that part and count in its own.
+    A pair is left to a lower signature if that is among the ``LOWEST`` of both
+    sets, so its lowest common signature always keeps it.
+    """
+    ids, sig, side = (rows.column(name).to_numpy() for name in ("id", "sig", "side"))
+    lists = rows.column("lowest").combine_chunks()
+    lowest = np.full((len(ids), LOWEST), np.iinfo(np.int64).max)
+    lowest[np.arange(LOWEST) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    pairs = _near_pairs(rows, percent)
+    pairs = pairs[(side[pairs[:, 0]] != side[pairs[:, 1]]) | (side[pairs[:, 0]] == 0)]
+    found = [np.zeros((0, 3), np.int64)]
+    for at in range(0, len(pairs), 5000):
+        x, y, apart = pairs[at : at + 5000].T
+        common = (lowest[x][:, :, None] == lowest[y][:, None, :]).any(2)
+        new = ~(common & (lowest[x] < sig[x][:, None])).any(1)
+        a, b = ids[x[new]], ids[y[new]]
+        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), apart[new]], 1))
+    return np.concatenate(found)
+
+
 def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
-    """Pairs of rows of one task in different components whose histograms allow a link, and how much these differ.
+    """Places of two rows of one task in different components whose histograms allow a link, and how much these differ.
 
     Rows are sorted by task: each is compared with the row one, two, three and
     more places on while that belongs to the same task.
     """
-    task, ids, part, size = (rows.column(i).to_numpy() for i in range(4))
+    task, _, part, size = (rows.column(i).to_numpy() for i in range(4))
     sketches = rows.column(4).to_pylist()
     fine = np.array([len(c) == FINE for c in sketches])
     place = np.cumsum(fine) - 1
@@ -362,5 +393,5 @@ def _near_pairs(rows: pa.Table, percent: int) -> np.ndarray:
             sharp = np.flatnonzero(fine[x] & fine[y] & (apart <= limit))
             apart[sharp] = np.abs(finer[place[x[sharp]]] - finer[place[y[sharp]]]).sum(1, dtype=np.int64)
             x, y, apart = (v[apart <= limit] for v in (x, y, apart))
-            found.append(np.stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), apart], 1))
+            found.append(np.stack([x, y, apart], 1))
     return np.concatenate(found)

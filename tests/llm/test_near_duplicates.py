@@ -133,3 +133,18 @@ def test_histograms_of_different_fineness_rule_out_a_pair():
     assert jaccard_join._least_apart(*counts) == apart > 0
     rows = pa.table({"task": [1, 1], "id": [1, 2], "part": [1, 2], "size": [len(s) for s in sets], "counts": counts})
     assert len(jaccard_join._near_pairs(rows, 100)) == 0
+
+
+@pytest.mark.parametrize("group", [1500, 10])
+def test_a_pair_with_many_common_signatures_is_found_once(spark, monkeypatch, group):
+    monkeypatch.setattr(jaccard_join, "GROUP", group)
+    monkeypatch.setattr(type(spark.range(1)), "distinct", lambda table: table)
+    members = spark.createDataFrame([(sig, i, i % 2, 40) for sig in range(-30, 30) for i in range(40)], "sig long, id long, part long, n long")
+    sketches = spark.createDataFrame([(i, 50, bytes(jaccard_join.BUCKETS)) for i in range(40)], "id long, size long, counts binary")
+    # Each signature may go to another partition, where repeats of a pair are not merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = jaccard_join._open_pairs(members, sketches, 80, False).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, pairs)) == [(a, b) for a in range(40) for b in range(a + 1, 40) if (a + b) % 2]
